@@ -67,13 +67,15 @@ def kpi_demand(silver: DataFrame) -> DataFrame:
     return silver.groupBy(ZONE).agg(_trip_count())
 
 
-def kpi_tables(silver: DataFrame) -> dict[str, DataFrame]:
+def kpi_tables(silver: DataFrame, materialize=None) -> dict[str, DataFrame]:
     """The finance, operations and demand KPIs from a single scan of Silver.
 
     One GROUPING SETS aggregation replaces three scans; the result has at
     most hours + passenger counts + zones rows, and each KPI is a filter on
-    its grouping id. Keys are ``kpi_financiero``, ``kpi_operativo``,
-    ``kpi_demanda``.
+    its grouping id. ``materialize`` (for example ``DataFrame.checkpoint``)
+    is applied to that small combined result, so several actions on the
+    three KPIs read Silver once. Keys are ``kpi_financiero``,
+    ``kpi_operativo``, ``kpi_demanda``.
     """
     rows = add_pickup_hour(silver).groupingSets([[HOUR], [PASSENGERS], [ZONE]], HOUR, PASSENGERS, ZONE).agg(
         F.grouping_id().alias("_set"),
@@ -83,6 +85,8 @@ def kpi_tables(silver: DataFrame) -> dict[str, DataFrame]:
         F.avg(DISTANCE).alias("_distance"),
         _trip_count(),
     )
+    if materialize is not None:
+        rows = materialize(rows)
     # grouping_id bits follow (hora, passenger_count, PULocationID): 1 marks a rolled-up column.
     finance = rows.where(F.col("_set") == 3).select(
         HOUR, round2("_revenue").alias(REVENUE_TOTAL), round2("_tip").alias(TIP_MEAN), TRIPS

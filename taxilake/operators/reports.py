@@ -136,33 +136,44 @@ def _arg_max_rows(source: str, measure: str, key: str) -> str:
     )
 
 
-_KPI_VIEWS_SQL = (
-    f"WITH f AS ({KPI_FINANCE_SQL}), o AS ({KPI_OPERATIONS_SQL}), d AS ({KPI_DEMAND_SQL}), "
-    f"r AS (SELECT *, row_number() OVER (ORDER BY {TRIPS} DESC, {ZONE} ASC NULLS LAST) AS position FROM d) "
-)
+def kpi_views_sql(finance_sql: str, operations_sql: str, demand_sql: str) -> str:
+    """WITH clause naming the three KPI tables f, o, d and the ranked demand r."""
+    return (
+        f"WITH f AS ({finance_sql}), o AS ({operations_sql}), d AS ({demand_sql}), "
+        f"r AS (SELECT *, row_number() OVER (ORDER BY {TRIPS} DESC, {ZONE} ASC NULLS LAST) AS position FROM d) "
+    )
 
-HEADLINE_METRICS_SQL = (
-    _KPI_VIEWS_SQL
-    + f"SELECT 'peak_revenue_hour' AS metric, CAST({HOUR} AS VARCHAR) || 'h' AS label, "
-    f"CAST({REVENUE_TOTAL} AS DOUBLE) AS value, '$' || format('{{:,.0f}}', {REVENUE_TOTAL}) AS display "
-    f"FROM {_arg_max_rows('f', REVENUE_TOTAL, HOUR)} "
-    f"UNION ALL SELECT 'peak_volume_hour', CAST({HOUR} AS VARCHAR) || 'h', CAST({TRIPS} AS DOUBLE), "
-    f"format('{{:,.0f}}', CAST({TRIPS} AS DOUBLE)) FROM {_arg_max_rows('f', TRIPS, HOUR)} "
-    f"UNION ALL SELECT 'best_tip_hour', CAST({HOUR} AS VARCHAR) || 'h', {TIP_MEAN}, "
-    f"'$' || printf('%.2f', {TIP_MEAN}) FROM {_arg_max_rows('f', TIP_MEAN, HOUR)} "
-    f"UNION ALL SELECT 'longest_duration_group', CAST(TRY_CAST(trunc({PASSENGERS}) AS INTEGER) AS VARCHAR) "
-    f"|| ' pasajeros', {DURATION_MEAN}, printf('%.1f', {DURATION_MEAN}) || ' min' "
-    f"FROM {_arg_max_rows('o', DURATION_MEAN, PASSENGERS)} "
-    f"UNION ALL SELECT 'farthest_distance_group', CAST(TRY_CAST(trunc({PASSENGERS}) AS INTEGER) AS VARCHAR) "
-    f"|| ' pasajeros', {DISTANCE_MEAN}, printf('%.2f', {DISTANCE_MEAN}) || ' km' "
-    f"FROM {_arg_max_rows('o', DISTANCE_MEAN, PASSENGERS)} "
-    "UNION ALL SELECT 'active_zones', NULL, CAST(count(*) AS DOUBLE), CAST(count(*) AS VARCHAR) FROM d "
-    f"UNION ALL SELECT 'total_trips', NULL, CAST(coalesce(sum({TRIPS}), 0) AS DOUBLE), "
-    f"format('{{:,.0f}}', CAST(coalesce(sum({TRIPS}), 0) AS DOUBLE)) FROM d "
-    f"UNION ALL SELECT 'top_n_share', NULL, v, printf('%.1f', v) || '%' FROM (SELECT "
-    f"CASE WHEN coalesce(sum({TRIPS}), 0) = 0 THEN NULL ELSE "
-    f"CAST(coalesce(sum({TRIPS}) FILTER (WHERE position <= 20), 0) AS DOUBLE) * 100 / sum({TRIPS}) END AS v FROM r)"
-)
+
+_KPI_VIEWS_SQL = kpi_views_sql(KPI_FINANCE_SQL, KPI_OPERATIONS_SQL, KPI_DEMAND_SQL)
+
+
+def headline_metrics_sql(views_sql: str) -> str:
+    """The eight cards over the KPI views f, o, d and r."""
+    return (
+        views_sql
+        + f"SELECT 'peak_revenue_hour' AS metric, CAST({HOUR} AS VARCHAR) || 'h' AS label, "
+        f"CAST({REVENUE_TOTAL} AS DOUBLE) AS value, '$' || format('{{:,.0f}}', {REVENUE_TOTAL}) AS display "
+        f"FROM {_arg_max_rows('f', REVENUE_TOTAL, HOUR)} "
+        f"UNION ALL SELECT 'peak_volume_hour', CAST({HOUR} AS VARCHAR) || 'h', CAST({TRIPS} AS DOUBLE), "
+        f"format('{{:,.0f}}', CAST({TRIPS} AS DOUBLE)) FROM {_arg_max_rows('f', TRIPS, HOUR)} "
+        f"UNION ALL SELECT 'best_tip_hour', CAST({HOUR} AS VARCHAR) || 'h', {TIP_MEAN}, "
+        f"'$' || printf('%.2f', {TIP_MEAN}) FROM {_arg_max_rows('f', TIP_MEAN, HOUR)} "
+        f"UNION ALL SELECT 'longest_duration_group', CAST(TRY_CAST(trunc({PASSENGERS}) AS INTEGER) AS VARCHAR) "
+        f"|| ' pasajeros', {DURATION_MEAN}, printf('%.1f', {DURATION_MEAN}) || ' min' "
+        f"FROM {_arg_max_rows('o', DURATION_MEAN, PASSENGERS)} "
+        f"UNION ALL SELECT 'farthest_distance_group', CAST(TRY_CAST(trunc({PASSENGERS}) AS INTEGER) AS VARCHAR) "
+        f"|| ' pasajeros', {DISTANCE_MEAN}, printf('%.2f', {DISTANCE_MEAN}) || ' km' "
+        f"FROM {_arg_max_rows('o', DISTANCE_MEAN, PASSENGERS)} "
+        "UNION ALL SELECT 'active_zones', NULL, CAST(count(*) AS DOUBLE), CAST(count(*) AS VARCHAR) FROM d "
+        f"UNION ALL SELECT 'total_trips', NULL, CAST(coalesce(sum({TRIPS}), 0) AS DOUBLE), "
+        f"format('{{:,.0f}}', CAST(coalesce(sum({TRIPS}), 0) AS DOUBLE)) FROM d "
+        f"UNION ALL SELECT 'top_n_share', NULL, v, printf('%.1f', v) || '%' FROM (SELECT "
+        f"CASE WHEN coalesce(sum({TRIPS}), 0) = 0 THEN NULL ELSE "
+        f"CAST(coalesce(sum({TRIPS}) FILTER (WHERE position <= 20), 0) AS DOUBLE) * 100 / sum({TRIPS}) END AS v FROM r)"
+    )
+
+
+HEADLINE_METRICS_SQL = headline_metrics_sql(_KPI_VIEWS_SQL)
 
 CHART_SERIES_SQL = (
     _KPI_VIEWS_SQL

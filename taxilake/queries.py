@@ -15,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilake.operators import cleaning, kpis, quality, ranking, reports
-from taxilake.session import use_utc
+from taxilake.plans import refresh
+from taxilake.schemas import DEMAND_KPI, SILVER_SCHEMA
+from taxilake.session import fresh_folder, use_utc
 from taxilake.sources import bronze as bronze_source
+from taxilake.sources import gold_csv, landing, silver_store
+from taxilake.streaming import trips as streams
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,10 +83,6 @@ def bronze_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.bronze_null_profile(trips(spark, folder))
 
 
-def discard_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.discard_quarantine(trips(spark, folder))
-
-
 def duplicate_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_trip_report(trips(spark, folder))
 
@@ -213,3 +213,140 @@ def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     k = kpis.kpi_tables(silver(spark, folder))
     return reports.chart_series(k["kpi_financiero"], k["kpi_operativo"], k["kpi_demanda"], 20)
+
+
+# Jobs, storage round trips and landing. Each writes under a fresh folder in
+# the session's shared checkpoint folder.
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    silver_path = f"{fresh_folder(spark, 'silver')}/taxis_limpio"
+    run = refresh.silver_refresh(trips(spark, folder), silver_path)
+    if not run.written:
+        return _empty(spark, SILVER_SCHEMA)
+    return silver_store.read_silver(spark, silver_path)
+
+
+def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.gold_refresh(spark, silver(spark, folder), f"{fresh_folder(spark, 'gold')}/gold")
+
+
+def lakehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.lakehouse_refresh(spark, trips(spark, folder), fresh_folder(spark, "lakehouse"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.dashboard_metrics_from_lines(spark, table(spark, folder, "kpi_csv_lines"), 20)
+
+
+def discard_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Discarded Bronze rows tagged with their first failing rule, written to a quarantine folder and read back."""
+    path = f"{fresh_folder(spark, 'quarantine')}/quarantine"
+    refresh.write_quarantine(trips(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def silver_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{fresh_folder(spark, 'silver_roundtrip')}/taxis_limpio"
+    silver_store.write_silver(silver(spark, folder), path)
+    return silver_store.read_silver(spark, path)
+
+
+def _stored_silver(spark: SparkSession, folder: str) -> str:
+    path = f"{fresh_folder(spark, 'silver')}/taxis_limpio"
+    refresh.silver_refresh(trips(spark, folder), path)
+    return path
+
+
+def silver_zone_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return silver_store.read_silver(spark, _stored_silver(spark, folder), zones=[132, 264])
+
+
+def silver_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return silver_store.silver_partitions(spark, _stored_silver(spark, folder))
+
+
+def gold_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "gold_roundtrip")
+    tables = kpis.kpi_tables(silver(spark, folder), materialize=lambda df: df.checkpoint(eager=True))
+    back = {}
+    for name, kpi in tables.items():
+        path = f"{root}/{name}"
+        gold_csv.write_kpi_csv(kpi, path, name)
+        back[name] = gold_csv.read_kpi_csv(spark, path, name)
+        gold_csv.assert_same_rows(kpi, back[name], name)
+    return back[DEMAND_KPI]
+
+
+def gold_csv_multipart(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_csv.parse_kpi_lines(table(spark, folder, "kpi_csv_lines"))
+
+
+def csv_repeated_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_csv.repeated_header_cleanup(table(spark, folder, "kpi_csv_lines"))
+
+
+def gold_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_csv.gold_gate(gold_csv.parse_kpi_lines(table(spark, folder, "kpi_csv_lines")))
+
+
+def gold_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_csv.gold_preview(gold_csv.parse_kpi_lines(table(spark, folder, "kpi_csv_lines"), keep_text=True), 5)
+
+
+def landing_size_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.size_audit(table(spark, folder, "landing_manifest"))
+
+
+def _land(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    root = fresh_folder(spark, "landing")
+    held = landing.land(spark, table(spark, folder, "landing_manifest"), f"{root}/bronze", f"{root}/receipts")
+    return root, held
+
+
+def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder)[1]
+
+
+def layer_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    root, _ = _land(spark, folder)
+    return landing.list_files(spark, f"{root}/bronze", "bronze")
+
+
+# Streams over the trip table: the table's file is the stream's only arrival.
+def _trip_stream(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    schema = table(spark, folder, "taxi_trips").schema
+    return streams.trip_stream(spark, folder, schema=schema, glob="taxi_trips.parquet")
+
+
+def silver_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "silver_incremental")
+    streams.silver_incremental(_trip_stream(spark, folder), f"{root}/taxis_limpio", f"{root}/_checkpoint")
+    return streams.read_incremental_silver(spark, f"{root}/taxis_limpio")
+
+
+def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream_hourly_revenue")
+    streams.stream_hourly_revenue(_trip_stream(spark, folder), f"{root}/table", f"{root}/_checkpoint")
+    return streams.read_table(spark, f"{root}/table", streams.HOURLY_SCHEMA)
+
+
+def stream_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream_zone_demand")
+    streams.stream_zone_demand(_trip_stream(spark, folder), f"{root}/table", f"{root}/_checkpoint")
+    return streams.read_table(spark, f"{root}/table", streams.ZONE_DEMAND_SCHEMA)
+
+
+def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream_quality_counts")
+    streams.stream_quality_counts(_trip_stream(spark, folder), f"{root}/table", f"{root}/_checkpoint")
+    return streams.quality_report(streams.read_table(spark, f"{root}/table", streams.QUALITY_SCHEMA))
+
+
+def stream_late_trip_drop(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream_late_trip_drop")
+    streams.stream_late_trip_drop(_trip_stream(spark, folder), f"{root}/table", f"{root}/_checkpoint")
+    return streams.read_table(spark, f"{root}/table", streams.HOURLY_SCHEMA)
