@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilake.operators import cleaning, kpis, quality, ranking, reports
+from taxilake.operators import cleaning, demand_patterns, flow_rank, kpis, learning, quality, ranking, reports, sketches
 from taxilake.plans import refresh
 from taxilake.schemas import DEMAND_KPI, SILVER_SCHEMA
 from taxilake.session import fresh_folder, use_utc
@@ -350,3 +350,41 @@ def stream_late_trip_drop(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "stream_late_trip_drop")
     streams.stream_late_trip_drop(_trip_stream(spark, folder), f"{root}/table", f"{root}/_checkpoint")
     return streams.read_table(spark, f"{root}/table", streams.HOURLY_SCHEMA)
+
+
+# Approximate aggregates.
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_duration_quantiles(silver(spark, folder))
+
+
+def approx_route_count(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_route_count(silver(spark, folder))
+
+
+def approx_top_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_zones(silver(spark, folder))
+
+
+def approx_zones_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_zones_per_hour(silver(spark, folder))
+
+
+# Network, learning and demand-pattern jobs.
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return flow_rank.zone_flow_rank(silver(spark, folder))
+
+
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.trip_duration_model(silver(spark, folder), f"{fresh_folder(spark, 'models')}/trip_duration")
+
+
+def tip_amount_model(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.tip_amount_model(silver(spark, folder), f"{fresh_folder(spark, 'models')}/tip_amount")
+
+
+def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_patterns.zone_demand_clusters(silver(spark, folder))
+
+
+def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_patterns.hourly_demand_forecast(silver(spark, folder))
