@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 # with an optional fraction of up to six digits.
 TRIP_TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)\s*$"
 
+# The characters the pattern's \s matches, stripped before parsing.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def parse_trip_time(col: Column | str) -> Column:
     """Parse delivered trip time text into a timestamp, or null when it is not a real time.
 
     Text must match ``TRIP_TIME_PATTERN`` and name an existing calendar date and
     clock time; year 0000, day 32, hour 25, 'N/A', empty text and null all give
-    null. Timestamp input is passed through unchanged, so already typed Bronze
-    files clean the same way.
+    null. The pattern is checked once; the matched text is then trimmed, its
+    'T' separator turned into a space, and parsed as UTC.
     """
     c = F.col(col) if isinstance(col, str) else col
-    date_part = F.regexp_extract(c, TRIP_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(c, TRIP_TIME_PATTERN, 2)
-    text = F.concat(date_part, F.lit(" "), time_part, F.lit("+00:00"))
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
-    return F.when((date_part != "") & (F.substring(date_part, 1, 4) != "0000"), parsed)
+    text = F.translate(F.btrim(c, F.lit(WHITE_SPACE)), "T", " ")
+    parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
+    return F.when(c.rlike(TRIP_TIME_PATTERN) & ~F.startswith(text, F.lit("0000")), parsed)
 
 
 def as_trip_time(col: str, data_type: str) -> Column:
