@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from taxilake.functions.numbers import round2
 from taxilake.operators.cleaning import PICKUP_HOUR_SQL, SILVER_CLEAN_SQL, add_pickup_hour
+from taxilake.operators.exact_ranks import ceil_fraction_rank, values_at_ranks
 from taxilake.schemas import (
     DISTANCE,
     DISTANCE_MEAN,
@@ -135,15 +136,18 @@ def zone_hour_pivot(silver: DataFrame) -> DataFrame:
 def duration_percentiles(silver: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of duration per passenger count.
 
-    ``percentile_disc`` returns the value at rank ceil(p * n) of the sorted
-    group, an actual duration. It aggregates value counts partially before
-    the shuffle, so a large group is merged from per-task summaries.
+    Each is the duration at rank ceil(p * n) of the group sorted ascending,
+    an actual duration. ``values_at_ranks`` finds it exactly without holding
+    a group's distinct durations in one task, so a passenger count holding
+    most trips splits across tasks like any other.
     """
-    return silver.groupBy(PASSENGERS).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {DURATION})").alias("p50_min"),
-        F.expr(f"percentile_disc(0.9) WITHIN GROUP (ORDER BY {DURATION})").alias("p90_min"),
+    ranks = values_at_ranks(
+        silver,
+        [PASSENGERS],
+        DURATION,
+        {"p50_min": (0.5, ceil_fraction_rank(1, 2)), "p90_min": (0.9, ceil_fraction_rank(9, 10))},
     )
+    return ranks.select(PASSENGERS, F.col("n").alias("trips"), "p50_min", "p90_min")
 
 
 def distance_per_passenger(silver: DataFrame) -> DataFrame:
