@@ -11,26 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text: optional surrounding white space, a date, a space or 'T', a time
-# with an optional fraction of up to six digits.
-TRIP_TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)\s*$"
-
-# The characters the pattern's \s matches, stripped before parsing.
-WHITE_SPACE = " \t\n\r\f\u000b"
+# Accepted text: optional surrounding white space, a date whose year is not 0000,
+# a space or 'T', a time with an optional fraction of up to six digits.
+TRIP_TIME_PATTERN = r"^\s*(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\s*$"
 
 
 def parse_trip_time(col: Column | str) -> Column:
     """Parse delivered trip time text into a timestamp, or null when it is not a real time.
 
     Text must match ``TRIP_TIME_PATTERN`` and name an existing calendar date and
-    clock time; year 0000, day 32, hour 25, 'N/A', empty text and null all give
-    null. The pattern is checked once; the matched text is then trimmed, its
-    'T' separator turned into a space, and parsed as UTC.
+    clock time; year 0000, day 32, February 29 of a common year, hour 25,
+    'N/A', empty text and null all give null. The pattern is checked once; the
+    text is then read as UTC by Spark's string-to-timestamp cast, which trims
+    the white space, accepts either separator and yields null for a date or
+    time that does not exist. The explicit offset keeps the result independent
+    of the session time zone.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.translate(F.btrim(c, F.lit(WHITE_SPACE)), "T", " ")
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
-    return F.when(c.rlike(TRIP_TIME_PATTERN) & ~F.startswith(text, F.lit("0000")), parsed)
+    return F.when(c.rlike(TRIP_TIME_PATTERN), F.concat(c, F.lit("+00:00")).try_cast("timestamp"))
 
 
 def as_trip_time(col: str, data_type: str) -> Column:
