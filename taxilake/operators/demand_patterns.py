@@ -77,6 +77,44 @@ def hourly_demand_forecast(silver: DataFrame, month: str = "2023-01", weekday_we
     )
 
 
+def forecast_holdout_error(silver: DataFrame, month: str = "2023-01", weekday_weight: float = 0.5) -> DataFrame:
+    """Score the next-day forecast on the last day of ``month``, held out from its history.
+
+    The forecast for the month's last day is built as ``hourly_demand_forecast``
+    builds the next day's, but from the days before it only, and compared with
+    that day's actual trips per pickup zone and hour. A same-hour-previous-day
+    baseline is scored on the same zone-hours, so the forecast has a bar to
+    clear. Zone-hours count when they have a trip on any day of the month; the
+    null zone is a zone of its own. One aggregation gives every zone-hour's
+    history, baseline and actual counts, so the score costs one shuffle of
+    partial counts. Output, one row: holdout_date, history_days, zone_hours,
+    actual_trips, forecast_mae, baseline_mae.
+    """
+    first = dt.date.fromisoformat(f"{month}-01")
+    after = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    target = after - dt.timedelta(days=1)
+    history = [first + dt.timedelta(days=i) for i in range((target - first).days)]
+    same = [d for d in history if d.weekday() == target.weekday()]
+    day = F.to_date(PICKUP)
+    before = day < F.lit(target)
+    counts = add_pickup_hour(silver.where((day >= F.lit(first)) & (day <= F.lit(target)))).groupBy(ZONE, HOUR).agg(
+        F.count_if(before).alias("_all"),
+        F.count_if(before & (F.dayofweek(PICKUP) == F.lit((target.isoweekday() % 7) + 1))).alias("_same"),
+        F.count_if(day == F.lit(target - dt.timedelta(days=1))).alias("_yesterday"),
+        F.count_if(day == F.lit(target)).alias("_actual"),
+    )
+    forecast = (F.lit(1.0 - weekday_weight) * F.col("_all") / F.lit(float(len(history)))
+                + F.lit(weekday_weight) * F.col("_same") / F.lit(float(max(len(same), 1))))
+    return counts.agg(
+        F.lit(target).alias("holdout_date"),
+        F.lit(len(history)).alias("history_days"),
+        F.count(F.lit(1)).alias("zone_hours"),
+        F.coalesce(F.sum("_actual"), F.lit(0)).cast("long").alias("actual_trips"),
+        F.avg(F.abs(forecast - F.col("_actual"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("_yesterday") - F.col("_actual")).cast("double")).alias("baseline_mae"),
+    )
+
+
 def forecast_error(forecast: DataFrame, actual_silver: DataFrame, day: dt.date) -> DataFrame:
     """Mean absolute error of a forecast against the trips of ``day``, over zone-hours seen in either."""
     actual = add_pickup_hour(actual_silver.where(F.to_date(PICKUP) == F.lit(day))).groupBy(ZONE, HOUR).agg(

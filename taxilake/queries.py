@@ -388,3 +388,7 @@ def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand_patterns.hourly_demand_forecast(silver(spark, folder))
+
+
+def forecast_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_patterns.forecast_holdout_error(silver(spark, folder))
