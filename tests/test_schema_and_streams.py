@@ -64,3 +64,47 @@ def test_watermark_drops_records_behind_it(spark, scratch_dir):
     assert got[10] == (1, 10.0)
     assert got[12] == (1, 80.0)
     assert got[13] == (2, 21.0)
+
+
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_incremental_silver_resumes_without_loss_or_repeats(spark, scratch_dir):
+    from taxilake.operators.cleaning import clean_trips
+
+    # Made-up arrivals, with odd rows: a null zone, an unreadable time, zero passengers, a repeated record.
+    arrivals = [
+        [trip("2023-01-10 10:00:00", "2023-01-10 10:12:00", zone=4),
+         trip("2023-01-10 11:00:00", "2023-01-10 11:05:00", zone=None)],
+        [trip("2023-01-11 08:00:00", "2023-01-11 08:30:00", zone=4, total=30.0),
+         trip("2023-01-11 09:00:00", "not a time", zone=7)],
+        [trip("2023-01-12 12:00:00", "2023-01-12 12:20:00", zone=7, passengers=0.0),
+         trip("2023-01-12 13:00:00", "2023-01-12 13:25:00", zone=7)],
+        [trip("2023-01-10 10:00:00", "2023-01-10 10:12:00", zone=4),
+         trip("2023-01-13 07:00:00", "2023-01-13 07:40:00", zone=None, total=50.0)],
+    ]
+    source = scratch_dir / "arrivals"
+    for i, rows in enumerate(arrivals):
+        bronze(spark, rows).coalesce(1).write.parquet(str(source / f"batch={i}"))
+
+    def resumed_run(root, stops):
+        # Each run sees only the arrival folders present so far and processes them, then stops.
+        for upto in stops:
+            glob_source = str(root / "visible")
+            os.makedirs(glob_source, exist_ok=True)
+            for i in range(upto):
+                link = os.path.join(glob_source, f"batch={i}")
+                if not os.path.exists(link):
+                    os.symlink(source / f"batch={i}", link)
+            stream = streams.trip_stream(spark, glob_source, glob="*.parquet", max_files_per_trigger=1)
+            streams.silver_incremental(stream, str(root / "silver"), str(root / "checkpoint"))
+        return streams.read_incremental_silver(spark, str(root / "silver"))
+
+    resumed = resumed_run(scratch_dir / "resumed", [2, 2, 4])
+    straight = resumed_run(scratch_dir / "straight", [4])
+    expected = clean_trips(bronze(spark, [r for rows in arrivals for r in rows]))
+    columns = expected.columns
+    assert _sorted_rows(resumed.select(*columns)) == _sorted_rows(expected)
+    assert _sorted_rows(straight.select(*columns)) == _sorted_rows(expected)
+    assert resumed.count() == 6  # two, one, one and two clean rows per arrival; the repeat is kept
