@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxilake.operators import cleaning, demand_patterns, flow_rank, kpis, learning, quality, ranking, reports, sketches
 from taxilake.plans import refresh
 from taxilake.schemas import DEMAND_KPI, SILVER_SCHEMA
-from taxilake.session import fresh_folder, use_utc
+from taxilake.session import checkpoint_root, fresh_folder, use_utc
 from taxilake.sources import bronze as bronze_source
 from taxilake.sources import gold_csv, landing, silver_store
 from taxilake.streaming import trips as streams
@@ -205,13 +205,22 @@ def demand_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.demand_concentration(_demand(spark, folder), 20)
 
 
+def _kpis_once(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    # The dashboard tables read each KPI several times, and each reader prunes the
+    # grouping-sets aggregate differently, so the plans share no shuffle. The
+    # combined KPI result (hours + passenger counts + zones rows) is checkpointed
+    # to the shared folder instead: Silver is scanned once.
+    checkpoint_root(spark)
+    return kpis.kpi_tables(silver(spark, folder), materialize=lambda df: df.checkpoint(eager=True))
+
+
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    k = kpis.kpi_tables(silver(spark, folder))
+    k = _kpis_once(spark, folder)
     return reports.headline_metrics(k["kpi_financiero"], k["kpi_operativo"], k["kpi_demanda"], 20)
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
-    k = kpis.kpi_tables(silver(spark, folder))
+    k = _kpis_once(spark, folder)
     return reports.chart_series(k["kpi_financiero"], k["kpi_operativo"], k["kpi_demanda"], 20)
 
 
