@@ -28,9 +28,11 @@ def zone_demand_clusters(silver: DataFrame, k: int = 6, seed: int = 11) -> DataF
     A zone's profile is its share of trips in each hour, so busy and quiet
     zones with the same daily rhythm fall together. Zones with a null id are
     left out. Output: PULocationID, cluster, trips, peak_hour (the hour with
-    most trips, the earliest on ties).
+    most trips, the earliest on ties). Needs a checkpoint folder on the session.
     """
-    pivot = zone_hour_pivot(silver).where(F.col(ZONE).isNotNull())
+    # One row per zone: checkpointed so the count, the k-means passes and the
+    # final assignment read it from the shared folder instead of rescanning Silver.
+    pivot = zone_hour_pivot(silver).where(F.col(ZONE).isNotNull()).checkpoint(eager=True)
     total = sum((F.col(c) for c in HOUR_COLUMNS), F.lit(0))
     shares = pivot.select(
         ZONE, total.alias("trips"), *[(F.col(c) / total).alias(f"s_{c}") for c in HOUR_COLUMNS], *HOUR_COLUMNS
