@@ -2,10 +2,13 @@
 
 Execution shape, chosen for large inputs:
 
-1. Silver: one scan of Bronze computes raw and clean counts for the gates;
-   only if both are positive does a second scan clean and write Silver
-   (REBALANCE by zone, skew split by adaptive execution). Nothing is written
-   when a gate stops the run, so the earlier Silver stays intact.
+1. Silver: the gates need only whether Bronze has a row and whether any row
+   is clean. The Bronze row count comes from Parquet footers (no column is
+   read) and a one-row probe stops at the first clean trip, so the one full
+   pass over Bronze is the write itself (REBALANCE by zone, skew split by
+   adaptive execution); the clean count is read back from the written
+   footers. Nothing is written when a gate stops the run, so the earlier
+   Silver stays intact.
 2. Gold reads the stored Silver, not the cleaning plan, so it can be rebuilt
    on its own. The three KPIs come from one GROUPING SETS scan whose small
    result is checkpointed to the shared checkpoint folder; the three CSV
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from taxilake.operators.cleaning import SILVER_CLEAN_SQL, clean_trips
 from taxilake.operators.kpis import KPI_DEMAND_SQL, KPI_FINANCE_SQL, KPI_OPERATIONS_SQL, kpi_tables
 from taxilake.operators.quality import DISCARD_QUARANTINE_SQL as DISCARD_QUARANTINE_REFERENCE_SQL
-from taxilake.operators.quality import discard_quarantine, silver_gate
+from taxilake.operators.quality import discard_quarantine
 from taxilake.operators.reports import headline_metrics, headline_metrics_sql, kpi_views_sql
 from taxilake.schemas import DEMAND_KPI, FINANCE_KPI, KPI_FOLDERS, OPERATIONS_KPI
 from taxilake.sources.bronze import require_trip_columns
@@ -71,6 +74,11 @@ def _stage(name: str, fn, *args):
         raise StageError(f"stage {name} failed: {exc}") from exc
 
 
+def _stopped(run: SilverRun) -> SilverRun:
+    log.warning("Silver not written: %s (bronze rows %d)", run.reason, run.bronze_rows)
+    return run
+
+
 def silver_refresh(bronze: DataFrame, silver_path: str) -> SilverRun:
     """Count, gate, clean and rewrite Silver partitioned by pickup zone.
 
@@ -80,8 +88,14 @@ def silver_refresh(bronze: DataFrame, silver_path: str) -> SilverRun:
 
     def run() -> SilverRun:
         require_trip_columns(bronze)
-        gate = silver_gate(bronze).first()
-        result = SilverRun(gate["bronze_rows"], gate["clean_rows"], bool(gate["proceed"]), gate["reason"])
+        bronze_rows = bronze.count()
+        if bronze_rows == 0:
+            return _stopped(SilverRun(0, 0, False, "empty_bronze"))
+        cleaned = clean_trips(bronze)
+        if cleaned.isEmpty():
+            return _stopped(SilverRun(bronze_rows, 0, False, "no_clean_rows"))
+        write_silver(cleaned, silver_path)
+        result = SilverRun(bronze_rows, read_silver(bronze.sparkSession, silver_path).count(), True, None)
         log.info(
             "bronze rows %d, clean rows %d, discarded %d (%.1f%%)",
             result.bronze_rows,
@@ -89,10 +103,6 @@ def silver_refresh(bronze: DataFrame, silver_path: str) -> SilverRun:
             result.discarded_rows,
             result.discarded_pct,
         )
-        if not result.written:
-            log.warning("Silver not written: %s", result.reason)
-            return result
-        write_silver(clean_trips(bronze), silver_path)
         return result
 
     return _stage("silver", run)
@@ -134,7 +144,7 @@ def lakehouse_refresh(spark: SparkSession, bronze: DataFrame, root: str) -> Data
             layers.append(("silver", 0))
         return spark.createDataFrame(layers, "layer string, rows bigint")
     stored = _stage("silver read-back", lambda: read_silver(spark, silver_path))
-    layers.append(("silver", _stage("silver count", stored.count)))
+    layers.append(("silver", run.clean_rows))  # counted from the written Silver
     gold = gold_refresh(spark, stored, f"{base}/gold")
     layers.extend((row["kpi"], row["rows"]) for row in gold.collect())
     return spark.createDataFrame(layers, "layer string, rows bigint")

@@ -108,3 +108,22 @@ def test_incremental_silver_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert _sorted_rows(resumed.select(*columns)) == _sorted_rows(expected)
     assert _sorted_rows(straight.select(*columns)) == _sorted_rows(expected)
     assert resumed.count() == 6  # two, one, one and two clean rows per arrival; the repeat is kept
+
+
+def test_silver_job_gates_and_counts(spark, scratch_dir):
+    # Made-up trips: two clean, one with zero passengers, one with an unreadable drop-off time.
+    rows = [trip("2023-01-10 10:00:00", "2023-01-10 10:12:00", zone=4),
+            trip("2023-01-10 11:00:00", "2023-01-10 11:05:00", zone=None),
+            trip("2023-01-10 12:00:00", "2023-01-10 12:30:00", passengers=0.0),
+            trip("2023-01-10 13:00:00", "13:30", zone=4)]
+    target = str(scratch_dir / "silver")
+    run = silver_refresh(bronze(spark, rows), target)
+    assert (run.bronze_rows, run.clean_rows, run.written, run.reason) == (4, 2, True, None)
+    assert spark.read.parquet(target).count() == 2
+
+    dirty = silver_refresh(bronze(spark, rows[2:]), target)
+    assert (dirty.bronze_rows, dirty.clean_rows, dirty.written, dirty.reason) == (2, 0, False, "no_clean_rows")
+    empty = silver_refresh(bronze(spark, []), target)
+    assert (empty.bronze_rows, empty.clean_rows, empty.written, empty.reason) == (0, 0, False, "empty_bronze")
+    # A stopped run leaves the earlier Silver as it was.
+    assert spark.read.parquet(target).count() == 2
