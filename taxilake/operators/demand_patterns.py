@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.operators.cleaning import add_pickup_hour
+from taxilake.operators.cleaning import PICKUP_HOUR_SQL, add_pickup_hour
 from taxilake.operators.kpis import zone_hour_pivot
 from taxilake.schemas import HOUR, PICKUP, ZONE
 
@@ -128,3 +128,28 @@ def forecast_error(forecast: DataFrame, actual_silver: DataFrame, day: dt.date)
     err = F.abs(F.coalesce(F.col("forecast_trips"), F.lit(0.0)) - F.coalesce(F.col("actual"), F.lit(0)))
     return joined.agg(F.avg(err).alias("mae"), F.count(F.lit(1)).alias("zone_hours"))
 
+
+def forecast_holdout_error_sql(month: str = "2023-01", weekday_weight: float = 0.5) -> str:
+    """Reference SQL (DuckDB, over a view named taxi_trips) for ``forecast_holdout_error``."""
+    first = dt.date.fromisoformat(f"{month}-01")
+    target = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    history = [first + dt.timedelta(days=i) for i in range((target - first).days)]
+    same = max(1, sum(1 for d in history if d.weekday() == target.weekday()))
+    day = f"CAST({PICKUP} AS DATE)"
+    t, y = f"DATE '{target}'", f"DATE '{target - dt.timedelta(days=1)}'"
+    return (
+        f"WITH c AS (SELECT {ZONE}, {HOUR}, "
+        f"count(*) FILTER (WHERE {day} < {t}) AS h_all, "
+        f"count(*) FILTER (WHERE {day} < {t} AND dayofweek({PICKUP}) = dayofweek({t})) AS h_same, "
+        f"count(*) FILTER (WHERE {day} = {y}) AS yesterday, "
+        f"count(*) FILTER (WHERE {day} = {t}) AS actual "
+        f"FROM ({PICKUP_HOUR_SQL}) WHERE {day} BETWEEN DATE '{first}' AND {t} GROUP BY {ZONE}, {HOUR}) "
+        f"SELECT {t} AS holdout_date, CAST({len(history)} AS INTEGER) AS history_days, count(*) AS zone_hours, "
+        f"CAST(coalesce(sum(actual), 0) AS BIGINT) AS actual_trips, "
+        f"avg(abs({1.0 - weekday_weight} * h_all / {float(len(history))} + {weekday_weight} * h_same / {float(same)} "
+        f"- actual)) AS forecast_mae, "
+        f"avg(abs(CAST(yesterday AS DOUBLE) - actual)) AS baseline_mae FROM c"
+    )
+
+
+FORECAST_HOLDOUT_ERROR_SQL = forecast_holdout_error_sql()

@@ -11,7 +11,7 @@ import pytest
 
 from compare import diff_rows
 from taxilake import queries
-from taxilake.operators import cleaning, kpis, quality, ranking, reports
+from taxilake.operators import cleaning, demand_patterns, kpis, quality, ranking, reports
 from taxilake.plans import refresh
 from taxilake.sources import gold_csv, landing, silver_store
 from taxilake.streaming import trips as streams
@@ -58,6 +58,7 @@ REFERENCE_SQL = {
     "headline_metrics": reports.HEADLINE_METRICS_SQL,
     "chart_series": reports.CHART_SERIES_SQL,
     "silver_refresh": refresh.SILVER_REFRESH_SQL,
+    "forecast_holdout_error": demand_patterns.FORECAST_HOLDOUT_ERROR_SQL,
     "gold_refresh": refresh.GOLD_REFRESH_SQL,
     "lakehouse_refresh": refresh.LAKEHOUSE_REFRESH_SQL,
     "dashboard_refresh": refresh.DASHBOARD_REFRESH_SQL,
