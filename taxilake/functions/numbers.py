@@ -21,6 +21,54 @@ def round2(col: Column | str) -> Column:
     return F.round(_col(col), 2)
 
 
+# Beyond this many grid steps a double no longer pins down its step to within 1e-6.
+_GRID_LIMIT = 4e9
+
+
+def rounded_mean(col: Column | str, unit: int, decimals: int = 2) -> Column:
+    """Aggregate: the mean rounded half away from zero, exact when values lie on a 1/``unit`` grid.
+
+    A double ``avg`` adds values in the order tasks deliver them, so a mean
+    that is exactly a half cent (1.985) can land either side of it and round
+    to different cents on different runs. Here each value is counted as a
+    whole number of grid steps (``unit`` = 100 for cents, 60 for minutes made
+    of whole seconds) and summed as a long, and the rounding is done in exact
+    integer arithmetic: floor((2 * 10^d * |S| + unit * n) / (2 * unit * n)).
+    A group with a value off the grid, NaN, infinity or a sum that overflows
+    falls back to rounding ``avg``.
+    """
+    c = _col(col)
+    scaled = c * F.lit(float(unit))
+    steps = F.round(scaled)
+    on_grid = (F.abs(scaled) < F.lit(_GRID_LIMIT)) & (F.abs(scaled - steps) <= F.lit(1e-6))
+    grid = F.when(on_grid, steps.cast("long"))
+    n = F.count(c)
+    total = F.try_sum(grid)
+    exact = (F.count(grid) == n) & total.isNotNull()
+    big_total = F.abs(total).cast("decimal(38,0)")
+    big_n = n.cast("decimal(38,0)")
+    num = big_total * F.lit(2 * 10**decimals) + big_n * F.lit(unit)
+    den = big_n * F.lit(2 * unit)
+    steps_out = (num - F.pmod(num, den)) / den
+    signed = F.when(total < 0, -steps_out).otherwise(steps_out).cast("double") / F.lit(float(10**decimals))
+    return F.when(exact, signed).otherwise(F.round(F.avg(c), decimals))
+
+
+def rounded_mean_sql(expr: str, unit: int, decimals: int = 2) -> str:
+    """``rounded_mean`` as a DuckDB aggregate expression, for reference SQL."""
+    scaled = f"(({expr}) * {float(unit)})"
+    grid = (
+        f"CASE WHEN abs({scaled}) < {_GRID_LIMIT} AND abs({scaled} - round({scaled})) <= 1e-6 "
+        f"THEN CAST(round({scaled}) AS HUGEINT) END"
+    )
+    total, n = f"sum({grid})", f"count({expr})"
+    steps = f"((2 * {10**decimals} * abs({total}) + {unit} * {n}) // (2 * {unit} * {n}))"
+    return (
+        f"CASE WHEN count({grid}) = {n} AND {n} > 0 THEN CAST(sign({total}) * {steps} AS DOUBLE) / "
+        f"{float(10**decimals)} ELSE round(avg({expr}), {decimals}) END"
+    )
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """part * 100 / whole as a double; null when whole is 0 or null."""
     return F.try_divide(_col(part).cast("double") * F.lit(100.0), _col(whole).cast("double"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions.numbers import round2
+from taxilake.functions.numbers import round2, rounded_mean, rounded_mean_sql
 from taxilake.operators.cleaning import PICKUP_HOUR_SQL, SILVER_CLEAN_SQL, add_pickup_hour
 from taxilake.operators.exact_ranks import ceil_fraction_rank, values_at_ranks
 from taxilake.schemas import (
@@ -36,6 +36,12 @@ from taxilake.schemas import (
 )
 
 
+# Grids the averaged columns lie on: money and miles in hundredths, durations in
+# whole seconds (minutes * 60). Means over them are rounded exactly.
+CENTS = 100
+SECONDS = 60
+
+
 def _trip_count():
     return F.count(F.lit(1)).alias(TRIPS)
 
@@ -44,7 +50,7 @@ def finance_aggregates():
     """Revenue total and mean tip rounded to 2 decimals, and the trip count."""
     return [
         round2(F.sum(TOTAL)).alias(REVENUE_TOTAL),
-        round2(F.avg(TIP)).alias(TIP_MEAN),
+        rounded_mean(TIP, CENTS).alias(TIP_MEAN),
         _trip_count(),
     ]
 
@@ -57,8 +63,8 @@ def kpi_finance(silver: DataFrame) -> DataFrame:
 def kpi_operations(silver: DataFrame) -> DataFrame:
     """Per passenger count: mean duration and mean distance (2 decimals), trips."""
     return silver.groupBy(PASSENGERS).agg(
-        round2(F.avg(DURATION)).alias(DURATION_MEAN),
-        round2(F.avg(DISTANCE)).alias(DISTANCE_MEAN),
+        rounded_mean(DURATION, SECONDS).alias(DURATION_MEAN),
+        rounded_mean(DISTANCE, CENTS).alias(DISTANCE_MEAN),
         _trip_count(),
     )
 
@@ -81,19 +87,19 @@ def kpi_tables(silver: DataFrame, materialize=None) -> dict[str, DataFrame]:
     rows = add_pickup_hour(silver).groupingSets([[HOUR], [PASSENGERS], [ZONE]], HOUR, PASSENGERS, ZONE).agg(
         F.grouping_id().alias("_set"),
         F.sum(TOTAL).alias("_revenue"),
-        F.avg(TIP).alias("_tip"),
-        F.avg(DURATION).alias("_minutes"),
-        F.avg(DISTANCE).alias("_distance"),
+        rounded_mean(TIP, CENTS).alias("_tip"),
+        rounded_mean(DURATION, SECONDS).alias("_minutes"),
+        rounded_mean(DISTANCE, CENTS).alias("_distance"),
         _trip_count(),
     )
     if materialize is not None:
         rows = materialize(rows)
     # grouping_id bits follow (hora, passenger_count, PULocationID): 1 marks a rolled-up column.
     finance = rows.where(F.col("_set") == 3).select(
-        HOUR, round2("_revenue").alias(REVENUE_TOTAL), round2("_tip").alias(TIP_MEAN), TRIPS
+        HOUR, round2("_revenue").alias(REVENUE_TOTAL), F.col("_tip").alias(TIP_MEAN), TRIPS
     )
     operations = rows.where(F.col("_set") == 5).select(
-        PASSENGERS, round2("_minutes").alias(DURATION_MEAN), round2("_distance").alias(DISTANCE_MEAN), TRIPS
+        PASSENGERS, F.col("_minutes").alias(DURATION_MEAN), F.col("_distance").alias(DISTANCE_MEAN), TRIPS
     )
     demand = rows.where(F.col("_set") == 6).select(ZONE, TRIPS)
     return {"kpi_financiero": finance, "kpi_operativo": operations, "kpi_demanda": demand}
@@ -219,13 +225,13 @@ def demand_by_borough(silver: DataFrame, zones: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the aggregations above.
 KPI_FINANCE_SQL = (
-    f"SELECT {HOUR}, round(sum({TOTAL}), 2) AS {REVENUE_TOTAL}, round(avg({TIP}), 2) AS {TIP_MEAN}, "
+    f"SELECT {HOUR}, round(sum({TOTAL}), 2) AS {REVENUE_TOTAL}, {rounded_mean_sql(TIP, CENTS)} AS {TIP_MEAN}, "
     f"count(*) AS {TRIPS} FROM ({PICKUP_HOUR_SQL}) GROUP BY {HOUR}"
 )
 
 KPI_OPERATIONS_SQL = (
-    f"SELECT {PASSENGERS}, round(avg({DURATION}), 2) AS {DURATION_MEAN}, "
-    f"round(avg({DISTANCE}), 2) AS {DISTANCE_MEAN}, count(*) AS {TRIPS} "
+    f"SELECT {PASSENGERS}, {rounded_mean_sql(DURATION, SECONDS)} AS {DURATION_MEAN}, "
+    f"{rounded_mean_sql(DISTANCE, CENTS)} AS {DISTANCE_MEAN}, count(*) AS {TRIPS} "
     f"FROM ({SILVER_CLEAN_SQL}) GROUP BY {PASSENGERS}"
 )
 
@@ -233,12 +239,12 @@ KPI_DEMAND_SQL = f"SELECT {ZONE}, count(*) AS {TRIPS} FROM ({SILVER_CLEAN_SQL})
 
 FINANCE_BY_DATE_HOUR_SQL = (
     f"SELECT date_trunc('hour', {PICKUP}) AS hour_start, round(sum({TOTAL}), 2) AS {REVENUE_TOTAL}, "
-    f"round(avg({TIP}), 2) AS {TIP_MEAN}, count(*) AS {TRIPS} FROM ({SILVER_CLEAN_SQL}) GROUP BY 1"
+    f"{rounded_mean_sql(TIP, CENTS)} AS {TIP_MEAN}, count(*) AS {TRIPS} FROM ({SILVER_CLEAN_SQL}) GROUP BY 1"
 )
 
 FINANCE_WITH_TOTAL_SQL = (
     f"SELECT {HOUR}, false AS is_total, {REVENUE_TOTAL}, {TIP_MEAN}, {TRIPS} FROM ({KPI_FINANCE_SQL}) "
-    f"UNION ALL SELECT CAST(NULL AS INTEGER), true, round(sum({TOTAL}), 2), round(avg({TIP}), 2), count(*) "
+    f"UNION ALL SELECT CAST(NULL AS INTEGER), true, round(sum({TOTAL}), 2), {rounded_mean_sql(TIP, CENTS)}, count(*) "
     f"FROM ({SILVER_CLEAN_SQL})"
 )
 

@@ -1,8 +1,9 @@
 """Every query with reference SQL returns the same rows as DuckDB running that SQL.
 
 Runs on the smallest scale and on the odd tables (nulls, repeats, junk
-times). Rounded means may differ by 0.01 when an exact half meets a
-different summation order, so those columns get that tolerance.
+times). Means rounded to cents are computed exactly, so they match to the
+last digit, exact half cents included; those queries are also checked on
+the larger sf0.01 tables, where half-cent ties occur.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ REFERENCE_SQL = {
     "stream_quality_counts": streams.STREAM_QUALITY_COUNTS_SQL,
 }
 
-# Queries whose values are means rounded to 2 decimals: an exact half may move by 0.01.
+# Queries whose values are means rounded to 2 decimals.
 ROUNDED_MEANS = {"finance_by_date_hour", "kpi_finance", "kpi_operations", "finance_with_total"}
 
 
@@ -89,8 +90,15 @@ def test_query_matches_reference_sql(spark, duck, data_root, scale, name):
     folder = data_root / scale
     got = [tuple(r) for r in getattr(queries, name)(spark, str(folder)).collect()]
     want = duck(folder).execute(REFERENCE_SQL[name]).fetchall()
-    tol = 0.0100001 if name in ROUNDED_MEANS else 1e-9
-    assert diff_rows(got, want, rel=1e-9, abs_tol=tol) == []
+    assert diff_rows(got, want, rel=1e-9, abs_tol=1e-9) == []
+
+
+@pytest.mark.parametrize("name", sorted(ROUNDED_MEANS))
+def test_rounded_means_match_reference_sql_on_larger_tables(spark, duck, data_root, name):
+    folder = data_root / "sf0.01"
+    got = [tuple(r) for r in getattr(queries, name)(spark, str(folder)).collect()]
+    want = duck(folder).execute(REFERENCE_SQL[name]).fetchall()
+    assert diff_rows(got, want, rel=1e-9, abs_tol=1e-9) == []
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
