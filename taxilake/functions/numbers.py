@@ -39,7 +39,9 @@ def rounded_mean(col: Column | str, unit: int, decimals: int = 2) -> Column:
     """
     c = _col(col)
     scaled = c * F.lit(float(unit))
-    steps = F.round(scaled)
+    # rint is a plain nearest-integer (round converts every row through BigDecimal);
+    # a value on the grid is within 1e-6 of its step either way.
+    steps = F.rint(scaled)
     on_grid = (F.abs(scaled) < F.lit(_GRID_LIMIT)) & (F.abs(scaled - steps) <= F.lit(1e-6))
     grid = F.when(on_grid, steps.cast("long"))
     n = F.count(c)
