@@ -1,13 +1,14 @@
 """KPI aggregations over clean (Silver) trips.
 
 Every grouping here has a single key and uses decomposable aggregates (sum,
-avg, count, exact discrete percentile), so Spark plans a partial aggregate
+count, means from whole-step sums, exact order statistics), so Spark plans a partial aggregate
 before the shuffle and a final one after it: a hot key such as a zone with a
 third of all trips is combined map-side and never lands whole in one task.
 
 ``kpi_tables`` computes the three Gold tables in one scan with GROUPING SETS,
 which is what the Gold job and the reports use; the single-table functions
-are the same aggregates for callers who need one.
+are the same aggregates for callers who need one. Rounded means come from
+``rounded_mean``: the same cents on every run, whatever order rows are summed in.
 """
 
 from __future__ import annotations
