@@ -64,7 +64,7 @@ def _sentence_words(text: bytes, known: dict[bytes, int]) -> tuple[int, list[lis
     return len(sentences) - len(told), told
 
 
-def fit(bags: list[tuple[int, list[list[int]], int]], words: int, steps: int = 600, rate: float = 0.05, decay: float = 1e-4):
+def fit(bags: list[tuple[int, list[list[int]], int]], words: int, steps: int = 1500, rate: float = 0.1, decay: float = 1e-6):
     """Weights and level that make the noisy-or over sentences match the documents' labels.
 
     ``bags`` holds (plain sentences, telling words of the others, label).
@@ -103,7 +103,7 @@ def learn_toxicity(
     labelled: DataFrame,
     label: str = "toxic",
     most_words: int = 2_000,
-    least_evidence: float = 20.0,
+    least_evidence: float = 16.0,
 ) -> ToxicityModel:
     """Fit the model to ``labelled`` (doc_id, text and a 0/1 ``label``; rows without a label are left out).
 
