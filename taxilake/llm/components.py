@@ -1,49 +1,58 @@
 """Connected components of a graph held in DataFrames.
 
-Each round relinks every node to the smallest node it can see, alternating
-between its larger and its smaller neighbours, until all links of a component
-point straight at its smallest node. The number of rounds grows with the
-logarithm of the component's size, not with the length of its chains.
-Neighbours are reduced with ``min`` before they are shuffled, so a node with
-very many links needs no large group anywhere.
+Each round brings the links of a node together, merges what hangs together in
+each task, and points every node at the smallest one found. Then each node
+follows its target's own link. When nothing changes, every node points straight at the
+smallest of its component. Links are dealt out by their larger end, so
+the many links of a component's smallest node are spread over all tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.llm.storage import checkpointed
 
 
-def _relink_larger(links: DataFrame) -> DataFrame:
-    """Point the larger neighbours of each node at the smallest node around it."""
-    both = links.union(links.select("b", "a")).toDF("a", "b")
-    smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-
-
-def _relink_smaller(links: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them. Links run from larger to smaller."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("low"))
-    moved = links.join(smallest, "a").where("b != low").select("b", "low").toDF("a", "b")
-    return moved.union(smallest.toDF("a", "b"))
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of one task's links with the smallest node it is linked to there, however far away."""
+    parent: dict[int, int] = {}
 
+    def top(node: int) -> int:
+        path = []
+        while (above := parent.setdefault(node, node)) != node:
+            path.append(node)
+            node = above
+        for below in path:
+            parent[below] = node
+        return node
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            high, low = sorted((top(a), top(b)), reverse=True)
+            parent[high] = low
+    pairs = [(node, low) for node in parent if (low := top(node)) != node]
+    columns = [pa.array([p[side] for p in pairs], pa.int64()) for side in (0, 1)]
+    yield pa.RecordBatch.from_arrays(columns, ["node", "root"])
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` (node, smallest) with ``smallest`` lowered to the minimum over each node's component.
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every linked node but the smallest of each component, which is the root.
 
-    ``links`` (a, b) may repeat and may run either way; both ends must be in ``nodes``.
+    ``links`` has two bigint columns. Links may repeat and may run either way.
     """
-    current = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before, after = None, _state(current)
-    while after[0] and before != after:
-        current = checkpointed(_relink_smaller(_relink_larger(current)).distinct())
-        before, after = after, _state(current)
-    rooted = nodes.join(current.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = rooted.groupBy("root").agg(F.min("smallest").alias("low"))
-    return rooted.join(lowest, "root").select("node", F.col("low").alias("smallest"))
+    a, b = links.columns
+    current = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    before = None
+    while True:
+        merged = checkpointed(current.repartition("node").mapInArrow(_merged, "node bigint, root bigint"))
+        state = merged.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return merged
+        before = state
+        onward = merged.toDF("root", "next")
+        current = merged.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))

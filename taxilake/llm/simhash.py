@@ -110,9 +110,8 @@ def near_duplicates(
     repeated id keeps a row per occurrence. An empty table gives no rows.
     """
     marked = checkpointed(fingerprints(documents, shingle_words, id_column, text_column))
-    distinct = marked.groupBy("simhash").agg(F.min(id_column).alias("smallest"))
-    links = close_fingerprints(distinct.select("simhash"), max_distance)
-    groups = connected_components(distinct.select(F.col("simhash").alias("node"), "smallest"), links)
-    return marked.join(groups.withColumnRenamed("node", "simhash"), "simhash").select(
-        id_column, "simhash", F.col("smallest").alias("component_id")
-    )
+    links = close_fingerprints(marked.select("simhash").distinct(), max_distance)
+    roots = connected_components(links).withColumnRenamed("node", "simhash")
+    grouped = marked.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    smallest = grouped.groupBy("root").agg(F.min(id_column).alias("component_id"))
+    return grouped.join(smallest, "root").select(id_column, "simhash", "component_id")
