@@ -54,5 +54,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return merged
         before = state
-        onward = merged.toDF("root", "next")
+        onward = merged.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next"))
         current = merged.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
