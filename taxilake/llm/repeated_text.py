@@ -12,16 +12,20 @@ one of them.
 * The dictionary holds each distinct phrase at its first place in the corpus. All
   other occurrences of a phrase are repeats from end to end.
 * Two different phrases can share a string only if they share its trigger. Only
-  for those first occurrences the suffixes of the phrase are set in order by
-  their first ``LENGTH`` bytes; of equal ones all but the first are repeats.
-
-Phrases and suffixes are compared by 128 bits of hash. Repeats within one stretch
-of text are told at once and not sent to the others, so a passage in
-very many documents puts few rows into any group.
+  for those first occurrences the suffixes of the phrases are compared by
+  their first ``LENGTH`` bytes; of equal ones all but the first are repeats. Phrases
+  with a common trigger meet as they are. Where very many share one, each of
+  their suffixes goes by its own hash, so that no group grows with the corpus.
+
+Phrases are compared by 128 bits of hash. Repeats within one stretch of text are
+told at once and not sent to the others, so a passage in very many
+documents puts few rows into any group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -33,6 +37,8 @@ from taxilake.llm.batches import from_texts
 LENGTH, TRIGGER = 100, 32
 #: Bytes whose rolling hashes are computed at once; places within it fit in the low bits of a hash.
 STRETCH = 1 << 17
+#: Phrases with one trigger that are compared together.
+MOST_TOGETHER = 1000
 PLACE_BITS = 18
 
 _rng = np.random.default_rng(29)
@@ -105,19 +111,54 @@ def _phrases(columns: list[pa.Array], texts: list[bytes]) -> list[pa.Array]:
     return _rows(ids, start, strings, hashes[:, 0], hashes[:, 1])
 
 
+SUFFIXES = "doc_id bigint, start int, one bigint, two bigint, phrase binary"
+
+
 def _suffixes(columns: list[pa.Array], texts: list[bytes]) -> list[pa.Array]:
-    """Every string of the phrases listed in the second column, with its 128-bit hash."""
-    ids, starts, hashes = [], [], []
-    digest, low = xxhash.xxh3_128_intdigest, (1 << 64) - 1
+    """The phrases listed in the second column: whole under their trigger, or each of their suffixes under its hash."""
+    rows = []
+    digest, half = xxhash.xxh3_128_intdigest, 1 << 63
     for number, phrases, text in zip(columns[0].to_pylist(), columns[1].to_pylist(), texts):
         for phrase in phrases or ():
-            places = range(phrase["start"], phrase["start"] + phrase["strings"])
-            values = [digest(text[p : p + LENGTH]) for p in places]
-            ids += [number] * len(places)
-            starts += places
-            hashes += [(v >> 64, v & low) for v in values]
-    pairs = np.array(hashes, np.uint64).reshape(-1, 2).view(np.int64)
-    return _rows(np.array(ids, np.int64), np.array(starts, np.int64), np.ones(len(ids), np.int64), pairs[:, 0], pairs[:, 1])
+            start, end = phrase["start"], phrase["start"] + phrase["strings"]
+            if phrase["together"]:
+                rows.append((number, start, phrase["one"], 0, text[start : end + LENGTH - 1]))
+                continue
+            for place in range(start, end):
+                value = digest(text[place : place + LENGTH])
+                rows.append((number, place, (value >> 64) - half, value % (1 << 64) - half, None))
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    return [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
+
+
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that an earlier row of the same group holds. Rows come in order of group, document and start."""
+    group, seen = None, set()
+    for batch in batches:
+        found = []
+        for number, start, one, two, phrase in zip(*(c.to_pylist() for c in batch.columns)):
+            known = group == (one, two, phrase is None)
+            if not known:
+                group, seen = (one, two, phrase is None), set()
+            if phrase is None:
+                if known:
+                    found.append((number, start, 1))
+                continue
+            run = 0
+            for place in range(len(phrase) - LENGTH + 1):
+                string = phrase[place : place + LENGTH]
+                if string in seen:
+                    run += 1
+                    continue
+                seen.add(string)
+                if run:
+                    found.append((number, start + place - run, run))
+                    run = 0
+            if run:
+                found.append((number, start + len(phrase) - LENGTH + 1 - run, run))
+        types = [("doc_id", pa.int64()), ("start", pa.int32()), ("strings", pa.int32())]
+        columns = [pa.array([row[i] for row in found], kind) for i, (_, kind) in enumerate(types)]
+        yield pa.RecordBatch.from_arrays(columns, [name for name, _ in types])
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -128,17 +169,18 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         from_texts(documents, ["doc_id"], "text", ROWS, _phrases)
         .withColumn("later", F.col("later") | F.coalesce(F.lag("two").over(order) == F.col("two"), F.lit(False)))
         .withColumn("mixed", F.min("two").over(group) != F.max("two").over(group))
+        .withColumn("together", F.count("*").over(group) <= MOST_TOGETHER)
         .where("later OR mixed")
     )
-    place = F.struct("start", "strings")
+    repeat, opened = F.struct("start", "strings"), F.struct("start", "strings", "one", "together")
     by_document = phrases.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("later"), place)).alias("repeats"), F.collect_list(F.when(~F.col("later"), place)).alias("open")
+        F.collect_list(F.when(F.col("later"), repeat)).alias("repeats"), F.collect_list(F.when(~F.col("later"), opened)).alias("open")
     )
-    opened = documents.join(by_document.select("doc_id", "open"), "doc_id", "left")
-    suffixes = from_texts(opened, ["doc_id", "open"], "text", ROWS, _suffixes)
-    same = Window.partitionBy("one", "two").orderBy("doc_id", "start")
-    found = suffixes.withColumn("later", F.col("later") | (F.row_number().over(same) > 1)).where("later")
-    spans = found.select("doc_id", "start", "strings").union(phrases.where("later").select("doc_id", "start", "strings"))
+    texts = documents.join(by_document.select("doc_id", "open"), "doc_id", "left")
+    suffixes = from_texts(texts, ["doc_id", "open"], "text", SUFFIXES, _suffixes)
+    sorted_groups = suffixes.repartition("one", "two").sortWithinPartitions("one", "two", F.col("phrase").isNull(), "doc_id", "start")
+    found = sorted_groups.mapInArrow(_repeats, "doc_id bigint, start int, strings int")
+    spans = found.union(phrases.where("later").select("doc_id", "start", "strings"))
     span = F.struct("start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end"))
     return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from taxilake.llm import repeated_text
 from taxilake.llm.repeated_text import LENGTH, remove_repeats
 
 
@@ -20,7 +23,9 @@ def slow_removal(texts):
     return kept
 
 
-def test_removal_matches_comparison_of_all_strings(spark):
+@pytest.mark.parametrize("together", [repeated_text.MOST_TOGETHER, 3])
+def test_removal_matches_comparison_of_all_strings(spark, monkeypatch, together):
+    monkeypatch.setattr(repeated_text, "MOST_TOGETHER", together)
     rng = random.Random(12)
     fresh = lambda n: "".join(rng.choice("abcdé fgh\n") for _ in range(n))
     shared = [fresh(rng.choice([99, 100, 101, 150, 400, 1500])) for _ in range(12)]
