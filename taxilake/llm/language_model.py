@@ -20,6 +20,7 @@ import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +34,19 @@ from taxilake.llm.storage import checkpointed
 #: Stands for the end of a document in the counts; no word holds white space.
 END = b"\n"
 OTHER = 0
-CLASS_SIZE, CLASSES, HIDDEN = 16, 16, 16
+CLASS_SIZE, CLASSES, HIDDEN = 16, 16, 8
 WINDOW, ROWS = 64, 256
-COMMON_WORDS = 200_000
+COMMON_WORDS = 150_000
 
 
 @dataclass
 class LanguageModel:
-    """``symbols`` names the network's symbols from 1 on; ``logs`` has log10(count + 1) for the common words."""
+    """``places`` numbers the common words; ``symbols`` and ``logs`` have each one's symbol and log10(count + 1)."""
 
-    symbols: dict[bytes, int]
-    logs: dict[bytes, float]
+    places: dict[bytes, int]
+    symbols: np.ndarray
+    logs: np.ndarray
+    start: int
     tokens: int
     distinct: int
     unnamed: float
@@ -212,8 +215,12 @@ def learn(documents: DataFrame, counts: DataFrame, training: str = "training", s
     layer, out = train_network(sample, symbols, np.array([totals["n"] - known, *(r["count"] for r in named)], float))
     # What the baseline leaves for all words that the network has no symbol for.
     unnamed = totals["n"] + totals["v"] + 1 - known - len(named)
-    logs = {bytes(r.word): float(np.log10(r["count"] + 1)) for r in common}
-    return LanguageModel(symbols, logs, totals["n"], totals["v"], float(unnamed), layer, out)
+    places = {bytes(r.word): i for i, r in enumerate(common)}
+    # The last entry stands for all words without a place.
+    numbers = np.array([*(symbols.get(word, OTHER) for word in places), OTHER], np.int64)
+    logs = np.array([*(np.log10(r["count"] + 1) for r in common), 0.0])
+    start = symbols.get(END, OTHER)
+    return LanguageModel(places, numbers, logs, start, totals["n"], totals["v"], float(unnamed), layer, out)
 
 
 def score_documents(documents: DataFrame, training: str = "training") -> DataFrame:
@@ -235,21 +242,22 @@ def score_documents(documents: DataFrame, training: str = "training") -> DataFra
         owners, words, times = [], [], []
         for row, text in enumerate(texts):
             tokens = words_of(text)
-            sequence, logs = _sequence(tokens, model.symbols), np.array([model.logs.get(w, -1.0) for w in tokens])
-            common = np.maximum(logs, 0)
-            sums.append((len(tokens), int((logs > 0).sum()), int((sequence == OTHER).sum()), common.sum(), common[sequence == OTHER].sum()))
+            places = np.fromiter(map(model.places.get, tokens, repeat(-1)), np.int64, len(tokens))
+            sequence, logs = model.symbols[places], model.logs[places]
+            other = sequence == OTHER
+            sums.append((len(tokens), int((logs > 0).sum()), int(other.sum()), logs.sum(), logs[other].sum()))
             sequences.append(sequence)
-            rare = Counter(tokens[i] for i in np.flatnonzero(logs < 0).tolist())
+            rare = Counter(tokens[i] for i in np.flatnonzero(places < 0).tolist())
             owners += [row] * len(rare)
             words += rare.keys()
             times += rare.values()
-        network = score_sequences(model.layer, model.out, sequences, model.symbols.get(END, OTHER)) / np.log(10)
+        network = score_sequences(model.layer, model.out, sequences, model.start) / np.log(10)
         ids, none = columns[0], np.zeros(len(owners))
-        places = [b" %d" % i for i in ids.to_pylist()]  # no word starts with white space, so these join to nothing
+        apart = [b" %d" % i for i in ids.to_pylist()]  # no word starts with white space, so these join to nothing
         numbers = [np.concatenate([np.array(column, float), none]) for column in (*zip(*sums), network)]
         return [
             pa.concat_arrays([ids, ids.take(pa.array(owners, pa.int64()))]),
-            pa.array([*places, *words], pa.binary()),
+            pa.array([*apart, *words], pa.binary()),
             pa.array([*[0] * len(texts), *times], pa.int64()),
             *map(pa.array, numbers),
         ]
