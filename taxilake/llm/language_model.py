@@ -34,8 +34,8 @@ from taxilake.llm.storage import checkpointed
 #: Stands for the end of a document in the counts; no word holds white space.
 END = b"\n"
 OTHER = 0
-CLASS_SIZE, CLASSES, HIDDEN = 16, 16, 8
-WINDOW, ROWS = 64, 256
+CLASS_SIZE, CLASSES, HIDDEN = 16, 16, 16
+WINDOW, ROWS = 64, 1024
 COMMON_WORDS = 150_000
 
 
