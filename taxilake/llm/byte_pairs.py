@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -29,7 +30,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|[" + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+"
 )
-WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Where a text may be cut without changing its pieces: before white space, and after letters that another ASCII sign ends.
+WORDS = re.compile(rf"[{SPACE}]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[\x00-@\[-`{{-\x7f]|$)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 KEPT_WORDS = 300_000
 
 
@@ -74,7 +76,7 @@ class _KnownWords(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = [i for piece in PIECES.findall(word) for i in merge(piece.encode(), self.ranks)]
-        packed = np.array(ids, np.int32).tobytes()
+        packed = array("i", ids).tobytes()
         if len(self) < KEPT_WORDS and len(word) < 100:
             self[word] = packed
         return packed
