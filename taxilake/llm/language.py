@@ -25,9 +25,9 @@ from taxilake.llm.storage import checkpointed
 LONGEST = 24
 WORDS = re.compile(rb"[a-z\x80-\xff]{1,%d}" % LONGEST)
 UNKNOWN = "und"
-HIDDEN = 16
+HIDDEN = 8
 BLOCK = 512
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
 
 
 @dataclass
