@@ -47,10 +47,10 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     keyed = pages.select("page_id", "url", body.alias("payload"), F.sha2(body, 256).alias("digest"))
-    long = keyed.where(F.octet_length("payload") >= LEAST_REVISITED).select("page_id", "digest")
-    repeated = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = long.join(repeated, "digest").where("page_id > refers_to").distinct()
-    return keyed.join(revisits, ["page_id", "digest"], "left")
+    long = keyed.where(F.octet_length("payload") >= LEAST_REVISITED)
+    repeated = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = F.when(F.col("page_id") > F.col("first"), F.col("first"))
+    return keyed.join(repeated, "digest", "left").withColumn("refers_to", later).drop("first")
 
 
 def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
