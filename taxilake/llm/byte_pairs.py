@@ -32,7 +32,7 @@ PIECES = regex.compile(
 )
 #: Where a text may be cut without changing its pieces: before white space, and after letters that another ASCII sign ends.
 WORDS = re.compile(rf"[{SPACE}]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[\x00-@\[-`{{-\x7f]|$)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
