@@ -6,7 +6,8 @@ each row's index inside its sorted partition from ``monotonically_increasing_id`
 (partition index in the high bits, row index in the low 33 bits), counts rows
 per partition, and adds the count of all earlier partitions. The per-partition
 counts table has one row per sorted partition (and group), so it is small no
-matter how many rows are numbered.
+matter how many rows are numbered. The sorted rows are stored once before they are
+counted: two sorts of the same rows may cut their partitions at different places.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilake.session import checkpointed
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -31,7 +34,7 @@ def number_rows(
     unspecified order among themselves. Null group values form their own group.
     """
     groups = list(group_by)
-    ordered = (
+    ordered = checkpointed(
         df.orderBy(*[F.asc_nulls_last(g) for g in groups], *order_by)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", 33))

@@ -63,6 +63,8 @@ REFERENCE_SQL = {
     "gold_refresh": refresh.GOLD_REFRESH_SQL,
     "lakehouse_refresh": refresh.LAKEHOUSE_REFRESH_SQL,
     "dashboard_refresh": refresh.DASHBOARD_REFRESH_SQL,
+    "stored_gold_dashboard": reports.HEADLINE_METRICS_SQL,
+    "layer_row_counts": refresh.LAKEHOUSE_REFRESH_SQL,
     "silver_roundtrip": silver_store.SILVER_ROUNDTRIP_SQL,
     "silver_zone_scan": silver_store.SILVER_ZONE_SCAN_SQL,
     "silver_partitions": silver_store.SILVER_PARTITIONS_SQL,
