@@ -17,6 +17,7 @@ earlier files of the same name. Failed requests write nothing.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -25,7 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.functions.numbers import whole_mib
+from taxilake.sources.shared_files import open_storage, qualified
 
+#: Names under which files are written before they are whole.
+_TEMPORARY = re.compile(r"\.[0-9a-f]{32}\.landing")
 RECEIPT_SCHEMA = "file_name string, request_id bigint, source_uri string, stored_bytes bigint, content_sha256 string"
 
 
@@ -61,38 +65,28 @@ def size_audit(manifest: DataFrame) -> DataFrame:
 
 def winning_requests(manifest: DataFrame) -> DataFrame:
     """The last successful request per file name: file_name, request_id, source_uri, body."""
-    good = manifest.where(F.coalesce(succeeded(), F.lit(False)))
-    latest = F.max_by(
-        F.struct("request_id", "source_uri", "body"), F.struct("requested_at", "request_id")
-    ).alias("_w")
-    return good.groupBy("file_name").agg(latest).select("file_name", "_w.request_id", "_w.source_uri", "_w.body")
+    good = manifest.where(F.coalesce(succeeded() & storable(), F.lit(False)))
+    # Chosen without the bodies, which then move once, and only those that win.
+    latest = good.groupBy("file_name").agg(F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id"))
+    return good.join(latest.select("request_id"), "request_id").select("file_name", "request_id", "source_uri", "body")
 
 
-def _writer(bronze_uri: str):
-    """Build the per-partition writer shipped to executors.
+def storable() -> Column:
+    """Whether the file name can name a single file in a folder."""
+    name = F.col("file_name")
+    return ~(name.isin("", ".", "..") | name.contains("/"))
 
-    The returned function only uses the standard library, pandas and
-    pyarrow, so it is shipped by value and needs nothing else installed on
-    executors.
-    """
 
-    uri = bronze_uri
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    elif "://" not in uri:
-        uri = "file://" + uri
+def _writer(bronze_uri: str):
+    """The writer that executors run over their share of the files."""
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        filesystem, root = pafs.FileSystem.from_uri(uri)
+        filesystem, root = open_storage(bronze_uri)
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
                 name = row.file_name
-                if not name or name in (".", "..") or "/" in name or "\\" in name:
-                    raise ValueError(f"file name not allowed in Bronze: {name!r}")
                 body = bytes(row.body)
                 final = f"{root}/{name}"
                 temp = f"{root}/.{uuid.uuid4().hex}.landing"
@@ -116,38 +110,41 @@ def land(spark: SparkSession, manifest: DataFrame, bronze_uri: str, receipts_uri
 
     The write runs once, when the receipts are saved to ``receipts_uri``
     (a Parquet table); the returned DataFrame reads them back, so the side
-    effect is never repeated by later actions. Both locations must be on
+    effect is never repeated by later actions. ``receipts_uri/requests``
+    gets one receipt for every request, failed and superseded ones included; a
+    name that no file can have counts as failed. All locations must be on
     storage every executor can reach.
     """
     winners = winning_requests(manifest)
-    receipts = winners.repartition("file_name").mapInPandas(_writer(bronze_uri), RECEIPT_SCHEMA)
-    receipts.write.mode("overwrite").parquet(receipts_uri)
-    return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_uri)
+    stored = winners.repartition("file_name").mapInPandas(_writer(qualified(spark, bronze_uri)), RECEIPT_SCHEMA)
+    stored.write.mode("overwrite").parquet(f"{receipts_uri}/files")
+    failed = F.when(storable(), F.col("status")).otherwise(F.lit("failed"))
+    size_audit(manifest).withColumn("status", failed).write.mode("overwrite").parquet(f"{receipts_uri}/requests")
+    return spark.read.schema(RECEIPT_SCHEMA).parquet(f"{receipts_uri}/files")
 
 
 def list_files(spark: SparkSession, folder: str, layer: str) -> DataFrame:
     """Files stored under ``folder`` as (path, length), path being ``layer/<relative path>``.
 
-    The listing comes from the Hadoop file system API (metadata only, like
-    Spark's own file index) because the binaryFile reader leaves out empty
-    files. Names starting with '.' or '_' (checksums, markers, in-flight
-    landing files) are bookkeeping and are not listed.
+    The listing runs on an executor and its rows stay there. Left out are only
+    files that landing and storage keep for themselves: landings under way,
+    success markers and the checksums of other files.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    base = fs.makeQualified(root).toUri().getPath().rstrip("/")
-    rows = []
-    if fs.exists(root):
-        it = fs.listFiles(root, True)
-        while it.hasNext():
-            status = it.next()
-            path = status.getPath().toUri().getPath()
-            rel = path[len(base) + 1 :]
-            if any(part.startswith((".", "_")) for part in rel.split("/")):
-                continue
-            rows.append((f"{layer}/{rel}", int(status.getLen())))
-    return spark.createDataFrame(rows, "path string, length bigint")
+    source = qualified(spark, folder)
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow.fs import FileSelector, FileType
+
+        for _ in batches:
+            storage, root = open_storage(source)
+            found = storage.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
+            files = {f.path[len(root.rstrip("/")) + 1 :]: f.size for f in found if f.type == FileType.File}
+            own = {name for name in files if _TEMPORARY.fullmatch(name) or name == "_SUCCESS"}
+            own |= {f".{name}.crc" for name in files}
+            rows = [(f"{layer}/{name}", size) for name, size in files.items() if name not in own]
+            yield pd.DataFrame(rows, columns=["path", "length"])
+
+    return spark.range(1).repartition(1).mapInPandas(listed, "path string, length bigint")
 
 
 # Reference SQL (DuckDB, over a view named landing_manifest).

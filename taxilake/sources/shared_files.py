@@ -11,6 +11,12 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
+def is_stored(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def open_storage(uri: str):
     """The pyarrow file system of a qualified URI, and the path within it."""
     from pyarrow import fs
