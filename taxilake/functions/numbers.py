@@ -34,16 +34,11 @@ def rounded_mean(col: Column | str, unit: int, decimals: int = 2) -> Column:
     whole number of grid steps (``unit`` = 100 for cents, 60 for minutes made
     of whole seconds) and summed as a long, and the rounding is done in exact
     integer arithmetic: floor((2 * 10^d * |S| + unit * n) / (2 * unit * n)).
-    A group with a value off the grid, NaN, infinity or a sum that overflows
-    falls back to rounding ``avg``.
+    Values off the grid, NaN and infinity are summed apart, as doubles, and
+    added to the exact sum of the others.
     """
     c = _col(col)
-    scaled = c * F.lit(float(unit))
-    # rint is a plain nearest-integer (round converts every row through BigDecimal);
-    # a value on the grid is within 1e-6 of its step either way.
-    steps = F.rint(scaled)
-    on_grid = (F.abs(scaled) < F.lit(_GRID_LIMIT)) & (F.abs(scaled - steps) <= F.lit(1e-6))
-    grid = F.when(on_grid, steps.cast("long"))
+    grid, odd = _grid_steps(c, unit)
     n = F.count(c)
     total = F.try_sum(grid)
     exact = (F.count(grid) == n) & total.isNotNull()
@@ -53,7 +48,31 @@ def rounded_mean(col: Column | str, unit: int, decimals: int = 2) -> Column:
     den = big_n * F.lit(2 * unit)
     steps_out = (num - F.pmod(num, den)) / den
     signed = F.when(total < 0, -steps_out).otherwise(steps_out).cast("double") / F.lit(float(10**decimals))
-    return F.when(exact, signed).otherwise(F.round(F.avg(c), decimals))
+    return F.when(exact, signed).otherwise(F.round((_whole(grid, unit) + F.sum(odd)) / n, decimals))
+
+
+def _grid_steps(c: Column, unit: int) -> tuple[Column, Column]:
+    """A value as its whole number of 1/``unit`` steps, or else as the value itself; the other one is null."""
+    scaled = c * F.lit(float(unit))
+    # rint is a plain nearest-integer (round converts every row through BigDecimal);
+    # a value on the grid is within 1e-6 of its step either way.
+    steps = F.rint(scaled)
+    on_grid = (F.abs(scaled) < F.lit(_GRID_LIMIT)) & (F.abs(scaled - steps) <= F.lit(1e-6))
+    return F.when(on_grid, steps.cast("long")), F.when(~on_grid, c)
+
+
+def _whole(grid: Column, unit: int) -> Column:
+    return F.coalesce(F.sum(grid), F.lit(0)).cast("double") / F.lit(float(unit))
+
+
+def exact_sum(col: Column | str, unit: int = 100) -> Column:
+    """Aggregate: the sum, exact for values on a 1/``unit`` grid, in whatever order and number they come.
+
+    Values off the grid are summed apart, as doubles. Null without values.
+    """
+    c = _col(col)
+    grid, odd = _grid_steps(c, unit)
+    return F.when(F.count(c) > 0, _whole(grid, unit) + F.coalesce(F.sum(odd), F.lit(0.0)))
 
 
 def rounded_mean_sql(expr: str, unit: int, decimals: int = 2) -> str:
@@ -67,7 +86,8 @@ def rounded_mean_sql(expr: str, unit: int, decimals: int = 2) -> str:
     steps = f"((2 * {10**decimals} * abs({total}) + {unit} * {n}) // (2 * {unit} * {n}))"
     return (
         f"CASE WHEN count({grid}) = {n} AND {n} > 0 THEN CAST(sign({total}) * {steps} AS DOUBLE) / "
-        f"{float(10**decimals)} ELSE round(avg({expr}), {decimals}) END"
+        f"{float(10**decimals)} ELSE round((coalesce({total}, 0) / {float(unit)} + "
+        f"sum(CASE WHEN {grid} IS NULL THEN {expr} END)) / {n}, {decimals}) END"
     )
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.functions.timestamps import as_trip_time, duration_minutes
+from taxilake.functions.timestamps import as_trip_time, duration_minutes, epoch_seconds
 from taxilake.schemas import DISTANCE, DROPOFF, DURATION, HOUR, PASSENGERS, PICKUP
 
 
@@ -90,19 +90,19 @@ def clean_trips(bronze: DataFrame) -> DataFrame:
     """Bronze to Silver rows: all three rules, times as timestamps, duration appended.
 
     The column rules come first so they reach the Parquet reader as pushed
-    filters; every other column passes through untouched and in place.
+    filters; every other column passes through untouched and in place. The
+    times come out of ``inline``, which Spark moves no filter through:
+    otherwise the duration rule would parse them a second time.
     """
-    return (
-        bronze.where(passengers_ok() & distance_ok())
-        .transform(normalize_timestamps)
-        .transform(add_trip_duration)
-        .transform(filter_duration)
-    )
+    times = F.struct(*[as_trip_time(c, _time_type(bronze, c)).alias(f"_{c}") for c in (PICKUP, DROPOFF)])
+    parsed = bronze.where(passengers_ok() & distance_ok()).select("*", F.inline(F.array(times)))
+    in_place = [F.col(f"_{c}").alias(c) if c in (PICKUP, DROPOFF) else F.col(f"`{c}`") for c in bronze.columns]
+    return parsed.select(*in_place).transform(add_trip_duration).transform(filter_duration)
 
 
 def add_pickup_hour(silver: DataFrame) -> DataFrame:
-    """Append ``hora``, the hour of day 0..23 of the pickup time (session zone, UTC)."""
-    return silver.withColumn(HOUR, F.hour(PICKUP).cast("int"))
+    """Append ``hora``, the UTC hour of day 0..23 of the pickup time, whatever the session's time zone."""
+    return silver.withColumn(HOUR, F.floor(F.pmod(epoch_seconds(PICKUP), F.lit(86_400)) / 3600).cast("int"))
 
 
 def _parse_time_sql(col: str) -> str:

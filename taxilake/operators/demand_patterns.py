@@ -27,7 +27,7 @@ def zone_demand_clusters(silver: DataFrame, k: int = 6, seed: int = 11) -> DataF
 
     A zone's profile is its share of trips in each hour, so busy and quiet
     zones with the same daily rhythm fall together. Zones with a null id are
-    left out. Output: PULocationID, cluster, trips, peak_hour (the hour with
+    left out; a single zone is cluster 0. Output: PULocationID, cluster, trips, peak_hour (the hour with
     most trips, the earliest on ties). Needs a checkpoint folder on the session.
     """
     # One row per zone: checkpointed so the count, the k-means passes and the
@@ -39,9 +39,13 @@ def zone_demand_clusters(silver: DataFrame, k: int = 6, seed: int = 11) -> DataF
     )
     vectors = VectorAssembler(inputCols=[f"s_{c}" for c in HOUR_COLUMNS], outputCol="features").transform(shares)
     zones = vectors.count()
-    model = KMeans(k=max(1, min(k, zones)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    if zones < 2:
+        clustered = vectors.withColumn("cluster", F.lit(0))
+    else:
+        means = KMeans(k=min(k, zones), seed=seed, featuresCol="features", predictionCol="cluster")
+        clustered = means.fit(vectors).transform(vectors)
     peak = F.array_position(F.array(*HOUR_COLUMNS), F.array_max(F.array(*HOUR_COLUMNS))) - 1
-    return model.transform(vectors).select(
+    return clustered.select(
         ZONE, F.col("cluster").cast("int").alias("cluster"), F.col("trips").cast("long").alias("trips"),
         peak.cast("int").alias("peak_hour"),
     )

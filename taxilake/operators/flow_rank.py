@@ -99,5 +99,7 @@ def zone_flow_rank(
         log.info("flow rank: %d iterations, last L1 change %.3g", done, change)
         if change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"flow rank still moved by {change:.3g} after {done} steps; {tolerance:.3g} is allowed")
     total = x.agg(F.sum("x"))
     return x.select(F.col("node").alias("zone"), (F.col("x") / total.scalar()).alias("rank"))

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions.numbers import round2, rounded_mean, rounded_mean_sql
+from taxilake.functions.numbers import exact_sum, round2, rounded_mean, rounded_mean_sql
+from taxilake.functions.timestamps import epoch_seconds
 from taxilake.operators.cleaning import PICKUP_HOUR_SQL, SILVER_CLEAN_SQL, add_pickup_hour
 from taxilake.operators.exact_ranks import ceil_fraction_rank, values_at_ranks
 from taxilake.schemas import (
@@ -50,7 +51,7 @@ def _trip_count():
 def finance_aggregates():
     """Revenue total and mean tip rounded to 2 decimals, and the trip count."""
     return [
-        round2(F.sum(TOTAL)).alias(REVENUE_TOTAL),
+        round2(exact_sum(TOTAL, CENTS)).alias(REVENUE_TOTAL),
         rounded_mean(TIP, CENTS).alias(TIP_MEAN),
         _trip_count(),
     ]
@@ -87,7 +88,7 @@ def kpi_tables(silver: DataFrame, materialize=None) -> dict[str, DataFrame]:
     """
     rows = add_pickup_hour(silver).groupingSets([[HOUR], [PASSENGERS], [ZONE]], HOUR, PASSENGERS, ZONE).agg(
         F.grouping_id().alias("_set"),
-        F.sum(TOTAL).alias("_revenue"),
+        exact_sum(TOTAL, CENTS).alias("_revenue"),
         rounded_mean(TIP, CENTS).alias("_tip"),
         rounded_mean(DURATION, SECONDS).alias("_minutes"),
         rounded_mean(DISTANCE, CENTS).alias("_distance"),
@@ -106,18 +107,30 @@ def kpi_tables(silver: DataFrame, materialize=None) -> dict[str, DataFrame]:
     return {"kpi_financiero": finance, "kpi_operativo": operations, "kpi_demanda": demand}
 
 
+def _clock_hour():
+    """Start of the UTC clock hour of the pickup."""
+    seconds = epoch_seconds(PICKUP)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def finance_by_date_hour(silver: DataFrame) -> DataFrame:
     """Finance KPI per clock hour of pickup (date and hour), stray dates included."""
-    return silver.groupBy(F.date_trunc("hour", PICKUP).alias("hour_start")).agg(*finance_aggregates())
+    return silver.groupBy(_clock_hour().alias("hour_start")).agg(*finance_aggregates())
 
 
 def finance_with_total(silver: DataFrame) -> DataFrame:
     """Finance KPI per hour of day plus one grand-total row (hora null, is_total true).
 
     A ROLLUP computes both in one pass; the total is rounded from the exact
-    sum and mean over all trips, not from the hourly figures.
+    sum and mean over all trips, not from the hourly figures. Without trips,
+    where a ROLLUP gives no row at all, the total is a row of its own.
     """
-    rolled = add_pickup_hour(silver).rollup(HOUR).agg(F.grouping_id().alias("_set"), *finance_aggregates())
+    rolled = add_pickup_hour(silver).rollup(HOUR).agg(F.grouping_id().cast("int").alias("_set"), *finance_aggregates())
+    nothing = silver.sparkSession.range(1).select(
+        F.lit(None).cast("int").alias(HOUR), F.lit(1).alias("_set"),
+        F.lit(None).cast("double").alias(REVENUE_TOTAL), F.lit(None).cast("double").alias(TIP_MEAN), F.lit(0).cast("long").alias(TRIPS),
+    )
+    rolled = rolled.unionByName(nothing.join(rolled.select("_set"), "_set", "left_anti"))
     return rolled.select(HOUR, (F.col("_set") == 1).alias("is_total"), REVENUE_TOTAL, TIP_MEAN, TRIPS)
 
 

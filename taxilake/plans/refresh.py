@@ -36,10 +36,12 @@ from taxilake.sources.gold_csv import (
     GOLD_GATE_SQL,
     gold_gate,
     kpi_table,
+    lines_from_folders,
     parse_kpi_lines,
     read_kpi_csv,
     write_kpi_csv,
 )
+from taxilake.sources.shared_files import is_stored
 from taxilake.sources.silver_store import read_silver, write_silver
 
 log = logging.getLogger("taxilake.plans")
@@ -163,6 +165,27 @@ def dashboard_metrics_from_lines(spark: SparkSession, lines: DataFrame, n: int =
     return metrics
 
 
+def dashboard_metrics_from_folders(spark: SparkSession, gold_path: str, n: int = 20) -> DataFrame:
+    """Headline metrics from the Gold folders as stored, or no rows unless all three hold data."""
+    if is_stored(spark, gold_path):
+        lines = lines_from_folders(spark, gold_path)
+    else:
+        lines = spark.createDataFrame([], "path string, line_no bigint, line string")
+    return dashboard_metrics_from_lines(spark, lines, n)
+
+
+def layer_row_counts(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
+    """(layer, rows) of Bronze and of the layers that ``lakehouse_refresh`` stored under ``root``; null if not stored."""
+    base = root.rstrip("/")
+    rows = [("bronze", bronze.count())]
+    silver_path = f"{base}/silver/taxis_limpio"
+    rows.append(("silver", read_silver(spark, silver_path).count() if is_stored(spark, silver_path) else None))
+    for folder in KPI_FOLDERS:
+        path = f"{base}/gold/{folder}"
+        rows.append((folder, read_kpi_csv(spark, path, folder).count() if is_stored(spark, path) else None))
+    return spark.createDataFrame(rows, "layer string, rows bigint")
+
+
 def write_quarantine(bronze: DataFrame, path: str) -> None:
     """Write every discarded Bronze row, as delivered and tagged with its first failing rule, to ``path``.
 

@@ -252,9 +252,24 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def discard_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Discarded Bronze rows tagged with their first failing rule, written to a quarantine folder and read back."""
-    path = f"{fresh_folder(spark, 'quarantine')}/quarantine"
-    refresh.write_quarantine(trips(spark, folder), path)
-    return spark.read.parquet(path)
+    root, bronze = f"{fresh_folder(spark, 'lakehouse')}/silver", trips(spark, folder)
+    refresh.silver_refresh(bronze, f"{root}/taxis_limpio")
+    refresh.write_quarantine(bronze, f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def stored_gold_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight dashboard metrics, from the Gold folders that a refresh of the lake has stored."""
+    root = fresh_folder(spark, "lakehouse")
+    refresh.lakehouse_refresh(spark, trips(spark, folder), root)
+    return refresh.dashboard_metrics_from_folders(spark, f"{root}/gold", 20)
+
+
+def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each stored layer, read from storage after one refresh of the lake."""
+    root, bronze = fresh_folder(spark, "lakehouse"), trips(spark, folder)
+    refresh.lakehouse_refresh(spark, bronze, root)
+    return refresh.layer_row_counts(spark, bronze, root)
 
 
 def silver_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,8 +279,10 @@ def silver_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_silver(spark: SparkSession, folder: str) -> str:
+    """Folder of a freshly written Silver; an empty Silver if no trip is clean."""
     path = f"{fresh_folder(spark, 'silver')}/taxis_limpio"
-    refresh.silver_refresh(trips(spark, folder), path)
+    if not refresh.silver_refresh(trips(spark, folder), path).written:
+        _empty(spark, SILVER_SCHEMA).write.parquet(path)
     return path
 
 
