@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilake.operators import cleaning, demand_patterns, flow_rank, kpis, learning, quality, ranking, reports, sketches
+from taxilake.operators import cleaning, demand_patterns, fleet, flow_rank, kpis, learning, quality, ranking, reports, sketches
 from taxilake.plans import refresh
 from taxilake.schemas import DEMAND_KPI, SILVER_SCHEMA
 from taxilake.session import checkpoint_root, fresh_folder, use_utc
@@ -395,6 +395,15 @@ def approx_zones_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_zones_per_hour(silver(spark, folder))
 
 
+# Fleet planning.
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.trips_under_way(silver(spark, folder))
+
+
+def zone_vehicle_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.zone_vehicle_balance(silver(spark, folder))
+
+
 # Network, learning and demand-pattern jobs.
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     return flow_rank.zone_flow_rank(silver(spark, folder))
