@@ -198,7 +198,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                         rows.append(row)
                     yield _rows(rows)
 
-    return index.select("archive").distinct().mapInArrow(run, RECORDS)
+    names = index.select("archive").distinct()
+    # A list of names is small, but each stands for a large archive: one task for each, up to a limit.
+    return names.repartition(max(1, min(names.count(), 10_000))).mapInArrow(run, RECORDS)
 
 
 def read_pages(wanted: DataFrame, folder: str) -> DataFrame:
