@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.llm.batches import from_texts
-from taxilake.llm.recurrent import Adam, Weights, layer_gradients, new_layer, run_layer
+from taxilake.llm.recurrent import Adam, Weights, carry_state, layer_gradients, new_layer, run_layer
 from taxilake.llm.storage import checkpointed
 
 #: Stands for the end of a document in the counts; no word holds white space.
@@ -106,6 +106,28 @@ def predict(out: Weights, states: np.ndarray, targets: np.ndarray, learn: bool =
     return (logs, grads, towards) if learn else logs
 
 
+def _target_logs(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Log of each column's softmax at its target; ``scores`` is overwritten."""
+    scores -= scores.max(axis=0)
+    chosen = scores[targets, np.arange(len(targets))]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def chances(out: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """What :func:`predict` returns, for states that are columns."""
+    order = np.argsort((targets // CLASS_SIZE).astype(np.uint8), kind="stable")
+    states, group, place = states.take(order, axis=1), targets[order] // CLASS_SIZE, targets[order] % CLASS_SIZE
+    logs = _target_logs(out["classes"].T @ states + out["class_bias"][:, None], group)
+    ends = np.cumsum(np.bincount(group, minlength=CLASSES))
+    for number, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+        if start < end:
+            members = out["members"][number].T @ states[:, start:end] + out["member_bias"][number][:, None]
+            logs[start:end] += _target_logs(members, place[start:end])
+    result = np.empty_like(logs)
+    result[order] = logs
+    return result
+
+
 def _windows(sequences: list[np.ndarray], start: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Windows over sequences sorted from long to short: (symbols read, symbols to predict, mask), each (time, rows).
 
@@ -130,13 +152,13 @@ def score_sequences(layer: Weights, out: Weights, sequences: list[np.ndarray], s
     order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
     for at in range(0, len(order), ROWS):
         chosen = np.array(order[at : at + ROWS])
-        state = np.zeros((len(chosen), HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, len(chosen)), np.float32)
         for read, wanted, mask in _windows([sequences[i] for i in chosen], start):
             live = read.shape[1]
-            states, _ = run_layer(layer, read, state[:live])
-            state = states[-1]
-            logs = predict(out, states[1:][mask], wanted[mask])
-            scores[chosen[:live]] += np.bincount(np.nonzero(mask)[1], logs, live)
+            states = carry_state(layer, read, state[:, :live])
+            state, places = states[-1], np.flatnonzero(mask)
+            after = states[1:].swapaxes(0, 1).reshape(HIDDEN, -1).take(places, axis=1)
+            scores[chosen[:live]] += np.bincount(places % live, chances(out, after, wanted.ravel()[places]), live)
     return scores
 
 

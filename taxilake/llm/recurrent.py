@@ -41,6 +41,31 @@ def run_layer(layer: Weights, symbols: np.ndarray, state: np.ndarray) -> tuple[n
     return states, kept
 
 
+def carry_state(layer: Weights, symbols: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """States (time + 1, hidden, rows), as those of :func:`run_layer`, for scoring only.
+
+    Rows lie along the last axis, so that each step works on long unbroken runs of memory.
+    """
+    size = len(state)
+    # sigmoid(x) is 0.5 * tanh(0.5 * x) + 0.5; the inner half is in the weights.
+    halves = np.repeat(np.array([0.5, 0.5, 1], np.float32), size)
+    inputs, steps = layer["inputs"] * halves, np.ascontiguousarray((layer["steps"] * halves).T)
+    states = np.empty((len(symbols) + 1, *state.shape), np.float32)
+    states[0] = state
+    for t, now in enumerate(symbols):
+        given, own = np.ascontiguousarray(inputs.take(now, axis=0).T), steps @ states[t]
+        gates, new = given[: 2 * size], own[2 * size :]
+        gates += own[: 2 * size]
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        new *= gates[size:]
+        new += given[2 * size :]
+        np.tanh(new, out=new)
+        states[t + 1] = new + gates[:size] * (states[t] - new)
+    return states
+
+
 def layer_gradients(layer: Weights, symbols: np.ndarray, states: np.ndarray, kept: list, towards: np.ndarray) -> Weights:
     """Gradients of the layer's weights, ``towards`` being those of its states after each step."""
     grads = {name: np.zeros_like(w) for name, w in layer.items()}
