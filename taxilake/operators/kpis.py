@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from taxilake.functions.numbers import exact_sum, round2, rounded_mean, rounded_mean_sql
 from taxilake.functions.timestamps import epoch_seconds
 from taxilake.operators.cleaning import PICKUP_HOUR_SQL, SILVER_CLEAN_SQL, add_pickup_hour
-from taxilake.operators.exact_ranks import ceil_fraction_rank, values_at_ranks
 from taxilake.schemas import (
     DISTANCE,
     DISTANCE_MEAN,
@@ -157,17 +156,19 @@ def duration_percentiles(silver: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of duration per passenger count.
 
     Each is the duration at rank ceil(p * n) of the group sorted ascending,
-    an actual duration. ``values_at_ranks`` finds it exactly without holding
-    a group's distinct durations in one task, so a passenger count holding
-    most trips splits across tasks like any other.
+    an actual duration. Durations are whole seconds, so trips are first counted
+    per duration in one scan; the running sum then sees a row per distinct
+    duration, however many trips a passenger count holds.
     """
-    ranks = values_at_ranks(
-        silver,
-        [PASSENGERS],
-        DURATION,
-        {"p50_min": (0.5, ceil_fraction_rank(1, 2)), "p90_min": (0.9, ceil_fraction_rank(9, 10))},
+    counts = silver.where(F.col(DURATION).isNotNull()).groupBy(PASSENGERS, DURATION).agg(F.count(F.lit(1)).alias("_count"))
+    group = Window.partitionBy(PASSENGERS)
+    up_to = F.sum("_count").over(group.orderBy(DURATION).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select(PASSENGERS, DURATION, up_to.alias("_up_to"), F.sum("_count").over(group).alias("_trips"))
+    return ranked.groupBy(PASSENGERS).agg(
+        F.max("_trips").alias("trips"),
+        F.min(F.when(F.col("_up_to") * 2 >= F.col("_trips"), F.col(DURATION))).alias("p50_min"),
+        F.min(F.when(F.col("_up_to") * 10 >= F.col("_trips") * 9, F.col(DURATION))).alias("p90_min"),
     )
-    return ranks.select(PASSENGERS, F.col("n").alias("trips"), "p50_min", "p90_min")
 
 
 def distance_per_passenger(silver: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from taxilake.operators.cleaning import (
     passengers_ok,
 )
 from taxilake.schemas import BRONZE_COLUMNS, DISTANCE, DURATION, PASSENGERS
+from taxilake.session import checkpointed
 
 RULES = ("passengers", "distance", "duration")
 
@@ -91,13 +92,22 @@ def discard_quarantine(bronze: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull())
 
 
-def duplicate_trip_report(bronze: DataFrame) -> DataFrame:
+def duplicate_trip_report(bronze: DataFrame, broadcast_max_rows: int = 1_000_000) -> DataFrame:
     """Rows delivered more than once (equal in every column, nulls equal), with their copy count.
 
-    Grouping on all columns aggregates partially in each task, so even a row
-    repeated millions of times reaches the shuffle as one row per task.
+    Rows are first counted by a hash, which shuffles a few bytes a row. Only
+    rows whose hash repeats are then grouped on all columns, which settles
+    hashes that are equal by chance. Where more than ``broadcast_max_rows``
+    hashes repeat, too many to send to every task, all rows are grouped. Both
+    ways give the same report, and both aggregate partially in each task, so a
+    row repeated millions of times reaches the shuffle as one row per task.
     """
     cols = list(bronze.columns)
+    row_hash = F.xxhash64(*cols)
+    hashes = bronze.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = checkpointed(hashes.where(F.col("_rows") >= 2).select("_hash"))
+    if repeated.count() <= broadcast_max_rows:
+        bronze = bronze.join(F.broadcast(repeated), row_hash == F.col("_hash"), "left_semi")
     groups = bronze.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2)
 

@@ -7,11 +7,12 @@ is a plain table any front end can render; row order carries no meaning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.functions.numbers import fixed_text, grouped_text, money_text, whole_label
 from taxilake.operators.kpis import KPI_DEMAND_SQL, KPI_FINANCE_SQL, KPI_OPERATIONS_SQL
+from taxilake.operators.ordering import number_rows
 from taxilake.operators.ranking import (
     arg_max,
     demand_concentration,
@@ -101,15 +102,11 @@ def chart_series(finance: DataFrame, operations: DataFrame, demand: DataFrame, n
 
     Finance series are positioned by hour; operations by the rank of the
     passenger count; passenger shares by the rank of their label; top zones
-    by their demand position. Positions of operations and shares come from
-    windows over tables with one row per passenger count.
+    by their demand position.
     """
     hour_label, hour_pos = F.col(HOUR).cast("string"), F.col(HOUR)
-    ops_ranked = operations.withColumn(
-        "_pos", F.row_number().over(Window.orderBy(F.asc_nulls_last(PASSENGERS)))
-    )
-    shares = passenger_share(operations)
-    shares_ranked = shares.withColumn("_pos", F.row_number().over(Window.orderBy(F.asc_nulls_last("label"))))
+    ops_ranked = number_rows(operations, [F.asc_nulls_last(PASSENGERS)], "_pos")
+    shares_ranked = number_rows(passenger_share(operations), [F.asc_nulls_last("label")], "_pos")
     top = demand_top_n(demand, n)
     parts = [
         _series(finance, "finance_by_hour", REVENUE_TOTAL, hour_label, hour_pos, REVENUE_TOTAL),

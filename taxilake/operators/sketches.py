@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from taxilake.operators.cleaning import add_pickup_hour
 from taxilake.schemas import DROPOFF_ZONE, DURATION, HOUR, PASSENGERS, ZONE
+from taxilake.session import checkpointed
 
 
 def approx_duration_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -39,11 +40,11 @@ def approx_top_zones(silver: DataFrame, share: float = 0.01) -> DataFrame:
     """Pickup zones holding at least ``share`` of all clean trips, with their trip counts.
 
     Null zones are ignored; the total they are compared with counts every
-    clean trip.
+    clean trip. Trips are read once: the total is summed from the stored counts.
     """
-    total = silver.agg(F.count(F.lit(1)))
-    counts = silver.where(F.col(ZONE).isNotNull()).groupBy(ZONE).agg(F.count(F.lit(1)).alias("est_trips"))
-    return counts.where(F.col("est_trips") >= F.lit(share) * total.scalar())
+    counts = checkpointed(silver.groupBy(ZONE).agg(F.count(F.lit(1)).alias("est_trips")))
+    total = counts.agg(F.sum("est_trips"))
+    return counts.where(F.col(ZONE).isNotNull() & (F.col("est_trips") >= F.lit(share) * total.scalar()))
 
 
 def approx_zones_per_hour(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
