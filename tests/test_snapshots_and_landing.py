@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from taxilake.operators.cleaning import clean_trips
 from taxilake.operators.kpis import kpi_finance
 from taxilake.schemas import BRONZE_TRIP_SCHEMA
 from taxilake.sources import landing
@@ -28,6 +29,20 @@ def test_running_totals_keep_all_keys_over_batches_and_a_restart(spark, data_roo
     assert len(list((scratch_dir / "table").glob("version=*"))) <= 4
 
 
+def test_streamed_silver_holds_a_file_a_zone_whatever_the_number_of_tasks(spark, data_root, scratch_dir):
+    trips = spark.read.parquet(f"{data_root}/sf0.001/taxi_trips.parquet")
+    trips.repartition(6).write.parquet(f"{scratch_dir}/in")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 27))  # a task for each file
+    try:
+        streams.silver_incremental(streams.trip_stream(spark, f"{scratch_dir}/in", schema=trips.schema), f"{scratch_dir}/silver", f"{scratch_dir}/progress")
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    stored = streams.read_incremental_silver(spark, f"{scratch_dir}/silver")
+    assert stored.count() == clean_trips(trips).count()
+    assert len(list((scratch_dir / "silver").rglob("*.parquet"))) == stored.select("PULocationID").distinct().count()
+
+
 def test_landing_twice_with_awkward_names(spark, scratch_dir):
     names = ["_a.parquet", ".b", "c\\d.txt", "é .gz", "x/y", "_a.parquet", "gone"]
     rows = [(i, "file:///s", n, 1, datetime(2023, 1, 1 + i), 404 if n == "gone" else 200, None, b"" if n == ".b" else bytes([i])) for i, n in enumerate(names)]
