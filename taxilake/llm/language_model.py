@@ -251,7 +251,8 @@ def score_documents(documents: DataFrame, training: str = "training") -> DataFra
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, ``base_score`` (log10 probability by counts with
     one added) and ``score`` (that of the model). A null or empty text is a
-    lone end. Rows that repeat a doc_id are added up as one document.
+    lone end. Rows that repeat a doc_id are added up as one document, and so
+    are rows without one.
     """
     documents = documents.select("doc_id", F.coalesce(F.col(training), F.lit(False)).alias(training), "text")
     counts = checkpointed(count_words(documents, training))
@@ -275,7 +276,7 @@ def score_documents(documents: DataFrame, training: str = "training") -> DataFra
             times += rare.values()
         network = score_sequences(model.layer, model.out, sequences, model.start) / np.log(10)
         ids, none = columns[0], np.zeros(len(owners))
-        apart = [b" %d" % i for i in ids.to_pylist()]  # no word starts with white space, so these join to nothing
+        apart = [f" {i}".encode() for i in ids.to_pylist()]  # no word starts with white space, so these join to nothing
         numbers = [np.concatenate([np.array(column, float), none]) for column in (*zip(*sums), network)]
         return [
             pa.concat_arrays([ids, ids.take(pa.array(owners, pa.int64()))]),

@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def _phrases(columns: list[pa.Array], texts: list[bytes]) -> list[pa.Array]:
     places = zip(owner.tolist(), start.tolist(), strings.tolist(), trigger.tolist())
     pairs = [(digest(texts[i][t : t + TRIGGER]), digest(texts[i][s : s + n + LENGTH - 1])) for i, s, n, t in places]
     hashes = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
-    ids = columns[0].to_numpy(zero_copy_only=False).astype(np.int64)[owner]
+    ids = pc.fill_null(columns[0], np.iinfo(np.int64).min).to_numpy()[owner]
     return _rows(ids, start, strings, hashes[:, 0], hashes[:, 1])
 
 
@@ -182,7 +183,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = sorted_groups.mapInArrow(_repeats, "doc_id bigint, start int, strings int")
     spans = found.union(phrases.where("later").select("doc_id", "start", "strings"))
     span = F.struct("start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end"))
-    return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    shared_ids = documents.groupBy("doc_id").count().where("count > 1")
+    return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans")).join(shared_ids, "doc_id", "left_anti")
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -198,8 +200,9 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
 def remove_repeats(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """doc_id, ``kept`` (binary, what is left of the text) and ``removed`` (maximal spans in bytes) of every document.
 
-    Documents are ordered by doc_id, which must not repeat. A null text counts
-    as an empty one. Strings are judged on the whole input, not on what is left.
+    Documents are ordered by doc_id, a null id first. A null text counts as an
+    empty one. Strings are judged on the whole input, not on what is left. Rows
+    that share an id, or have none, have no order among themselves and stay whole.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     marked = texts.join(repeated_spans(texts), "doc_id", "left")

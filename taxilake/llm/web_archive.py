@@ -43,7 +43,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     """page_id, url, payload, digest and ``refers_to``: the smallest page id with the same payload, if not this one's.
 
     A null html is an empty payload. Rows that repeat a page id with the same
-    html are all stored.
+    html are all stored, and so are pages without an id.
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     keyed = pages.select("page_id", "url", body.alias("payload"), F.sha2(body, 256).alias("digest"))
@@ -53,7 +53,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     return keyed.join(repeated, "digest", "left").withColumn("refers_to", later).drop("first")
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     target = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or f"urn:page:{page_id}")
@@ -156,8 +156,9 @@ def _fields(head: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
 
 
-def _page(reference: str) -> int:
-    return int(reference.removeprefix("<urn:page:").removesuffix(">"))
+def _page(reference: str) -> int | None:
+    page = reference.removeprefix("<urn:page:").removesuffix(">")
+    return None if page == "None" else int(page)
 
 
 def parse_record(data: bytes, at: int) -> tuple[tuple, int]:

@@ -62,3 +62,9 @@ def test_windows_carry_the_state():
 
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string, training boolean")).count() == 0
+
+
+def test_rows_without_an_id_are_one_document(spark):
+    rows = [(None, "a b", True), (None, "a", None), (7, "a", True)]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()
+    assert {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens) for r in found} == {None: (5, 5, 5), 7: (2, 2, 5)}

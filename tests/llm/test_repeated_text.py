@@ -40,3 +40,12 @@ def test_removal_matches_comparison_of_all_strings(spark, monkeypatch, together)
     assert len(rows) == len(texts)
     assert found == slow_removal(texts)
     assert remove_repeats(table.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none_stay_whole(spark):
+    passage = "".join(random.Random(3).choice("abcdefgh ") for _ in range(300))
+    unordered = [(1, passage), (1, passage), (1, "Changed. " + passage), (None, passage), (None, passage)]
+    table = spark.createDataFrame([*unordered, (2**60 + 1, "Before: " + passage)], "doc_id long, text string")
+    found = sorted(((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(table).collect()), key=str)
+    # "Changed. " also puts a space before the passage, so that space repeats too.
+    assert found == sorted([*unordered, (2**60 + 1, "Before:")], key=str)

@@ -45,3 +45,9 @@ def test_round_trip(spark, scratch_dir):
 def test_no_pages(spark, scratch_dir):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(none, f"{scratch_dir}/web"), f"{scratch_dir}/web").count() == 0
+
+
+def test_pages_without_an_id_are_stored_whole(spark, scratch_dir):
+    pages = spark.createDataFrame([(None, None, LONG), (None, "u", LONG), (3, "u", LONG), (4, "u", LONG)], "page_id long, url string, html string")
+    rows = read_archives(write_archives(pages, f"{scratch_dir}/web"), f"{scratch_dir}/web").collect()
+    assert sorted(((r.page_id, r.refers_to) for r in rows), key=str) == [(3, None), (4, 3), (None, None), (None, None)]
