@@ -10,8 +10,8 @@ the next, so a document is scored whole.
 Counts of the most common words travel to the executors in a table of fixed
 size. All rarer words are joined to their counts, so every word gets its exact
 count at any size of the corpus. The network learns by truncated
-backpropagation on a fixed share of the training documents. It is trained in
-many tasks at once whose weights are averaged after each round.
+backpropagation on every training document. Each round takes another part of
+them, and trains in many tasks at once whose weights are then averaged.
 """
 
 from __future__ import annotations
@@ -41,7 +41,10 @@ COMMON_WORDS = 150_000
 
 @dataclass
 class LanguageModel:
-    """``places`` numbers the common words; ``symbols`` and ``logs`` have each one's symbol and log10(count + 1)."""
+    """``places`` numbers the common words; ``symbols`` and ``logs`` have each one's symbol and log10(count + 1).
+
+    ``learned`` is the number of tokens that the network was trained on.
+    """
 
     places: dict[bytes, int]
     symbols: np.ndarray
@@ -52,6 +55,7 @@ class LanguageModel:
     unnamed: float
     layer: Weights
     out: Weights
+    learned: int
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -196,15 +200,18 @@ def _sequence(words: list[bytes], symbols: dict[bytes, int]) -> np.ndarray:
     return np.array([symbols.get(w, OTHER) for w in words], np.int64)
 
 
-def train_network(documents: DataFrame, symbols: dict[bytes, int], counts: np.ndarray, rounds: int = 3, rate: float = 0.01, most_tasks: int = 512):
-    """(layer, out) trained on all rows of ``documents``: each round, tasks train copies that are then averaged."""
+def train_network(documents: DataFrame, symbols: dict[bytes, int], counts: np.ndarray, rounds: int = 3, rate: float = 0.01, task_rows: int = 2000, most_tasks: int = 512):
+    """(layer, out, tokens read) after training on every row of ``documents`` (doc_id, text) once.
+
+    Each round takes another part of the rows. Its tasks train copies that are then averaged.
+    """
     layer, out = _first_weights(counts)
-    rows = documents.count()
-    tasks = min(most_tasks, rows // 500 + 1)
+    rows, learned = documents.count(), 0
+    tasks = min(most_tasks, rows // (rounds * task_rows) + 1)
     start = symbols.get(END, OTHER)
-    dealt = checkpointed(documents.select("text").repartition(tasks))
     for turn in range(rounds if rows else 0):
-        state = dealt.sparkSession.sparkContext.broadcast((layer, out))
+        state = documents.sparkSession.sparkContext.broadcast((layer, out))
+        dealt = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text").repartition(tasks)
 
         def run(batches: Iterator[pa.RecordBatch], state=state, turn=turn) -> Iterator[pa.RecordBatch]:
             layer, out = ({name: w.copy() for name, w in part.items()} for part in state.value)
@@ -218,23 +225,24 @@ def train_network(documents: DataFrame, symbols: dict[bytes, int], counts: np.nd
 
         trained = [(r.read, pickle.loads(r.weights)) for r in dealt.mapInArrow(run, "read bigint, weights binary").collect()]
         total = sum(read for read, _ in trained)
+        learned += total
+        if not total:
+            continue
         layer, out = (
             {name: sum(read / total * parts[side][name] for read, parts in trained).astype(np.float32) for name in start_weights}
             for side, start_weights in enumerate((layer, out))
         )
-    return layer, out
+    return layer, out, learned
 
 
-def learn(documents: DataFrame, counts: DataFrame, training: str = "training", share: float = 1 / 32) -> LanguageModel:
-    """Fit the network to the given share of the training documents, and gather the corpus totals from ``counts``."""
+def learn(documents: DataFrame, counts: DataFrame, training: str = "training") -> LanguageModel:
+    """Fit the network to the training documents, and gather the corpus totals from ``counts``."""
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
     common = counts.orderBy(F.desc("seen"), "word").limit(COMMON_WORDS).collect()
     named = sorted((r for r in common if r["count"]), key=lambda r: (-r["count"], r.word))[: CLASSES * CLASS_SIZE - 1]
     symbols = {bytes(r.word): i for i, r in enumerate(named, start=1)}
     known = sum(r["count"] for r in named)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = documents.where(F.col(training) & drawn)
-    layer, out = train_network(sample, symbols, np.array([totals["n"] - known, *(r["count"] for r in named)], float))
+    layer, out, learned = train_network(documents.where(training), symbols, np.array([totals["n"] - known, *(r["count"] for r in named)], float))
     # What the baseline leaves for all words that the network has no symbol for.
     unnamed = totals["n"] + totals["v"] + 1 - known - len(named)
     places = {bytes(r.word): i for i, r in enumerate(common)}
@@ -242,7 +250,7 @@ def learn(documents: DataFrame, counts: DataFrame, training: str = "training", s
     numbers = np.array([*(symbols.get(word, OTHER) for word in places), OTHER], np.int64)
     logs = np.array([*(np.log10(r["count"] + 1) for r in common), 0.0])
     start = symbols.get(END, OTHER)
-    return LanguageModel(places, numbers, logs, start, totals["n"], totals["v"], float(unnamed), layer, out)
+    return LanguageModel(places, numbers, logs, start, totals["n"], totals["v"], float(unnamed), layer, out, learned)
 
 
 def score_documents(documents: DataFrame, training: str = "training") -> DataFrame:

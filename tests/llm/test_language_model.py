@@ -35,6 +35,13 @@ def test_baseline_is_exact_and_model_beats_it_on_held_out_texts(spark, monkeypat
     assert sum(r.score for r in held) > 0.93 * sum(r.base_score for r in held)
 
 
+def test_network_learns_from_every_training_document(spark):
+    rows = [(i % 90 or None, f"word{i} and more", i % 7 != 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    model = lm.learn(table, lm.count_words(table, "training"))
+    assert model.learned == model.tokens == 4 * sum(used for _, _, used in rows)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     layer, out = lm._first_weights(np.ones(CLASSES * CLASS_SIZE))
