@@ -2,8 +2,8 @@
 
 The corpus is counted in full: every word's count over all training documents
 gives the baseline and, within the model, the chance of the words that the
-network does not know by name. The network reads the most common words and one
-symbol for all others. It predicts the next symbol in two steps, its class and
+network does not know by name. The network reads the most common words, more of
+them the more words the corpus has, and one symbol for all others. It predicts the next symbol in two steps, its class and
 then the symbol within the class, and hands its state from one window of the text to
 the next, so a document is scored whole.
 
@@ -16,7 +16,6 @@ them, and trains in many tasks at once whose weights are then averaged.
 
 from __future__ import annotations
 
-import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,8 +33,11 @@ from taxilake.llm.storage import checkpointed
 #: Stands for the end of a document in the counts; no word holds white space.
 END = b"\n"
 OTHER = 0
-CLASS_SIZE, CLASSES, HIDDEN = 16, 16, 16
-WINDOW, ROWS = 64, 1024
+HIDDEN = 16
+WINDOW, ROWS, TRAINED_ROWS = 64, 1024, 128
+#: Weights that are added up together when copies of the network are averaged.
+SLICE = 1 << 16
+SLICES = "slice int, read bigint, weights binary"
 COMMON_WORDS = 150_000
 
 
@@ -58,6 +60,11 @@ class LanguageModel:
     learned: int
 
 
+def side_of(distinct: int) -> int:
+    """How many classes of as many symbols the network has for a corpus of so many distinct words."""
+    return max(16, int(3 * distinct**0.25))
+
+
 def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
@@ -84,7 +91,8 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 def predict(out: Weights, states: np.ndarray, targets: np.ndarray, learn: bool = False):
     """Natural log probability of each target after its state; with ``learn`` also gradients of their negative sum."""
-    group, place = targets // CLASS_SIZE, targets % CLASS_SIZE
+    classes_held, _, size = out["members"].shape
+    group, place = targets // size, targets % size
     rows = np.arange(len(targets))
     classes = _log_softmax(states @ out["classes"] + out["class_bias"])
     logs = classes[rows, group]
@@ -94,8 +102,8 @@ def predict(out: Weights, states: np.ndarray, targets: np.ndarray, learn: bool =
         error[rows, group] -= 1
         grads["classes"], grads["class_bias"] = states.T @ error, error.sum(axis=0)
         towards = error @ out["classes"].T
-    order = np.argsort(group, kind="stable")
-    ends = np.cumsum(np.bincount(group, minlength=CLASSES))
+    order = np.argsort(group.astype(np.uint16), kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=classes_held))
     for number, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
         if start == end:
             continue
@@ -119,10 +127,11 @@ def _target_logs(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 def chances(out: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """What :func:`predict` returns, for states that are columns."""
-    order = np.argsort((targets // CLASS_SIZE).astype(np.uint8), kind="stable")
-    states, group, place = states.take(order, axis=1), targets[order] // CLASS_SIZE, targets[order] % CLASS_SIZE
+    classes_held, _, size = out["members"].shape
+    order = np.argsort((targets // size).astype(np.uint16), kind="stable")
+    states, group, place = states.take(order, axis=1), targets[order] // size, targets[order] % size
     logs = _target_logs(out["classes"].T @ states + out["class_bias"][:, None], group)
-    ends = np.cumsum(np.bincount(group, minlength=CLASSES))
+    ends = np.cumsum(np.bincount(group, minlength=classes_held))
     for number, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
         if start < end:
             members = out["members"][number].T @ states[:, start:end] + out["member_bias"][number][:, None]
@@ -169,31 +178,58 @@ def score_sequences(layer: Weights, out: Weights, sequences: list[np.ndarray], s
 def train_sequences(layer: Weights, out: Weights, sequences: list[np.ndarray], start: int, rate: float) -> None:
     """One pass of truncated backpropagation through time, changing the weights in place."""
     steps, order = (Adam(rate), Adam(rate)), sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
-    for at in range(0, len(order), 64):
-        chosen = order[at : at + 64]
+    for at in range(0, len(order), TRAINED_ROWS):
+        chosen = order[at : at + TRAINED_ROWS]
         state = np.zeros((len(chosen), HIDDEN), np.float32)
         for read, wanted, mask in _windows([sequences[i] for i in chosen], start):
-            states, kept = run_layer(layer, read, state[: read.shape[1]])
+            # Only the symbols that are read have gradients.
+            there, places = np.unique(read, return_inverse=True)
+            part, read = {**layer, "inputs": layer["inputs"][there]}, places.reshape(read.shape)
+            states, kept = run_layer(part, read, state[: read.shape[1]])
             state = states[-1]
             _, grads, towards = predict(out, states[1:][mask], wanted[mask], learn=True)
             flow = np.zeros((*mask.shape, HIDDEN), np.float32)
             flow[mask] = towards / len(towards)
-            steps[0].step(layer, layer_gradients(layer, read, states, kept, flow))
+            steps[0].step(layer, layer_gradients(part, read, states, kept, flow), {"inputs": there})
             steps[1].step(out, {name: (g / len(towards)).astype(np.float32) for name, g in grads.items()})
 
 
 def _first_weights(counts: np.ndarray) -> tuple[Weights, Weights]:
     """A network that starts from the symbols' own frequencies."""
     rng = np.random.default_rng(17)
-    table = np.zeros(CLASSES * CLASS_SIZE)
+    side = int(np.ceil(np.sqrt(len(counts))))
+    table = np.zeros(side * side)
     table[: len(counts)] = counts
-    table = np.log((table + 0.01) / (table + 0.01).sum()).reshape(CLASSES, CLASS_SIZE)
+    table = np.log((table + 0.01) / (table + 0.01).sum()).reshape(side, side)
     groups = np.log(np.exp(table).sum(axis=1))
     out = {
-        "classes": np.zeros((HIDDEN, CLASSES)), "class_bias": groups,
-        "members": np.zeros((CLASSES, HIDDEN, CLASS_SIZE)), "member_bias": table - groups[:, None],
+        "classes": np.zeros((HIDDEN, side)), "class_bias": groups,
+        "members": np.zeros((side, HIDDEN, side)), "member_bias": table - groups[:, None],
     }
-    return new_layer(CLASSES * CLASS_SIZE, HIDDEN, rng), {name: w.astype(np.float32) for name, w in out.items()}
+    return new_layer(side * side, HIDDEN, rng), {name: w.astype(np.float32) for name, w in out.items()}
+
+
+def _slices(layer: Weights, out: Weights, read: int) -> pa.RecordBatch:
+    """All weights in a row, each times the tokens ``read``, cut into numbered slices."""
+    flat = np.concatenate([w.ravel() for part in (layer, out) for w in part.values()]) * np.float64(read)
+    cut = [flat[at : at + SLICE].tobytes() for at in range(0, len(flat), SLICE)]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(cut)), pa.int32()), pa.array([read] * len(cut), pa.int64()), pa.array(cut, pa.binary())], ["slice", "read", "weights"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each slice over all copies."""
+    reads, sums = Counter(), {}
+    for batch in batches:
+        for number, read, weights in zip(*(c.to_pylist() for c in batch.columns)):
+            reads[number] += read
+            sums[number] = sums.get(number, 0) + np.frombuffer(weights)
+    columns = [pa.array(list(sums), pa.int32()), pa.array([reads[i] for i in sums], pa.int64()), pa.array([w.tobytes() for w in sums.values()], pa.binary())]
+    yield pa.RecordBatch.from_arrays(columns, ["slice", "read", "weights"])
+
+
+def _unrolled(flat: np.ndarray, like: Weights) -> Weights:
+    ends = np.cumsum([w.size for w in like.values()])
+    return {name: flat[end - w.size : end].reshape(w.shape).astype(np.float32) for end, (name, w) in zip(ends, like.items())}
 
 
 def _sequence(words: list[bytes], symbols: dict[bytes, int]) -> np.ndarray:
@@ -221,17 +257,16 @@ def train_network(documents: DataFrame, symbols: dict[bytes, int], counts: np.nd
                 train_sequences(layer, out, sequences, start, rate / 2**turn)
                 read += sum(map(len, sequences))
             if read:
-                yield pa.RecordBatch.from_arrays([pa.array([read]), pa.array([pickle.dumps((layer, out))])], ["read", "weights"])
+                yield _slices(layer, out, read)
 
-        trained = [(r.read, pickle.loads(r.weights)) for r in dealt.mapInArrow(run, "read bigint, weights binary").collect()]
-        total = sum(read for read, _ in trained)
-        learned += total
-        if not total:
+        copies = dealt.mapInArrow(run, SLICES).repartition("slice")
+        trained = sorted(copies.mapInArrow(_added, SLICES).collect())
+        if not trained:
             continue
-        layer, out = (
-            {name: sum(read / total * parts[side][name] for read, parts in trained).astype(np.float32) for name in start_weights}
-            for side, start_weights in enumerate((layer, out))
-        )
+        learned += trained[0].read
+        flat = np.concatenate([np.frombuffer(r.weights) for r in trained]) / trained[0].read
+        within = sum(w.size for w in layer.values())
+        layer, out = _unrolled(flat[:within], layer), _unrolled(flat[within:], out)
     return layer, out, learned
 
 
@@ -239,7 +274,7 @@ def learn(documents: DataFrame, counts: DataFrame, training: str = "training") -
     """Fit the network to the training documents, and gather the corpus totals from ``counts``."""
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
     common = counts.orderBy(F.desc("seen"), "word").limit(COMMON_WORDS).collect()
-    named = sorted((r for r in common if r["count"]), key=lambda r: (-r["count"], r.word))[: CLASSES * CLASS_SIZE - 1]
+    named = sorted((r for r in common if r["count"]), key=lambda r: (-r["count"], r.word))[: side_of(totals["v"]) ** 2 - 1]
     symbols = {bytes(r.word): i for i, r in enumerate(named, start=1)}
     known = sum(r["count"] for r in named)
     layer, out, learned = train_network(documents.where(training), symbols, np.array([totals["n"] - known, *(r["count"] for r in named)], float))

@@ -84,16 +84,22 @@ def layer_gradients(layer: Weights, symbols: np.ndarray, states: np.ndarray, kep
 
 
 class Adam:
-    """Adaptive steps for named weights, each gradient clipped to a norm of one."""
+    """Adaptive steps for named weights, each gradient clipped to a norm of one.
+
+    ``rows`` names weights whose gradient is that of the given rows only; their other rows stay as they are.
+    """
 
     def __init__(self, rate: float):
         self.rate, self.steps, self.mean, self.square = rate, 0, {}, {}
 
-    def step(self, weights: Weights, grads: Weights) -> None:
+    def step(self, weights: Weights, grads: Weights, rows: dict[str, np.ndarray] | None = None) -> None:
         self.steps += 1
         scale = self.rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, grad in grads.items():
             grad = grad / max(1.0, float(np.sqrt((grad * grad).sum())))
-            self.mean[name] = 0.9 * self.mean.get(name, 0) + 0.1 * grad
-            self.square[name] = 0.999 * self.square.get(name, 0) + 0.001 * grad * grad
-            weights[name] -= scale * self.mean[name] / (np.sqrt(self.square[name]) + 1e-8)
+            at = (rows or {}).get(name, slice(None))
+            if name not in self.mean:
+                self.mean[name], self.square[name] = (np.zeros(weights[name].shape, grad.dtype) for _ in range(2))
+            mean = self.mean[name][at] = 0.9 * self.mean[name][at] + 0.1 * grad
+            square = self.square[name][at] = 0.999 * self.square[name][at] + 0.001 * grad * grad
+            weights[name][at] -= scale * mean / (np.sqrt(square) + 1e-8)

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from taxilake.llm import language_model as lm
-from taxilake.llm.language_model import CLASSES, CLASS_SIZE, HIDDEN, predict, score_documents, score_sequences
+from taxilake.llm.language_model import HIDDEN, predict, score_documents, score_sequences
+
+SYMBOLS = 256
 
 
 def made_up(rng):
@@ -42,11 +44,20 @@ def test_network_learns_from_every_training_document(spark):
     assert model.learned == model.tokens == 4 * sum(used for _, _, used in rows)
 
 
+def test_vocabulary_grows_with_the_corpus(spark):
+    rows = [(i, " ".join(f"word{j}" for j in range(i % 50, 20_000, 50)), True) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    model = lm.learn(table, lm.count_words(table, "training"))
+    named = int((model.symbols != lm.OTHER).sum())
+    assert named == lm.side_of(20_001) ** 2 - 1 > 1000
+    assert model.out["members"].shape[0] * model.out["members"].shape[2] == named + 1
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
-    layer, out = lm._first_weights(np.ones(CLASSES * CLASS_SIZE))
+    layer, out = lm._first_weights(np.ones(SYMBOLS))
     out = {name: (w + rng.normal(0, 0.1, w.shape)).astype(np.float64) for name, w in out.items()}
-    states, targets = rng.normal(0, 1, (30, HIDDEN)), rng.integers(0, CLASSES * CLASS_SIZE, 30)
+    states, targets = rng.normal(0, 1, (30, HIDDEN)), rng.integers(0, SYMBOLS, 30)
     logs, grads, _ = predict(out, states, targets, learn=True)
     for name, weights in out.items():
         place = tuple(rng.integers(0, n) for n in weights.shape)
@@ -56,7 +67,7 @@ def test_gradients_match_differences():
 
 
 def test_windows_carry_the_state():
-    layer, out = lm._first_weights(np.ones(CLASSES * CLASS_SIZE))
+    layer, out = lm._first_weights(np.ones(SYMBOLS))
     out["classes"] += np.random.default_rng(2).normal(0, 1, out["classes"].shape).astype(np.float32)
     rng = np.random.default_rng(3)
     sequences = [rng.integers(0, 250, n) for n in (1, 64, 65, 300, 129)]
