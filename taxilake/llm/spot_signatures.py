@@ -2,10 +2,12 @@
 
 Prose has common words all over it, while menus, link lists and notices have
 few. Each common word of a text (an anchor) therefore marks a spot: the anchor
-with the chain of the next two other words. The set of these spots is the
-document's fingerprint, and two documents are as alike as their sets overlap
-(Jaccard). A text without anchors takes every pair of neighbouring words as a spot,
-so no fingerprint is empty.
+with the chain of the next two other words. Pairs of neighbouring words without
+an anchor are spots too if their hash picks them: about a quarter of all, and the
+lowest ones of each text, which are all of a short text. So texts with few anchors
+are covered as well, and an edit that adds or removes an anchor changes only the
+spots around it. The set of all spots is the document's fingerprint, and two documents
+are as alike as their sets overlap (Jaccard).
 
 Near duplicates are searched by set length: sets of very different length
 can't be alike, so only sets in the same or the next band of lengths meet, and
@@ -29,6 +31,8 @@ ANCHORS = (
     "als auf das dem den der die ein eine ist mit nicht sich und von zu "
     "con del el los las no para por se su y"
 ).split()
+#: One in so many pairs without an anchor is a spot, and so are the pairs with the lowest hashes of a text.
+ONE_IN, LOWEST = 4, 64
 #: Documents in a block when each is set beside its successor, and the most blocks.
 BLOCK_ROWS, MOST_BLOCKS = 500, 16_384
 
@@ -44,8 +48,9 @@ def spots(text: Column) -> Column:
         return F.zip_with(items, following, lambda item, after: F.struct(item.contains("_").alias("spot"), F.xxhash64(item, F.substring_index(after, "_", -1)).alias("hash")))
 
     def chosen(chains: Column) -> Column:
-        marked = F.filter(chains, lambda chain: chain["spot"])
-        return F.when(F.size(marked) > 0, marked).otherwise(chains)["hash"]
+        marked = F.filter(chains, lambda chain: chain["spot"] | (F.pmod(chain["hash"], F.lit(ONE_IN)) == 0))
+        lowest = F.slice(F.sort_array(F.array_distinct(chains["hash"])), 1, LOWEST)
+        return F.concat(marked["hash"], lowest)
 
     return F.sort_array(F.array_distinct(let(let(F.split(tied, " "), chains), chosen)))
 

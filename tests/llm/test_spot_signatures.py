@@ -3,35 +3,43 @@
 import random
 import re
 
+import xxhash
 from pyspark.sql import functions as F
 
-from taxilake.llm.spot_signatures import ANCHORS, BLOCK_ROWS, compare_with_next, near_duplicates, spots
+from taxilake.llm.spot_signatures import ANCHORS, BLOCK_ROWS, LOWEST, ONE_IN, compare_with_next, likeness, near_duplicates, spots
 
 
 def slow_spots(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    found, others = set(), [w for w in words if w not in ANCHORS]
-    for at, word in enumerate(words):
-        if word in ANCHORS and any(w not in ANCHORS for w in words[at:]):
-            run = at
-            while words[run] in ANCHORS:
-                run += 1
-            if at and words[at - 1] in ANCHORS:
-                continue  # part of the longer run before it
-            after = [w for w in words[run + 1 :] if w not in ANCHORS]
-            found.add((*words[at : run + 1], *after[:1]))
-    return found or set(zip(others, [*others[1:], ""]))
+    items, run = [], []
+    for word in words:
+        run.append(word)
+        if word not in ANCHORS:
+            items.append(run)
+            run = []
+    hashes = {}
+    for item, after in zip(items, [*items[1:], [""]]):
+        value = xxhash.xxh64_intdigest(after[-1], xxhash.xxh64_intdigest("_".join(item), 42))
+        hashes[value - (value >> 63 << 64)] = len(item) > 1
+    return {h for h, anchored in hashes.items() if anchored or h % ONE_IN == 0} | set(sorted(hashes)[:LOWEST])
 
 
 def made_up(rng, size):
     return " ".join(rng.choice([*ANCHORS[:12], *(f"word{i}" for i in range(80))]) for _ in range(size)) + " end."
 
 
-def test_spots_are_counted_as_in_plain_search(spark):
+def test_spots_match_plain_search(spark):
     rng = random.Random(6)
-    texts = [made_up(rng, rng.randint(1, 80)) for _ in range(200)] + ["The House, of THE roof; is-red end", "été dé end"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", F.size(spots(F.col("text"))).alias("n")).collect()
-    assert {r.id: r.n for r in rows} == {i: len(slow_spots(t)) for i, t in enumerate(texts)}
+    texts = [made_up(rng, rng.randint(1, 300)) for _ in range(200)] + ["The House, of THE roof; is-red end", "été dé end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", spots(F.col("text")).alias("found")).collect()
+    assert {r.id: r.found for r in rows} == {i: sorted(slow_spots(t)) for i, t in enumerate(texts)}
+
+
+def test_a_first_anchor_changes_only_the_spots_around_it(spark):
+    words = [f"word{i}" for i in range(40)]
+    with_anchor = [*words[:20], "the", *words[20:]]
+    table = spark.createDataFrame([(" ".join(words), " ".join(with_anchor))], "a string, b string")
+    assert table.select(likeness(spots(F.col("a")), spots(F.col("b")))).first()[0] > 0.9
 
 
 def test_edited_text_and_next_document(spark):
