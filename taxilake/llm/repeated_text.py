@@ -1,7 +1,8 @@
 """Removing passages that stand earlier in the corpus, by prefix-free parsing.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier:
-in a document with a smaller id, or before it in the same document. Such strings
+in a document with a smaller id, or before it in the same document. Rows that share an
+id, or have none, get an order of their own. Such strings
 are far too many to compare one by one, so texts are first parsed into phrases.
 A rolling hash over ``TRIGGER`` bytes sets off a new phrase wherever another place has
 the lowest hash within the string. Where a phrase ends thus depends on nothing but
@@ -28,12 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.llm.batches import from_texts
+from taxilake.llm.storage import numbered
 
 LENGTH, TRIGGER = 100, 32
 #: Bytes whose rolling hashes are computed at once; places within it fit in the low bits of a hash.
@@ -108,7 +109,7 @@ def _phrases(columns: list[pa.Array], texts: list[bytes]) -> list[pa.Array]:
     places = zip(owner.tolist(), start.tolist(), strings.tolist(), trigger.tolist())
     pairs = [(digest(texts[i][t : t + TRIGGER]), digest(texts[i][s : s + n + LENGTH - 1])) for i, s, n, t in places]
     hashes = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
-    ids = pc.fill_null(columns[0], np.iinfo(np.int64).min).to_numpy()[owner]
+    ids = columns[0].to_numpy()[owner]
     return _rows(ids, start, strings, hashes[:, 0], hashes[:, 1])
 
 
@@ -163,7 +164,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """doc_id and ``spans`` (start, end in bytes) of the documents (doc_id, text as binary) with repeats; spans may overlap."""
+    """doc_id and ``spans`` (start, end in bytes) of the documents (doc_id, text as binary) with repeats; spans may overlap. Ids are unique."""
     group = Window.partitionBy("one")
     order = group.orderBy("two", "doc_id", "start")
     phrases = (
@@ -183,8 +184,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = sorted_groups.mapInArrow(_repeats, "doc_id bigint, start int, strings int")
     spans = found.union(phrases.where("later").select("doc_id", "start", "strings"))
     span = F.struct("start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end"))
-    shared_ids = documents.groupBy("doc_id").count().where("count > 1")
-    return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans")).join(shared_ids, "doc_id", "left_anti")
+    return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -202,10 +202,11 @@ def remove_repeats(documents: DataFrame, text_column: str = "text") -> DataFrame
 
     Documents are ordered by doc_id, a null id first. A null text counts as an
     empty one. Strings are judged on the whole input, not on what is left. Rows
-    that share an id, or have none, have no order among themselves and stay whole.
+    that share an id, or have none, are ordered among themselves by a hash of their text.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    marked = texts.join(repeated_spans(texts), "doc_id", "left")
+    texts = numbered(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text")))
+    spans = repeated_spans(texts.select(F.col("number").alias("doc_id"), "text"))
+    marked = texts.join(spans.withColumnRenamed("doc_id", "number"), "number", "left")
 
     def cut(columns: list[pa.Array], texts: list[bytes]) -> list[pa.Array]:
         kept, removed = [], []

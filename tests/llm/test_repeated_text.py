@@ -42,10 +42,18 @@ def test_removal_matches_comparison_of_all_strings(spark, monkeypatch, together)
     assert remove_repeats(table.limit(0)).count() == 0
 
 
-def test_rows_that_share_an_id_or_have_none_stay_whole(spark):
-    passage = "".join(random.Random(3).choice("abcdefgh ") for _ in range(300))
-    unordered = [(1, passage), (1, passage), (1, "Changed. " + passage), (None, passage), (None, passage)]
-    table = spark.createDataFrame([*unordered, (2**60 + 1, "Before: " + passage)], "doc_id long, text string")
+def test_rows_that_share_an_id_or_have_none_lose_repeats_too(spark):
+    rng = random.Random(3)
+    passage, other = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(2))
+    rows = [(None, passage), (None, passage), (1, passage), (1, other), (1, other), (2, "x" + other + "y"), (2, "short"), (2, "short")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     found = sorted(((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(table).collect()), key=str)
-    # "Changed. " also puts a space before the passage, so that space repeats too.
-    assert found == sorted([*unordered, (2**60 + 1, "Before:")], key=str)
+    kept = [(None, passage), (None, ""), (1, ""), (1, other), (1, ""), (2, "xy"), (2, "short"), (2, "short")]
+    assert found == sorted(kept, key=str)
+
+
+def test_a_single_row_without_an_id_loses_its_own_repeats(spark):
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    table = spark.createDataFrame([(None, passage + "|" + passage), (4, "|")], "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(table).collect()} == {None: passage + "|", 4: "|"}
