@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taxilake.llm import byte_pairs, decontamination, secret_scan, simhash, toxicity
 from taxilake.llm.queries import SIMHASH_DISTANCE, SIMHASH_WORDS, TOXIC, rank_file, read
+from taxilake.llm.storage import numbered
 from taxilake.session import fresh_folder
 
 
@@ -23,15 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, SIMHASH_WORDS, SIMHASH_DISTANCE)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, the first by id; a missing id comes first."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, SIMHASH_WORDS, SIMHASH_DISTANCE, id_column="number")
+    return rows.join(groups.where("number = component_id"), "number", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read(spark, tables, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that repeat no benchmark item. Each row is judged by its own text, also if it shares its id or has none."""
+    rows = numbered(docs)
+    leaks = decontamination.find_leaks(rows.select(F.col("number").alias("doc_id"), "text"), read(spark, tables, "benchmark"))
+    return rows.join(leaks.withColumnRenamed("doc_id", "number"), "number", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
