@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from taxilake.llm import (
     byte_pairs,
+    collocations,
     decontamination,
+    hard_negatives,
     language,
     language_model,
     repeated_text,
     secret_scan,
     simhash,
     spot_signatures,
+    token_files,
     toxicity,
     web_archive,
 )
@@ -135,3 +138,26 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
     folder = fresh_folder(spark, "web-archives")
     index = web_archive.write_archives(read(spark, tables, "pages"), folder)
     return web_archive.read_archives(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, as read back from freshly written files."""
+    folder = fresh_folder(spark, "token-files")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    catalogue = token_files.write_token_files(read(spark, tables, "documents"), vocabulary, folder, end_id=1)
+    ids = F.col("token_ids")
+    return token_files.read_token_files(catalogue, folder).select(
+        "doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32")
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.mine_collocations(read(spark, tables, "documents"), fresh_folder(spark, "word-indexes"))
+
+
+def contrastive_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after one label in seven was changed."""
+    changed = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), changed.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("id") % 100 == 0)
