@@ -18,7 +18,7 @@ import hashlib
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,8 @@ CATALOGUE = "part int, place int, file string, documents bigint, tokens bigint,
 KEPT_WORDS = 500_000
 #: Where a text may be cut without changing its ids: at blanks, and after letters that another ASCII sign ends.
 WORDS = re.compile(r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[\x00-@\[-`{-\x7f]|$)|[^ \n\t]+")
-STRETCH = 1 << 20
+#: Characters cut into words at once, and words whose ids are looked up together.
+STRETCH, WORDS_TOGETHER = 1 << 20, 200_000
 
 
 class WordEncoder:
@@ -55,24 +56,41 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > KEPT_WORDS:
-            self.known.clear()
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         packed = np.array(encoding.ids, self.kind).tobytes()
         cuts = (np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1)) * self.kind.itemsize).tolist()
         self.known.update((word, packed[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` and the end id, packed."""
-        packed, at = [], 0
-        while at < len(text):
-            end = text.find(" ", at + STRETCH)
-            words = WORDS.findall(text, at, end if end > 0 else len(text))
-            if new := set(words) - self.known.keys():
-                self._learn(list(set(words)) if len(self.known) + len(new) > KEPT_WORDS else list(new))
-            packed.extend(map(self.known.__getitem__, words))
-            at = end if end > 0 else len(text)
-        return b"".join([*packed, self.end])
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text and the end id, packed."""
+        held, count, done = [], 0, []
+        for text in texts:
+            at, end = 0, -1
+            while end < len(text):
+                end = text.find(" ", at + STRETCH)
+                end = len(text) if end < 0 else end
+                words = WORDS.findall(text, at, end)
+                held.append((words, end == len(text)))
+                at, count = end, count + len(words)
+                if count >= WORDS_TOGETHER:
+                    yield from self._packed(held, done)
+                    held, count = [], 0
+        yield from self._packed(held, done)
+
+    def _packed(self, held: list[tuple[list[str], bool]], done: list[bytes]) -> Iterator[bytes]:
+        """The texts that end among the stretches of words in ``held``; ``done`` keeps what is known of the one that doesn't."""
+        distinct = set().union(*(words for words, _ in held))
+        new = [word for word in distinct if word not in self.known]
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known.clear()
+            new = list(distinct)
+        if new:
+            self._learn(new)
+        for words, last in held:
+            done.extend(map(self.known.__getitem__, words))
+            if last:
+                yield b"".join([*done, self.end])
+                done.clear()
 
 
 _encoders: dict[tuple[str, int], WordEncoder] = {}  # of this worker
@@ -92,7 +110,7 @@ def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int) -> bytes
 
     def run(_: list[pa.Array], texts: list[bytes]) -> list[pa.Array]:
         encoder = _encoder(shared.value, end_id)
-        return [pa.array([encoder.encode(t.decode("utf-8", "replace")) for t in texts], pa.binary())]
+        return [pa.array(list(encoder.encode(t.decode("utf-8", "replace") for t in texts)), pa.binary())]
 
     samples = [bytes(r.ids) for r in from_texts(starts, [], "text", "ids binary", run).collect()]
     try:
@@ -153,9 +171,10 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
         encoder, dictionary = _encoder(shared.value[0], end_id), shared.value[1]
         part, place, file = TaskContext.get().partitionId(), 0, None
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            texts = ((text.as_py() or b"").decode("utf-8", "replace") for text in batch.column(1))
+            for doc_id, packed in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
                 file = file or _TokenFile(target, dictionary, encoder.kind.itemsize)
-                file.add(doc_id, encoder.encode((text.as_py() or b"").decode("utf-8", "replace")))
+                file.add(doc_id, packed)
                 if file.written >= file_bytes:
                     yield file.close(part, place)
                     place, file = place + 1, None

@@ -53,7 +53,9 @@ def test_missing_and_repeated_ids_and_no_documents(spark, scratch_dir):
 
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(token_files, "KEPT_WORDS", 50)
+    monkeypatch.setattr(token_files, "WORDS_TOGETHER", 90)
+    monkeypatch.setattr(token_files, "STRETCH", 1000)
     with open(VOCABULARY, encoding="utf-8") as file:
         encoder = token_files.WordEncoder(file.read(), 1)
     texts = odd_texts()
-    assert [list(struct.unpack(f"<{len(p) // 2}H", p)) for p in map(encoder.encode, texts)] == plain_ids(texts)
+    assert [list(struct.unpack(f"<{len(p) // 2}H", p)) for p in encoder.encode(texts)] == plain_ids(texts)
