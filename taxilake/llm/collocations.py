@@ -32,7 +32,9 @@ from taxilake.sources.shared_files import open_storage, qualified
 #: Most words of a phrase.
 LONGEST = 4
 #: Text in a shard. A longer text is divided where a phrase ends anyway.
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 32 << 20
+#: Bits of the hashes by which words and pairs are counted first: few enough to send, and too many for chance to matter.
+HASH_BITS = 40
 CATALOGUE = "shard bigint, file string, lang string, words bigint"
 
 # What a byte does: belongs to a word, divides words, or ends a phrase.
@@ -120,11 +122,11 @@ class WordIndex:
         return columns, np.bincount(intervals, minlength=1)[1:]
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each numbered word and its language."""
+        """A hash of each numbered word and its language."""
         digest = xxhash.xxh3_64_intdigest
         seeds = {lang: digest(lang) for lang in self.langs.unique().to_pylist()}
         pairs = zip(self.langs.to_pylist(), self.words.to_pylist())
-        return np.array([0, *(digest(word, seeds[lang]) for lang, word in pairs)], np.uint64)
+        return np.array([0, *(digest(word, seeds[lang]) for lang, word in pairs)], np.uint64) >> np.uint64(64 - HASH_BITS)
 
 
 def _one(values: pa.Array) -> pa.Array:
@@ -133,7 +135,9 @@ def _one(values: pa.Array) -> pa.Array:
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first * np.uint64(0x9E3779B97F4A7C15) + second
+    """A hash of two words in this order, from their own."""
+    mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed >> np.uint64(64 - HASH_BITS)
 
 
 def _divided(text: bytes, size: int) -> Iterator[bytes]:
@@ -205,7 +209,7 @@ def frequent_parts(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
                     words, counts = index.phrases(intervals, size)
                     found = hashes[words[0]] if size == 1 else _pair(hashes[words[0]], hashes[words[1]])
                     numbers = pa.repeat(pa.scalar(shard, pa.int64()), len(counts))
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), numbers, pa.array(counts)], ["hash", "shard", "count"])
+                    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), numbers, pa.array(counts)], ["hash", "shard", "count"])
                     intervals = index.extend(intervals)
 
     counted = _files(catalogue).mapInArrow(run, "hash bigint, shard bigint, count bigint")
@@ -215,7 +219,6 @@ def frequent_parts(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
 def count_phrases(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
     """(lang, phrase, size, count) of all phrases of up to LONGEST words that occur ``least`` times or more in their language."""
     source = qualified(catalogue.sparkSession, folder)
-    wanted = frequent_parts(catalogue, folder, least).join(catalogue.select("shard", "file").distinct(), "shard")
 
     def report(index: WordIndex, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes, intervals = index.hashes(), index.single()
@@ -232,22 +235,22 @@ def count_phrases(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = open_storage(source)
+        listed = pq.read_table(f"{root}/catalogue", columns=["shard", "file"], filesystem=storage)
+        files = dict(zip(listed["shard"].to_pylist(), listed["file"].to_pylist()))
         current, held = None, []
         for batch in batches:
-            files = batch.column(0).dictionary_encode()
-            codes, names = files.indices.to_numpy(), files.dictionary.to_pylist()
-            cuts = np.append(np.flatnonzero(np.diff(codes, prepend=-1)), len(codes))
+            shards, hashes = batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(np.uint64)
+            cuts = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
             for start, end in zip(cuts, cuts[1:]):
-                name = names[codes[start]]
-                if name != current and held:
-                    yield from report(WordIndex.load(storage, f"{root}/{current}"), np.concatenate(held))
+                if shards[start] != current and held:
+                    yield from report(WordIndex.load(storage, f"{root}/{files[current]}"), np.concatenate(held))
                     held = []
-                current = name
-                held.append(batch.column(1).to_numpy()[start:end].view(np.uint64))
+                current = int(shards[start])
+                held.append(hashes[start:end])
         if held:
-            yield from report(WordIndex.load(storage, f"{root}/{current}"), np.concatenate(held))
+            yield from report(WordIndex.load(storage, f"{root}/{files[current]}"), np.concatenate(held))
 
-    marks = wanted.select("file", "hash").repartition("file").sortWithinPartitions("file")
+    marks = frequent_parts(catalogue, folder, least).repartition("shard").sortWithinPartitions("shard")
     found = marks.mapInArrow(run, "lang string, phrase binary, size int, count bigint")
     sums = found.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return sums.withColumn("phrase", F.col("phrase").cast("string"))
