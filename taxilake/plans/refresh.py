@@ -18,10 +18,11 @@ Execution shape, chosen for large inputs:
 
 from __future__ import annotations
 
+import functools
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.cleaning import SILVER_CLEAN_SQL, clean_trips
@@ -29,7 +30,7 @@ from taxilake.operators.kpis import KPI_DEMAND_SQL, KPI_FINANCE_SQL, KPI_OPERATI
 from taxilake.operators.quality import DISCARD_QUARANTINE_SQL as DISCARD_QUARANTINE_REFERENCE_SQL
 from taxilake.operators.quality import discard_quarantine
 from taxilake.operators.reports import headline_metrics, headline_metrics_sql, kpi_views_sql
-from taxilake.schemas import DEMAND_KPI, FINANCE_KPI, KPI_FOLDERS, OPERATIONS_KPI
+from taxilake.schemas import DEMAND_KPI, FINANCE_KPI, KPI_FOLDERS, KPI_SCHEMAS, OPERATIONS_KPI, TRIPS
 from taxilake.sources.bronze import require_trip_columns
 from taxilake.sources.gold_csv import (
     GOLD_CSV_MULTIPART_SQL,
@@ -186,6 +187,51 @@ def layer_row_counts(spark: SparkSession, bronze: DataFrame, root: str) -> DataF
     return spark.createDataFrame(rows, "layer string, rows bigint")
 
 
+def gold_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Which Gold tables under ``root`` still match the stored Silver, as a refresh that broke off leaves old and new ones side by side.
+
+    One row per table: kpi, gold_trips (sum of its stored trip counts), silver_trips (rows of Silver) and current, true if
+    the table has exactly the keys of its KPI over Silver, each once and with the same trip count. Null and NaN keys equal themselves. A
+    count is null if its table or layer isn't stored. Only stored layers are read, Silver once, and none is changed.
+    """
+    base = root.rstrip("/")
+    silver_path, paths = f"{base}/silver/taxis_limpio", {kpi: f"{base}/gold/{kpi}" for kpi in KPI_FOLDERS}
+    key = {kpi: KPI_SCHEMAS[kpi].names[0] for kpi in KPI_FOLDERS}
+
+    def counts(table: DataFrame, kpi: str, layer: str) -> DataFrame:
+        # As text, hours, passenger counts and zones fit in one column; NaN stays apart from null.
+        return table.select(F.lit(kpi).alias("kpi"), F.lit(layer).alias("layer"), F.col(key[kpi]).cast("string").alias("key"), F.col(TRIPS).alias("trips"))
+
+    rows = []
+    if is_stored(spark, silver_path):
+        fresh = kpi_tables(read_silver(spark, silver_path), materialize=lambda df: df.checkpoint(eager=True))
+        rows += [counts(table, kpi, "silver") for kpi, table in fresh.items()]
+    rows += [counts(read_kpi_csv(spark, path, kpi), kpi, "gold") for kpi, path in paths.items() if is_stored(spark, path)]
+    tables = spark.createDataFrame([(kpi,) for kpi in KPI_FOLDERS], "kpi string")
+    if not rows:
+        return tables.selectExpr("kpi", "CAST(NULL AS BIGINT) AS gold_trips", "CAST(NULL AS BIGINT) AS silver_trips", "false AS current")
+
+    def of(layer: str, value: str) -> Column:
+        return F.when(F.col("layer") == layer, F.col(value))
+
+    by_key = functools.reduce(DataFrame.unionByName, rows).groupBy("kpi", "key").agg(
+        F.count_if(F.col("layer") == "gold").alias("in_gold"),
+        F.count_if(F.col("layer") == "silver").alias("in_silver"),
+        F.sum(of("gold", "trips")).alias("gold"),
+        F.sum(of("silver", "trips")).alias("silver"),
+    )
+    same = (F.col("in_gold") == 1) & (F.col("in_silver") == 1) & F.col("gold").eqNullSafe(F.col("silver"))
+    found = by_key.groupBy("kpi").agg(F.sum("gold").alias("gold"), F.sum("silver").alias("silver"), F.every(same).alias("same"))
+
+    def if_stored(paths: list[str], value: str) -> Column:
+        stored = [kpi for kpi, path in zip(KPI_FOLDERS, paths) if is_stored(spark, path)]
+        return F.when(F.col("kpi").isin(stored), F.coalesce(value, F.lit(0)))
+
+    gold, silver = if_stored(list(paths.values()), "gold"), if_stored([silver_path] * len(KPI_FOLDERS), "silver")
+    current = gold.isNotNull() & silver.isNotNull() & F.coalesce("same", F.lit(True))
+    return tables.join(found, "kpi", "left").select("kpi", gold.alias("gold_trips"), silver.alias("silver_trips"), current.alias("current"))
+
+
 def write_quarantine(bronze: DataFrame, path: str) -> None:
     """Write every discarded Bronze row, as delivered and tagged with its first failing rule, to ``path``.
 

@@ -378,6 +378,12 @@ def stream_late_trip_drop(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_table(spark, f"{root}/table", streams.HOURLY_SCHEMA)
 
 
+def stream_zone_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream_zone_bursts")
+    streams.stream_zone_bursts(_trip_stream(spark, folder), f"{root}/table", f"{root}/_checkpoint")
+    return streams.read_table(spark, f"{root}/table", streams.BURST_SCHEMA)
+
+
 # Approximate aggregates.
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_duration_quantiles(silver(spark, folder))
@@ -395,6 +401,13 @@ def approx_zones_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_zones_per_hour(silver(spark, folder))
 
 
+def stored_demand_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct routes in every range of days of the month, from the daily sketches as stored."""
+    path = f"{fresh_folder(spark, 'sketches')}/routes"
+    sketches.store_route_sketches(silver(spark, folder), path)
+    return sketches.routes_by_range(spark, path)
+
+
 # Fleet planning.
 def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.trips_under_way(silver(spark, folder))
@@ -404,6 +417,10 @@ def zone_vehicle_balance(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.zone_vehicle_balance(silver(spark, folder))
 
 
+def zone_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.zone_turnaround(silver(spark, folder))
+
+
 # Network, learning and demand-pattern jobs.
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     return flow_rank.zone_flow_rank(silver(spark, folder))

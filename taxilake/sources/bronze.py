@@ -3,14 +3,23 @@
 Bronze is read with the schema in the Parquet footers; the seven columns
 the cleaning and KPIs need are checked up front and every other column
 passes through untouched.
+
+Months of a feed differ: columns change their type, their place or the case of their
+name, and come and go. :func:`read_mixed_trips` settles that for each file
+before any row is read, so all files form one table.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilake.schemas import REQUIRED_COLUMNS
+from taxilake.functions.timestamps import as_trip_time
+from taxilake.schemas import BRONZE_TRIP_SCHEMA, DROPOFF, PICKUP, REQUIRED_COLUMNS
 
 _TIME_TYPES = (T.StringType, T.TimestampType, T.TimestampNTZType)
 _INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -51,3 +60,47 @@ def require_trip_columns(bronze: DataFrame) -> None:
     if bad:
         detail = ", ".join(f"{name} ({kind or 'missing'})" for name, kind in bad)
         raise ValueError(f"Bronze schema check failed: {detail}")
+
+
+def read_mixed_trips(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """One Bronze of several delivered files, with the usual columns in their usual order and both times as timestamps.
+
+    Names are matched in any case. Numbers get the usual types, and a value that doesn't fit its type becomes null. A missing column is
+    null, and one that no trip has is left out. Raises before reading rows if a file lacks a column that
+    the cleaning and KPIs need, holds it in an unusable type, or has two columns with one name. Files with equal
+    schemas are read by one scan, so a long feed makes a short plan.
+    """
+    alike: dict[str, list[str]] = {}
+    schemas, faults = {}, []
+    for path in sorted(paths):
+        schema = _usual_names(spark, path, faults)
+        alike.setdefault(schema.json(), []).append(path)
+        schemas[schema.json()] = schema
+    if faults:
+        raise ValueError("Bronze schema check failed: " + "; ".join(faults))
+    tables = [_usual_columns(spark.read.schema(schemas[key]).parquet(*same)) for key, same in alike.items()]
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
+def _usual_names(spark: SparkSession, path: str, faults: list[str]) -> T.StructType:
+    """The schema of a delivered file; what speaks against reading it is added to ``faults``."""
+    stored = spark.read.option("mergeSchema", False).parquet(path).schema
+    usual = {name.lower(): name for name in BRONZE_TRIP_SCHEMA.names}
+    lowered = [name.lower() for name in stored.names]
+    faults += [f"{path}: {usual[name]} stands twice" for name in usual if lowered.count(name) > 1]
+    named = T.StructType([T.StructField(usual.get(f.name.lower(), f.name), f.dataType) for f in stored.fields])
+    faults += [f"{path}: {name} ({kind or 'missing'})" for name, _, kind, ok in schema_report(named) if not ok]
+    return T.StructType(sorted(named.fields, key=lambda f: f.name))
+
+
+def _usual_columns(trips: DataFrame) -> DataFrame:
+    """``trips`` with the columns of BRONZE_TRIP_SCHEMA, both times as timestamps."""
+
+    def column(field: T.StructField):
+        if field.name not in trips.columns:
+            return F.lit(None).cast(field.dataType)
+        if field.name in (PICKUP, DROPOFF):
+            return as_trip_time(field.name, trips.schema[field.name].dataType.simpleString())
+        return F.col(field.name).try_cast(field.dataType)
+
+    return trips.select(*[column(f).alias(f.name) for f in BRONZE_TRIP_SCHEMA.fields])

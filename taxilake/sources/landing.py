@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,7 @@ from taxilake.sources.shared_files import open_storage, qualified
 
 #: Names under which files are written before they are whole.
 _TEMPORARY = re.compile(r"\.[0-9a-f]{32}\.landing")
+COPIED_SCHEMA = "request_id bigint, written_bytes bigint, content_sha256 string"
 RECEIPT_SCHEMA = "file_name string, request_id bigint, source_uri string, stored_bytes bigint, content_sha256 string"
 
 
@@ -123,28 +124,116 @@ def land(spark: SparkSession, manifest: DataFrame, bronze_uri: str, receipts_uri
     return spark.read.schema(RECEIPT_SCHEMA).parquet(f"{receipts_uri}/files")
 
 
+#: Rows or bytes that a task holds at once while it lists or copies files.
+LISTED_ROWS, COPIED_BYTES = 10_000, 8 << 20
+
+
 def list_files(spark: SparkSession, folder: str, layer: str) -> DataFrame:
     """Files stored under ``folder`` as (path, length), path being ``layer/<relative path>``.
 
-    The listing runs on an executor and its rows stay there. Left out are only
+    Executors list each subfolder in a task of its own, and rows stay there. Left out are only
     files that landing and storage keep for themselves: landings under way,
     success markers and the checksums of other files.
     """
     source = qualified(spark, folder)
 
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow.fs import FileSelector, FileType
 
         for _ in batches:
             storage, root = open_storage(source)
-            found = storage.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
-            files = {f.path[len(root.rstrip("/")) + 1 :]: f.size for f in found if f.type == FileType.File}
-            own = {name for name in files if _TEMPORARY.fullmatch(name) or name == "_SUCCESS"}
-            own |= {f".{name}.crc" for name in files}
-            rows = [(f"{layer}/{name}", size) for name, size in files.items() if name not in own]
-            yield pd.DataFrame(rows, columns=["path", "length"])
-
-    return spark.range(1).repartition(1).mapInPandas(listed, "path string, length bigint")
+            found = storage.get_file_info(FileSelector(root, allow_not_found=True))
+            yield pd.DataFrame({"folder": ["", *(f.base_name for f in found if f.type == FileType.Directory)]})
+
+    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow.fs import FileSelector, FileType
+
+        storage, root = open_storage(source)
+        for folder in (name for batch in batches for name in batch["folder"]):
+            # The empty name stands for the files directly under the root.
+            place = FileSelector(f"{root}/{folder}" if folder else root, allow_not_found=True, recursive=bool(folder))
+            found = {f.path[len(root.rstrip("/")) + 1 :]: f.size for f in storage.get_file_info(place) if f.type == FileType.File}
+            rows = [(f"{layer}/{path}", size) for path, size in found.items() if not _kept_for_itself(path, found)]
+            for start in range(0, len(rows), LISTED_ROWS):
+                yield pd.DataFrame(rows[start : start + LISTED_ROWS], columns=["path", "length"])
+
+    top = spark.range(1).repartition(1).mapInPandas(folders, "folder string")
+    return top.repartition("folder").mapInPandas(files, "path string, length bigint")
+
+
+def _kept_for_itself(path: str, stored: Container[str]) -> bool:
+    """Whether a file is a landing under way, a success marker or the checksum of another stored file."""
+    folder, _, name = path.rpartition("/")
+    checked = f"{folder}/{name[1:-4]}" if folder else name[1:-4]
+    return bool(_TEMPORARY.fullmatch(name)) or name == "_SUCCESS" or (name.startswith(".") and name.endswith(".crc") and checked in stored)
+
+
+def _copy(source_uri: str, storage, final: str) -> tuple[int, str] | None:
+    """Copy one file in pieces and put it in place when it is whole; None, and no trace, if it can't be read to its end."""
+    temporary = f"{final.rpartition('/')[0]}/.{uuid.uuid4().hex}.landing"
+    digest, size = hashlib.sha256(), 0
+    try:
+        origin, path = open_storage(source_uri)
+        stream = origin.open_input_stream(path, compression=None)
+    except (OSError, ValueError):
+        return None
+    with stream, storage.open_output_stream(temporary, compression=None) as target:
+        while True:
+            try:
+                piece = stream.read(COPIED_BYTES)
+            except OSError:
+                size = None
+                break
+            if not piece:
+                break
+            target.write(piece)
+            digest.update(piece)
+            size += len(piece)
+    if size is None:
+        storage.delete_file(temporary)
+        return None
+    if storage.get_file_info(temporary).size != size:
+        raise OSError(f"{final}: fewer bytes stored than copied")
+    storage.move(temporary, final)
+    return size, digest.hexdigest()
+
+
+def copy_files(requests: DataFrame, bronze_uri: str, receipts_uri: str) -> DataFrame:
+    """Copy files of any size into Bronze unchanged and return a receipt for every request.
+
+    ``requests`` holds request_id, source_uri, file_name and expected_bytes. Executors copy in pieces of a few megabytes and
+    hash them on the way. A file appears under its name when it is whole and replaces an earlier one; of requests for
+    one name, the largest request_id copies last. A source that is missing or can't be read, or a name that no file can have, counts as
+    failed and stops no other copy.
+
+    Receipts hold request_id, expected, written_bytes, content_sha256 and status ('failed', 'unknown' without
+    an expected length, 'ok' or 'mismatch'; a mismatch still lands). They are saved to ``receipts_uri``, and the result reads
+    them back, so later actions copy nothing again.
+    """
+    spark = requests.sparkSession
+    bronze = qualified(spark, bronze_uri)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, root = open_storage(bronze)
+        storage.create_dir(root, recursive=True)
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                done = _copy(row.source_uri, storage, f"{root}/{row.file_name}") if row.possible else None
+                size, digest = done or (None, None)
+                yield pd.DataFrame({"request_id": [row.request_id], "written_bytes": pd.array([size], "Int64"), "content_sha256": [digest]})
+
+    possible = F.coalesce(storable() & F.col("source_uri").isNotNull(), F.lit(False))
+    listed = requests.select("request_id", "source_uri", "file_name", possible.alias("possible"))
+    tasks = max(1, min(requests.count(), 10_000))  # a short list, but each row may stand for a very large file
+    dealt = listed.repartition(tasks, "file_name").sortWithinPartitions("file_name", "request_id")
+    dealt.mapInPandas(run, COPIED_SCHEMA).write.mode("errorifexists").parquet(receipts_uri)
+    copied = spark.read.schema(COPIED_SCHEMA).parquet(receipts_uri)
+    expected, written = F.col("expected"), F.col("written_bytes")
+    status = (
+        F.when(written.isNull(), "failed").when(expected.isNull() | (expected == 0), "unknown").when(expected == written, "ok").otherwise("mismatch")
+    )
+    asked = requests.select("request_id", F.col("expected_bytes").cast("long").alias("expected"))
+    return asked.join(copied, "request_id").select("request_id", "expected", "written_bytes", "content_sha256", status.alias("status"))
 
 
 # Reference SQL (DuckDB, over a view named landing_manifest).

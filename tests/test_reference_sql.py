@@ -12,7 +12,7 @@ import pytest
 
 from compare import diff_rows
 from taxilake import queries
-from taxilake.operators import cleaning, demand_patterns, kpis, quality, ranking, reports
+from taxilake.operators import cleaning, demand_patterns, fleet, kpis, quality, ranking, reports
 from taxilake.plans import refresh
 from taxilake.sources import gold_csv, landing, silver_store
 from taxilake.streaming import trips as streams
@@ -80,6 +80,8 @@ REFERENCE_SQL = {
     "stream_hourly_revenue": streams.STREAM_HOURLY_REVENUE_SQL,
     "stream_zone_demand": streams.STREAM_ZONE_DEMAND_SQL,
     "stream_quality_counts": streams.STREAM_QUALITY_COUNTS_SQL,
+    "stream_zone_bursts": fleet.ZONE_BURSTS_SQL,
+    "zone_turnaround": fleet.ZONE_TURNAROUND_SQL,
 }
 
 # Queries whose values are means rounded to 2 decimals.
