@@ -164,11 +164,11 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """doc_id and ``spans`` (start, end in bytes) of the documents (doc_id, text as binary) with repeats; spans may overlap. Ids are unique."""
+    """number and ``spans`` (start, end in bytes) of the rows (doc_id, text as binary, unique number) with repeats; spans may overlap."""
     group = Window.partitionBy("one")
     order = group.orderBy("two", "doc_id", "start")
     phrases = (
-        from_texts(documents, ["doc_id"], "text", ROWS, _phrases)
+        from_texts(documents, ["number"], "text", ROWS, _phrases)
         .withColumn("later", F.col("later") | F.coalesce(F.lag("two").over(order) == F.col("two"), F.lit(False)))
         .withColumn("mixed", F.min("two").over(group) != F.max("two").over(group))
         .withColumn("together", F.count("*").over(group) <= MOST_TOGETHER)
@@ -178,13 +178,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     by_document = phrases.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("later"), repeat)).alias("repeats"), F.collect_list(F.when(~F.col("later"), opened)).alias("open")
     )
-    texts = documents.join(by_document.select("doc_id", "open"), "doc_id", "left")
-    suffixes = from_texts(texts, ["doc_id", "open"], "text", SUFFIXES, _suffixes)
+    texts = documents.join(by_document.select(F.col("doc_id").alias("number"), "open"), "number", "left")
+    # doc_id is not needed, but with the same columns as in remove_repeats() the texts are shuffled once for both joins.
+    suffixes = from_texts(texts, ["number", "open", "doc_id"], "text", SUFFIXES, _suffixes)
     sorted_groups = suffixes.repartition("one", "two").sortWithinPartitions("one", "two", F.col("phrase").isNull(), "doc_id", "start")
     found = sorted_groups.mapInArrow(_repeats, "doc_id bigint, start int, strings int")
     spans = found.union(phrases.where("later").select("doc_id", "start", "strings"))
     span = F.struct("start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end"))
-    return spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    return spans.groupBy(F.col("doc_id").alias("number")).agg(F.collect_list(span).alias("spans"))
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -205,8 +206,7 @@ def remove_repeats(documents: DataFrame, text_column: str = "text") -> DataFrame
     that share an id, or have none, are ordered among themselves by a hash of their text.
     """
     texts = numbered(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text")))
-    spans = repeated_spans(texts.select(F.col("number").alias("doc_id"), "text"))
-    marked = texts.join(spans.withColumnRenamed("doc_id", "number"), "number", "left")
+    marked = texts.join(repeated_spans(texts), "number", "left")
 
     def cut(columns: list[pa.Array], texts: list[bytes]) -> list[pa.Array]:
         kept, removed = [], []
