@@ -25,7 +25,8 @@ from taxilake.llm.batches import map_texts
 from taxilake.llm.storage import checkpointed
 
 WORDS = re.compile(rb"[a-z\x80-\xff]+")
-SENTENCES = re.compile(rb"[^.!?\n]*[^.!?\s][^.!?\n]*")
+#: Starts at the first sign that is neither blank nor an end, so that long runs of blanks are passed over once.
+SENTENCES = re.compile(rb"[^.!?\s][^.!?\n]*")
 
 
 @dataclass

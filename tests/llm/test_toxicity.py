@@ -1,8 +1,9 @@
 """Toxicity learned from document labels must find the offending sentences. All texts are made up for the test."""
 
 import random
+import time
 
-from taxilake.llm.toxicity import learn_toxicity, score_toxicity
+from taxilake.llm.toxicity import SENTENCES, learn_toxicity, score_toxicity
 
 BAD = ["grumblefoot", "mudbrain", "snotling"]
 
@@ -36,3 +37,10 @@ def test_one_sided_labels_teach_nothing(spark):
     table = spark.createDataFrame([(1, "a b", 0), (2, None, 0)], "doc_id long, text string, toxic int")
     for labelled in (table, table.limit(0)):
         assert all(r.toxicity < 0.01 for r in score_toxicity(table, learn_toxicity(labelled)).collect())
+
+
+def test_long_runs_of_blanks_end_within_seconds():
+    start = time.monotonic()
+    text = b" " * 1_000_000 + b"\nyou there. " + b"\t " * 500_000 + b"!"
+    assert SENTENCES.findall(text) == [b"you there"]
+    assert time.monotonic() - start < 5
