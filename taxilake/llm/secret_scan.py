@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.llm.columns import let
+from taxilake.llm.columns import let, running
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -35,6 +35,8 @@ RANKS = {kind: rank for rank, kind in enumerate(KINDS)}
 
 #: Steps of the grid for a factor of ten in a test's result, and its last step.
 STEPS, LAST_STEP = 20, 400
+#: Code points in a block of text when spans are cut out.
+BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -57,15 +59,14 @@ ENCODINGS = (
 def matches(text: Column, pattern: str) -> Column:
     """Array of (start, end, match) for the leftmost matches of ``pattern`` that don't overlap, in code points."""
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.arrays_zip(found.alias("match"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"))
-    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    pairs = F.filter(F.arrays_zip(found.alias("match"), gaps.alias("gap")), lambda pair: pair["match"].isNotNull())
 
-    def step(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        return F.concat(done, F.array(F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))))
+    def placed(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["match"])), lambda a, b: a + b)
+        return F.zip_with(pairs, ends, lambda pair, end: F.struct((end - F.length(pair["match"])).alias("start"), end.alias("end"), pair["match"].alias("match")))
 
-    return F.when(text.rlike(pattern), F.aggregate(pairs, none, step)).otherwise(none)
+    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    return F.when(text.rlike(pattern), let(pairs, placed)).otherwise(none)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -173,11 +174,25 @@ def find_secrets(documents: DataFrame, text_column: str = "text", lost: float =
     levels = ordinary_levels(documents, text_column, lost)
     limits = F.array(*[F.lit(levels.get(band, LAST_STEP + 1)) for band in range(64)])
     text = F.coalesce(F.col(text_column), F.lit(""))
-    known = F.col("known_secrets")
     random = F.filter(unbroken_strings(text), lambda s: s["step"] < F.element_at(limits, s["band"] + 1))
-    apart = F.filter(random, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    added = F.transform(apart, lambda s: F.struct(s["start"], F.lit(RANKS["random"]).alias("rank"), s["end"]))
-    return documents.withColumn("known_secrets", _known(text)).withColumn("secrets", F.array_sort(F.concat(known, added)))
+    added = F.transform(random, lambda s: F.struct(s["start"], F.lit(RANKS["random"]).alias("rank"), s["end"]))
+    both = let(added, lambda added: F.when(F.size(added) > 0, _with_apart(F.col("known_secrets"), added)).otherwise(F.col("known_secrets")))
+    return documents.withColumn("known_secrets", _known(text)).withColumn("secrets", both)
+
+
+def _with_apart(known: Column, added: Column) -> Column:
+    """The spans ``known`` and those of ``added`` that overlap none of them, in order."""
+
+    def marked(spans: Column) -> Column:
+        is_known = lambda s: s["rank"] != RANKS["random"]
+        reached = running(F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0)), F.greatest)
+        later = F.transform(F.reverse(spans), lambda s: F.when(is_known(s), s["start"]).otherwise(2**31 - 1))
+        following = F.reverse(running(later, F.least))
+        placed = F.arrays_zip(spans.alias("span"), reached.alias("reached"), following.alias("following"))
+        apart = lambda p: (p["reached"] <= p["span"]["start"]) & (p["span"]["end"] <= p["following"])
+        return F.filter(placed, lambda p: is_known(p["span"]) | apart(p))["span"]
+
+    return let(F.array_sort(F.concat(known, added)), marked)
 
 
 def as_text(spans: Column) -> Column:
@@ -188,13 +203,23 @@ def as_text(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with each stretch covered by ``spans`` (in order of their start) replaced by ``mark``."""
-    begin = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        fresh = F.struct(F.concat(state["done"], between, F.lit(mark)).alias("done"), span["end"].alias("at"))
-        joined = F.struct(state["done"].alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
-        return F.when((span["start"] >= state["at"]), fresh).otherwise(joined)
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        # Finding a place in a long text means reading up to it, so only the blocks concerned are read.
+        first = F.floor(start / BLOCK).cast("int")
+        held = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+        return F.substring(held, start - first * BLOCK + 1, end - start)
+
+    def cut(blocks: Column) -> Column:
+        def joined(reached: Column) -> Column:
+            def piece(span: Column, at: Column) -> Column:
+                before = F.when(at > 0, F.get(reached, at - 1)).otherwise(0)
+                return F.when(span["start"] >= before, F.concat(between(blocks, before, span["start"]), F.lit(mark))).otherwise("")
+
+            rest = between(blocks, F.element_at(reached, -1), F.length(text))
+            return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+        return let(running(spans["end"], F.greatest), joined)
 
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(blocks, cut)).otherwise(text)

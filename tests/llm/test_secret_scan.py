@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,15 @@ def test_overlapping_spans_leave_one_mark(spark):
     rows = find_secrets(table).select(redact(F.col("text"), F.col("secrets")).alias("t")).collect()
     assert [r.t for r in rows] == ["[SECRET] end", None]
     assert find_secrets(table.limit(0)).count() == 0
+
+
+def test_many_secrets_in_one_text_take_seconds(spark):
+    rng = random.Random(3)
+    hashes = [f"{rng.getrandbits(128):032x}" for _ in range(30_000)]
+    text = "é " + "\n".join(hashes)
+    table = spark.createDataFrame([(text,)], "text string")
+    started = time.monotonic()
+    row = find_secrets(table).select("secrets", redact(F.col("text"), F.col("secrets")).alias("clean")).first()
+    assert time.monotonic() - started < 60
+    assert [(s.start, s.end) for s in row.secrets] == [(2 + 33 * i, 34 + 33 * i) for i in range(len(hashes))]
+    assert row.clean == "é " + "\n".join(["[SECRET]"] * len(hashes))
