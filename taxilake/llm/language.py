@@ -106,9 +106,13 @@ def train(examples: list[tuple[bytes, str]], epochs: int = 4, rate: float = 0.01
 
 
 def _draw(rows: DataFrame, most: int, *key: str) -> DataFrame:
-    """About ``most`` of ``rows``, chosen by a hash of ``key``."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(*key), F.lit(1_000_000)) < int(share * 1_000_000))
+    """About ``most`` of ``rows``, as many of each ``language`` as there are, chosen by a hash of ``key``."""
+    counts = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}  # a row for each class of the network
+    drawn = F.xxhash64(*key) / 2.0**64 + 0.5
+    shares = F.lit(0.0)
+    for language, count in counts.items():
+        shares = F.when(F.col("language") == language, most / len(counts) / count).otherwise(shares)
+    return rows.where(drawn < shares)
 
 
 def learn_languages(
@@ -121,8 +125,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Train on about ``most_words`` words of about ``most_documents`` rows that have a text and a language.
 
-    Both are drawn by hash from all such rows. Their number is fixed, so the
-    words fit in the memory of the machine that trains.
+    Both are drawn by hash from all such rows, each language getting an equal
+    part, so that rare ones are learned too. Their number is fixed, so the words
+    fit in the memory of the machine that trains.
     """
     known = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
     texts = _draw(known.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")), most_documents, "id")

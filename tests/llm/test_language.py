@@ -25,3 +25,12 @@ def test_held_out_texts_and_odd_ones(spark):
     assert {r.doc_id: r.lang_pred == "und" for r in detect_languages(odd, model).collect()} == {1: True, 2: True, 3: True, 4: False, 5: False, 6: False}
     nothing = learn_languages(table.limit(0))
     assert {r.lang_pred for r in detect_languages(odd, nothing).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(2)
+    rows = [(i, made_up(rng, language := "cc" if i % 500 == 7 else "aa"), language) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(table, most_documents=60)
+    unseen = spark.createDataFrame([(i, made_up(rng, "cc")) for i in range(30)], "doc_id long, text string")
+    assert sum(r.lang_pred == "cc" for r in detect_languages(unseen, model).collect()) >= 27
