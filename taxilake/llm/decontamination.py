@@ -26,13 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.llm.batches import map_texts
+from taxilake.llm.batches import from_texts, map_texts
+from taxilake.llm.storage import checkpointed
 
 WORDS = re.compile(rb"[a-z0-9\x80-\xff]+")
 BLOCK = 64
 K1, B = 1.2, 0.75
 SHINGLE = 5
-#: Items and bytes of benchmark text in one index; a larger benchmark is searched in several passes.
+#: Items and bytes of benchmark text in one index; a larger benchmark is searched in several passes, with the same scores.
 INDEX_ITEMS, INDEX_BYTES = 50_000, 16 << 20
 
 
@@ -72,36 +73,53 @@ class Postings:
     highest: float = 0.0
 
 
+@dataclass
+class Statistics:
+    """What BM25 needs to know about a whole benchmark: its items of two or more words, their mean length, and how many hold each term."""
+
+    items: int
+    mean: float
+    held: dict[tuple[bytes, bytes], int]
+
+
+def statistics_of(texts: list[bytes]) -> Statistics:
+    kept = [w for t in texts if len(w := words_of(t)) > 1]
+    return Statistics(len(kept), sum(map(len, kept)) / max(1, len(kept)), Counter(term for w in kept for term in set(terms_of(w))))
+
+
 class ItemIndex:
-    """Inverted index over (item id, text) pairs; items of fewer than two words are left out."""
+    """Inverted index over (item id, text) pairs; items of fewer than two words are left out.
 
-    def __init__(self, items: list[tuple[int, bytes]], threshold: float):
+    ``whole`` describes the benchmark that the items are part of, by default just them.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes]], threshold: float, whole: Statistics | None = None):
+        whole = whole or statistics_of([t for _, t in items])
         kept = [(i, t, w) for i, t in items if len(w := words_of(t)) > 1]
         self.ids = [i for i, _, _ in kept]
         self.parts = [question_and_answer(t) for _, t, _ in kept]
         self.threshold = threshold
         self.longest = max((len(w) for _, _, w in kept), default=1)
-        mean = sum(len(w) for _, _, w in kept) / max(1, len(kept))
-        held = Counter(term for _, _, w in kept for term in set(terms_of(w)))
+        held = whole.held
         self.terms: dict[tuple[bytes, bytes], Postings] = {}
         common = Counter()
         for number, (_, _, words) in enumerate(kept):
             raw = {}
             for term, n in Counter(terms_of(words)).items():
-                rarity = np.log(1 + (len(kept) - held[term] + 0.5) / (held[term] + 0.5))
-                raw[term] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
+                rarity = np.log(1 + (whole.items - held[term] + 0.5) / (held[term] + 0.5))
+                raw[term] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / whole.mean))
             for term, weight in raw.items():
                 postings = self.terms.setdefault(term, Postings())
                 postings.items.append(number)
                 postings.weights.append(float(weight / sum(raw.values())))
-                if self._common(held[term], len(kept)):
+                if self._common(held[term], whole.items):
                     common[number] += postings.weights[-1]
         for postings in self.terms.values():
             postings.blocks = [max(postings.weights[i : i + BLOCK]) for i in range(0, len(postings.items), BLOCK)]
             postings.highest = max(postings.blocks)
         #: The most that common terms can add to any item, and what the others can add at best.
         self.common = max(common.values(), default=0.0)
-        self.rare = {t: p.highest for t, p in self.terms.items() if not self._common(held[t], len(kept))}
+        self.rare = {t: p.highest for t, p in self.terms.items() if not self._common(held[t], whole.items)}
 
     @staticmethod
     def _common(held: int, items: int) -> bool:
@@ -166,15 +184,41 @@ class ItemIndex:
         return [(self.ids[item], *values) for item, values in sorted(best.items())]
 
 
+def _with_term_counts(items: DataFrame) -> tuple[DataFrame, int, float]:
+    """``items`` with ``held``, the number of items that hold each of an item's terms; how many items count, and their mean length."""
+
+    def run(columns: list[pa.Array], texts: list[bytes]) -> list[pa.Array]:
+        words = [words_of(t) for t in texts]
+        terms = [sorted({b" ".join(term) for term in terms_of(w)}) for w in words]
+        return [columns[0], pa.array([len(w) for w in words], pa.int64()), pa.array(terms, pa.list_(pa.binary()))]
+
+    split = checkpointed(from_texts(items, ["number"], "text", "number bigint, size bigint, terms array<binary>", run).where("size > 1"))
+    terms = split.select("number", F.explode("terms").alias("term"))
+    counted = terms.join(terms.groupBy("term").agg(F.count("*").alias("held")), "term")
+    held = counted.groupBy("number").agg(F.collect_list(F.struct("term", "held")).alias("held"))
+    total = split.agg(F.count("*").alias("items"), F.mean("size").alias("mean")).first()
+    return items.join(held, "number", "left"), total.items, total.mean or 1.0
+
+
 def _indexes(benchmark: DataFrame, threshold: float) -> Iterator[ItemIndex]:
-    items, size = [], 0
-    for row in benchmark.select("item_id", F.col("text").cast("binary").alias("text")).toLocalIterator():
-        items.append((row.item_id, bytes(row.text or b"")))
-        size += len(items[-1][1])
-        if len(items) >= INDEX_ITEMS or size >= INDEX_BYTES:
-            yield ItemIndex(items, threshold)
-            items, size = [], 0
-    yield ItemIndex(items, threshold)
+    """The benchmark in indexes of bounded size. All of them weigh terms by the whole benchmark, so a score doesn't depend on the cut."""
+    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    if size.items <= INDEX_ITEMS and size.bytes <= INDEX_BYTES:
+        yield ItemIndex([(r.item_id, bytes(r.text or b"")) for r in items.collect()], threshold)
+        return
+    numbered = checkpointed(items.withColumn("number", F.monotonically_increasing_id()))
+    counted, number, mean = _with_term_counts(numbered)
+    part, held, filled = [], {}, 0
+    for row in counted.toLocalIterator():
+        part.append((row.item_id, bytes(row.text or b"")))
+        held.update((tuple(bytes(h.term).split(b" ")), h.held) for h in row.held or [])
+        filled += len(part[-1][1])
+        if len(part) >= INDEX_ITEMS or filled >= INDEX_BYTES:
+            yield ItemIndex(part, threshold, Statistics(number, mean, held))
+            part, held, filled = [], {}, 0
+    if part:
+        yield ItemIndex(part, threshold, Statistics(number, mean, held))
 
 
 def find_leaks(

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from taxilake.llm import decontamination
 from taxilake.llm.decontamination import ItemIndex, find_leaks, terms_of, words_of
 
 
@@ -44,3 +45,18 @@ def test_planted_items_are_found_and_clean_texts_left(spark, items):
     found = {(r.doc_id, r.item_id) for r in find_leaks(texts, benchmark).collect()}
     assert found == {(i, items[i][0]) for i in range(40)} | {(0, 9003), (203, items[3][0]), (203, items[4][0])}
     assert find_leaks(texts, benchmark.limit(0)).count() == find_leaks(texts.limit(0), benchmark).count() == 0
+
+
+def test_scores_do_not_depend_on_how_the_benchmark_is_cut(spark, items, monkeypatch):
+    rng = random.Random(6)
+    texts = []
+    for number in range(60):
+        words = items[number][1].split()
+        texts.append((number, " ".join(words[rng.randrange(4) :] + items[number + 60][1].split()[: rng.randrange(12)])))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items, (9000, None), (9001, "One"), (9002, items[0][1])], "item_id long, text string")
+    found = lambda: {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(documents, benchmark, threshold=0.4).collect()}
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 90)
+    assert len(whole) > 50 and min(whole.values()) < 0.9
+    assert found() == whole
