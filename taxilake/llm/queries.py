@@ -118,6 +118,13 @@ def spot_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def spot_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents with the same anchor chains as classes, and the pairs of classes at least 0.8 alike."""
+    members, pairs = spot_signatures.near_duplicates(read(spark, tables, "documents"), spots_of=spot_signatures.chain_spots)
+    rows = members.select(F.lit("member").alias("kind"), "class_id", F.col("doc_id").alias("other_id"), F.lit(1.0).alias("likeness"))
+    return rows.unionByName(pairs.select(F.lit("pair").alias("kind"), F.col("a").alias("class_id"), F.col("b").alias("other_id"), "likeness"))
+
+
 def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """Log-likelihood of every document by word counts and by the language model; a seventh is held out."""
     documents = read(spark, tables, "documents").withColumn("training", _fold(7) != 2)
@@ -140,6 +147,14 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
     return web_archive.read_archives(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """Every fiftieth page and one that doesn't exist, read singly from archives of all pages."""
+    pages, folder = read(spark, tables, "pages"), fresh_folder(spark, "page-lookup")
+    index = web_archive.write_archives(pages, folder, frame_bytes=1, revisits=False)
+    wanted = pages.select("page_id").where("page_id % 50 = 0").union(spark.range(-1, 0))
+    return web_archive.look_up(wanted, index, folder)
+
+
 def token_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Place, number and checksum of every document's token ids, as read back from freshly written files."""
     folder = fresh_folder(spark, "token-files")

@@ -18,11 +18,13 @@ functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.llm.columns import let
+from taxilake.llm.columns import let, running
+from taxilake.llm.storage import checkpointed
 
 #: Common words of English, French, German and Spanish.
 ANCHORS = (
@@ -31,6 +33,8 @@ ANCHORS = (
     "als auf das dem den der die ein eine ist mit nicht sich und von zu "
     "con del el los las no para por se su y"
 ).split()
+#: The commonest of them, for signatures that follow these words alone.
+CHAIN_ANCHORS = "the of and to in is de la le et der die und el que".split()
 #: One in so many pairs without an anchor is a spot, and so are the pairs with the lowest hashes of a text.
 ONE_IN, LOWEST = 4, 64
 #: Documents in a block when each is set beside its successor, and the most blocks.
@@ -55,6 +59,36 @@ def spots(text: Column) -> Column:
     return F.sort_array(F.array_distinct(let(let(F.split(tied, " "), chains), chosen)))
 
 
+def chain_spots(text: Column, anchors: list[str] = CHAIN_ANCHORS) -> Column:
+    """Sorted array of the hashes of a text's anchor chains: each anchor with the next two other words.
+
+    A chain that stands several times counts as often: its repeats are
+    numbered, so sets of these hashes overlap as the counts do. An anchor
+    that fewer than two other words follow has no chain; null has none.
+    """
+    words = F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " ")))
+    tied = F.regexp_replace(words, rf"(?<![^ ])({'|'.join(anchors)}) ", "$1_")  # "the_of_house has"
+
+    def chains(items: Column) -> Column:
+        following = F.concat(F.slice(items, F.lit(2), F.size(items)), F.array(F.lit(None).cast("string")))
+        pairs = F.zip_with(items, F.transform(following, lambda i: F.substring_index(i, "_", -1)), lambda item, after: F.struct(item.alias("item"), after.alias("after")))
+        # Only a text's last item can lack a word that isn't an anchor.
+        whole = F.filter(pairs, lambda p: p["item"].contains("_") & p["after"].isNotNull() & ~p["after"].isin(anchors))
+
+        def of_item(pair: Column) -> Column:
+            ending = F.concat_ws(" ", F.substring_index(pair["item"], "_", -1), pair["after"])
+            before = let(F.split(pair["item"], "_"), lambda parts: F.slice(parts, F.lit(1), F.size(parts) - 1))
+            return let(ending, lambda ending: F.transform(before, lambda anchor: F.xxhash64(anchor, ending)))
+
+        return F.sort_array(F.flatten(F.transform(whole, of_item)))
+
+    def numbered(hashes: Column) -> Column:
+        begins = F.transform(hashes, lambda h, at: F.when((at > 0) & (F.get(hashes, at - 1) == h), 0).otherwise(at))
+        return let(running(begins, F.greatest), lambda first: F.transform(hashes, lambda h, at: F.xxhash64(h, at - F.get(first, at))))
+
+    return F.sort_array(let(let(F.split(tied, " "), chains), numbered))
+
+
 def as_text(spots: Column) -> Column:
     """A fingerprint's name: equal for equal sets only."""
     return F.sha2(F.array_join(spots.cast("array<string>"), ","), 256)
@@ -134,25 +168,33 @@ def compare_with_next(documents: DataFrame, id_column: str = "doc_id", text_colu
     )
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> tuple[DataFrame, DataFrame]:
+def near_duplicates(
+    documents: DataFrame,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    spots_of: Callable[[Column], Column] = spots,
+) -> tuple[DataFrame, DataFrame]:
     """(members, pairs): each document's ``class_id``, and the classes at least ``threshold`` alike.
 
     A class is the documents with one fingerprint, named by the smallest id.
     ``pairs`` holds (a, b, likeness) with a < b, so copies cost no pairs.
+    Documents without any spot are left out.
     """
-    marked = documents.select(F.col(id_column), spots(F.col(text_column)).alias("spots"))
-    members = marked.withColumn("class_id", F.min(id_column).over(Window.partitionBy("spots"))).select(id_column, "class_id")
-    classes = marked.groupBy("spots").agg(F.min(id_column).alias("class_id"))
+    found = documents.select(F.col(id_column), spots_of(F.col(text_column)).alias("spots")).where(F.size("spots") > 0)
+    marked = checkpointed(found.withColumn("name", as_text(F.col("spots"))))
+    classes = checkpointed(marked.groupBy("name").agg(F.min(id_column).alias("class_id"), F.first("spots").alias("spots")))
+    members = marked.select(id_column, "name").join(classes.select("name", "class_id"), "name").select(id_column, "class_id")
     listed = classes.select("class_id", F.explode("spots").alias("spot"))
     held = listed.groupBy("spot").agg(F.count("*").alias("held"))
     ranked = listed.join(held, "spot").groupBy("class_id").agg(F.sort_array(F.collect_list(F.struct("held", "spot"))).alias("ranked"))
     n = F.size("ranked")
     # Two sets this alike share a spot among these first ones of each, in any common order.
-    rarest = F.slice("ranked", F.lit(1), n - F.ceil(n * threshold).cast("int") + 1)
+    rarest = F.slice("ranked", F.lit(1), n - F.ceil(n * threshold - 1e-9).cast("int") + 1)
     band = F.floor(F.log(n.cast("double")) / -math.log(threshold)).cast("int")
     keyed = ranked.select("class_id", n.alias("n"), band.alias("band"), F.explode(rarest["spot"]).alias("spot"))
     other = keyed.select(F.col("class_id").alias("b"), F.col("n").alias("m"), "spot", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    fits = (F.col("class_id") < F.col("b")) & (F.least("n", "m") >= threshold * F.greatest("n", "m"))
+    fits = (F.col("class_id") < F.col("b")) & (F.least("n", "m") >= threshold * F.greatest("n", "m") - 1e-9)
     met = keyed.join(other, ["spot", "band"]).where(fits).select(F.col("class_id").alias("a"), "b").distinct()
     left, right = (classes.select(F.col("class_id").alias(side), F.col("spots").alias(f"{side}_spots")) for side in "ab")
     pairs = met.join(left, "a").join(right, "b").select("a", "b", likeness(F.col("a_spots"), F.col("b_spots")).alias("likeness"))

@@ -15,6 +15,7 @@ read.
 from __future__ import annotations
 
 import hashlib
+import json
 import struct
 import uuid
 from collections.abc import Iterator
@@ -35,25 +36,27 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id bigint, archive string, frame_start bigint, frame_size bigint, offset bigint"
 RECORDS = (
     "page_id bigint, url string, record_type string, refers_to bigint, "
-    "payload binary, payload_bytes bigint, payload_digest string"
+    "payload binary, payload_bytes bigint, payload_digest string, missing boolean"
 )
 
 
-def with_revisits(pages: DataFrame) -> DataFrame:
-    """page_id, url, payload, digest and ``refers_to``: the smallest page id with the same payload, if not this one's.
+def with_revisits(pages: DataFrame, revisits: bool = True) -> DataFrame:
+    """page_id, url, payload, digest, missing and ``refers_to``: the smallest page id with the same payload, if not this one's.
 
-    A null html is an empty payload. Rows that repeat a page id with the same
+    A null html is an empty payload and ``missing``. Without ``revisits`` no page refers to another. Rows that repeat a page id with the same
     html are all stored, and so are pages without an id.
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    keyed = pages.select("page_id", "url", body.alias("payload"), F.sha2(body, 256).alias("digest"))
+    keyed = pages.select("page_id", "url", body.alias("payload"), F.sha2(body, 256).alias("digest"), F.col("html").isNull().alias("missing"))
+    if not revisits:
+        return keyed.withColumn("refers_to", F.lit(None).cast("long"))
     long = keyed.where(F.octet_length("payload") >= LEAST_REVISITED)
     repeated = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = F.when(F.col("page_id") > F.col("first"), F.col("first"))
     return keyed.join(repeated, "digest", "left").withColumn("refers_to", later).drop("first")
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, missing: bool, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     target = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or f"urn:page:{page_id}")
@@ -66,6 +69,10 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
+    if target != url:  # the exact url, as a target can't hold white space
+        fields.append(f"X-Source-URL: {json.dumps(url)}")
+    if missing:
+        fields.append("X-Source-Body: missing")
     if refers_to is not None:
         fields[4:4] = [
             f"WARC-Refers-To: <urn:page:{refers_to}>",
@@ -114,9 +121,13 @@ class _Archive:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, date: datetime | None = None, frame_bytes: int = FRAME_BYTES
+    pages: DataFrame, folder: str, date: datetime | None = None, frame_bytes: int = FRAME_BYTES, revisits: bool = True
 ) -> DataFrame:
-    """Archive every row of ``pages`` (page_id, url, html) in ``folder``; return the stored index table."""
+    """Archive every row of ``pages`` (page_id, url, html) in ``folder``; return the stored index table.
+
+    With ``frame_bytes=1`` each page has a frame of its own, so that it can be
+    read without decompressing any other. Without ``revisits`` every record holds its payload.
+    """
     spark = pages.sparkSession
     target = qualified(spark, folder)
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -124,7 +135,7 @@ def write_archives(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive = None
         for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "digest", "refers_to"))):
+            for row in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "digest", "refers_to", "missing"))):
                 values = [v.as_py() for v in row]
                 archive = archive or _Archive(target, frame_bytes)
                 archive.add(values[0], _record(*values, stamp))
@@ -134,7 +145,7 @@ def write_archives(
         if archive:
             yield archive.close()
 
-    with_revisits(pages).mapInArrow(run, INDEX).write.parquet(f"{target}/index")
+    with_revisits(pages, revisits).mapInArrow(run, INDEX).write.parquet(f"{target}/index")
     return spark.read.schema(INDEX).parquet(f"{target}/index")
 
 
@@ -173,12 +184,13 @@ def parse_record(data: bytes, at: int) -> tuple[tuple, int]:
         first, payload = _page(warc["WARC-Refers-To"]), None
     elif len(payload) != size or hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError(f"damaged payload of {warc['WARC-Record-ID']}")
-    row = (_page(warc["WARC-Record-ID"]), warc["WARC-Target-URI"], warc["WARC-Type"], first, payload, size, digest)
+    url = json.loads(warc["X-Source-URL"]) if "X-Source-URL" in warc else warc["WARC-Target-URI"]
+    row = (_page(warc["WARC-Record-ID"]), url, warc["WARC-Type"], first, payload, size, digest, "X-Source-Body" in warc)
     return row, split + 4 + len(block) + 4
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.string()]
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]
     names = [column.split()[0] for column in RECORDS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -210,14 +222,32 @@ def read_pages(wanted: DataFrame, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = open_storage(source)
-        opened, data = None, b""
+        archive, stream, frame, data = None, None, None, b""
         for batch in batches:
             for name, start, size, at in zip(*(c.to_pylist() for c in batch.columns)):
-                if opened != (name, start):
-                    with storage.open_input_file(f"{root}/{name}") as stream:
-                        stream.seek(start)
-                        opened, data = (name, start), zstandard.decompress(stream.read(size))
+                if archive != name:
+                    if stream:
+                        stream.close()
+                    archive, stream, frame = name, storage.open_input_file(f"{root}/{name}"), None
+                if frame != start:
+                    stream.seek(start)
+                    frame, data = start, zstandard.decompress(stream.read(size))
                 yield _rows([parse_record(data, at)[0]])
+        if stream:
+            stream.close()
 
     places = wanted.select("archive", "frame_start", "frame_size", "offset")
     return places.repartition("archive", "frame_start").sortWithinPartitions("archive", "frame_start").mapInArrow(run, RECORDS)
+
+
+def look_up(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """One row for each distinct page_id of ``wanted``: whether the archives hold it, and its url and html as delivered.
+
+    The archives must be written without revisits. A page id that was archived several times
+    gives a row for each; a null page id is never found.
+    """
+    ids = wanted.select("page_id").distinct()
+    records = read_pages(index.join(ids, "page_id", "left_semi"), folder)
+    html = F.when(~F.col("missing"), F.col("payload").cast("string")).alias("html")
+    pages = records.select("page_id", F.lit(True).alias("found"), "url", html)
+    return ids.join(pages, "page_id", "left").select("page_id", F.coalesce("found", F.lit(False)).alias("found"), "url", "html")

@@ -1,12 +1,14 @@
 """Spot signatures and their comparisons against a plain computation over all pairs."""
 
+import itertools
 import random
 import re
+from collections import Counter
 
 import xxhash
 from pyspark.sql import functions as F
 
-from taxilake.llm.spot_signatures import ANCHORS, BLOCK_ROWS, LOWEST, ONE_IN, compare_with_next, likeness, near_duplicates, spots
+from taxilake.llm.spot_signatures import ANCHORS, BLOCK_ROWS, CHAIN_ANCHORS, LOWEST, ONE_IN, chain_spots, compare_with_next, likeness, near_duplicates, spots
 
 
 def slow_spots(text):
@@ -79,3 +81,38 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in members.collect()} == {i: first[s] for i, s in sets.items()}
     expected = {(i, j) for s, i in first.items() for t, j in first.items() if i < j and len(s & t) >= 0.8 * len(s | t)}
     assert {(r.a, r.b) for r in pairs.collect()} == expected and expected
+
+
+def slow_chains(text):
+    words = [w.lower() for w in re.findall(r"[^\W_]+", text or "")]
+    chains = Counter()
+    for at, word in enumerate(words):
+        after = [w for w in words[at + 1 :] if w not in CHAIN_ANCHORS][:2]
+        if word in CHAIN_ANCHORS and len(after) == 2:
+            chains[word, *after] += 1
+    return chains
+
+
+def test_chains_match_every_pair_compared(spark):
+    rng = random.Random(8)
+    words = ["The", "of", "and", "der", "house", "Été", "stone", "river", "x1", "cloud", "they"]
+    texts = [None, "", "the", "the house", "house stone the", "the of house", "The house, the STONE; of river the"]
+    for _ in range(25):
+        base = [rng.choice(words) for _ in range(rng.randint(3, 60))]
+        texts += [" ".join(base), "-".join(base).upper(), " ".join([*base, rng.choice(words), "stone"]), " ".join(base[1:])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members, pairs = near_duplicates(table, spots_of=chain_spots)
+    names, chains = {}, {}
+    for number, text in enumerate(texts):
+        if found := slow_chains(text):
+            key = frozenset(found.items())
+            chains.setdefault(key, number)
+            names[number] = chains[key]
+    assert {r.doc_id: r.class_id for r in members.collect()} == names
+    classes = [(number, Counter(dict(key))) for key, number in chains.items()]
+    expected = {}
+    for (a, x), (b, y) in itertools.combinations(sorted(classes, key=lambda c: c[0]), 2):
+        alike = (x & y).total() / (x | y).total()
+        if alike >= 0.8:
+            expected[a, b] = alike
+    assert expected and {(r.a, r.b): r.likeness for r in pairs.collect()} == expected

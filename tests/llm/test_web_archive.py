@@ -5,7 +5,7 @@ import io
 
 import zstandard
 
-from taxilake.llm.web_archive import read_archives, read_pages, write_archives
+from taxilake.llm.web_archive import look_up, read_archives, read_pages, write_archives
 
 LONG = "<p>équal page\r\n\r\n</p>" * 20
 
@@ -51,3 +51,14 @@ def test_pages_without_an_id_are_stored_whole(spark, scratch_dir):
     pages = spark.createDataFrame([(None, None, LONG), (None, "u", LONG), (3, "u", LONG), (4, "u", LONG)], "page_id long, url string, html string")
     rows = read_archives(write_archives(pages, f"{scratch_dir}/web"), f"{scratch_dir}/web").collect()
     assert sorted(((r.page_id, r.refers_to) for r in rows), key=str) == [(3, None), (4, 3), (None, None), (None, None)]
+
+
+def test_single_pages_come_back_exactly(spark, scratch_dir):
+    pages = [(1, "http://a/ b%20c\r\n", LONG), (2, None, LONG), (3, "", None), (4, "é", ""), (5, "u", " \r\n\r\n x\t"), (6, "u", "not wanted")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    index = write_archives(table, f"{scratch_dir}/web", frame_bytes=1, revisits=False)
+    assert index.select("archive", "frame_start").distinct().count() == len(pages)
+    wanted = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5, 5, 99)], "page_id long")
+    found = {tuple(r) for r in look_up(wanted, index, f"{scratch_dir}/web").collect()}
+    assert found == {(p, True, url, html) for p, url, html in pages[:5]} | {(99, False, None, None)}
+    assert look_up(wanted.limit(0), index, f"{scratch_dir}/web").count() == 0
