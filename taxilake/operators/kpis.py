@@ -13,10 +13,12 @@ are the same aggregates for callers who need one. Rounded means come from
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions.numbers import exact_sum, round2, rounded_mean, rounded_mean_sql
+from taxilake.functions.numbers import exact_sum, percent, round2, rounded_mean, rounded_mean_sql
 from taxilake.functions.timestamps import epoch_seconds
 from taxilake.operators.cleaning import PICKUP_HOUR_SQL, SILVER_CLEAN_SQL, add_pickup_hour
 from taxilake.schemas import (
@@ -238,6 +240,29 @@ def demand_by_borough(silver: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.groupBy("Borough").agg(F.count(ZONE).alias("zones"), F.sum(TRIPS).alias("trips"))
 
 
+def zone_change(before: DataFrame, before_days: tuple[str, str], after: DataFrame, after_days: tuple[str, str]) -> DataFrame:
+    """Trips and revenue a day per pickup zone in two periods (first day, day after the last; UTC), and the change of trips in percent.
+
+    Both deliveries are added up together, so a zone that is new or has
+    disappeared keeps its row, and null is a zone of its own.
+    """
+
+    def per_day(trips: DataFrame, days: tuple[str, str], name: str) -> DataFrame:
+        start, end = (date.fromisoformat(d) for d in days)
+        seconds = [int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp()) for d in (start, end)]
+        during = trips.where((epoch_seconds(PICKUP) >= seconds[0]) & (epoch_seconds(PICKUP) < seconds[1]))
+        counts = during.groupBy(ZONE).agg(F.count("*").alias("trips"), F.coalesce(exact_sum(TOTAL, CENTS), F.lit(0.0)).alias("revenue"))
+        return counts.select(ZONE, F.lit(name).alias("period"), *[(F.col(c) / (end - start).days).alias(c) for c in ("trips", "revenue")])
+
+    periods = per_day(before, before_days, "before").unionByName(per_day(after, after_days, "after"))
+    figures = [
+        F.coalesce(F.sum(F.when(F.col("period") == period, F.col(c))), F.lit(0.0)).alias(f"{c}_{period}")
+        for c in ("trips", "revenue") for period in ("before", "after")
+    ]
+    change = percent(F.col("trips_after") - F.col("trips_before"), "trips_before").alias("trips_change_pct")
+    return periods.groupBy(ZONE).agg(*figures).select("*", change)
+
+
 # Reference SQL (DuckDB) for the aggregations above.
 KPI_FINANCE_SQL = (
     f"SELECT {HOUR}, round(sum({TOTAL}), 2) AS {REVENUE_TOTAL}, {rounded_mean_sql(TIP, CENTS)} AS {TIP_MEAN}, "
@@ -311,3 +336,15 @@ DEMAND_BY_BOROUGH_SQL = (
     f"SELECT l.Borough, count(d.{ZONE}) AS zones, sum(d.{TRIPS}) AS trips "
     f"FROM demand d LEFT JOIN lookup l ON d.{ZONE} = l.LocationID GROUP BY l.Borough"
 )
+
+ZONE_MONTH_CHANGE_SQL = (
+    f"WITH trips AS (SELECT {ZONE}, {TOTAL}, 31.0 AS days, 1 AS earlier FROM ({SILVER_CLEAN_SQL}) "
+    f"WHERE {PICKUP} >= '2023-01-01' AND {PICKUP} < '2023-02-01' "
+    f"UNION ALL SELECT {ZONE}, {TOTAL}, 7.0, 0 FROM ({SILVER_CLEAN_SQL.replace('taxi_trips', 'taxi_trips_next')}) "
+    f"WHERE {PICKUP} >= '2023-02-01' AND {PICKUP} < '2023-02-08'), "
+    f"zones AS (SELECT {ZONE}, count(*) FILTER (WHERE earlier = 1) / 31 AS trips_before, "
+    "count(*) FILTER (WHERE earlier = 0) / 7 AS trips_after, "
+    f"coalesce(sum({TOTAL}) FILTER (WHERE earlier = 1), 0) / 31 AS revenue_before, "
+    f"coalesce(sum({TOTAL}) FILTER (WHERE earlier = 0), 0) / 7 AS revenue_after FROM trips GROUP BY {ZONE}) "
+    "SELECT *, CASE WHEN trips_before > 0 THEN (trips_after - trips_before) * 100 / trips_before END AS trips_change_pct FROM zones"
+)

@@ -13,9 +13,10 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxilake.operators import cleaning, demand_patterns, fleet, flow_rank, kpis, learning, quality, ranking, reports, sketches
-from taxilake.plans import refresh
+from taxilake.plans import lake_states, refresh
 from taxilake.schemas import DEMAND_KPI, SILVER_SCHEMA
 from taxilake.session import checkpoint_root, fresh_folder, use_utc
 from taxilake.sources import bronze as bronze_source
@@ -445,3 +446,37 @@ def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
     return demand_patterns.forecast_holdout_error(silver(spark, folder))
+
+
+# A lake over several deliveries.
+def next_trips(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return bronze_source.read_trips(spark, f"{folder.rstrip('/')}/taxi_trips_next.parquet")
+
+
+def next_month_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored Gold after the next month's delivery joined a lake that held the first."""
+    lake = fresh_folder(spark, "months")
+    lake_states.replace_all(trips(spark, folder), lake)
+    lake_states.add_delivery(next_trips(spark, folder), lake)
+    return lake_states.gold_rows(spark, lake)
+
+
+def lake_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored layers after a refresh, after a second one that replaced them, and after the return to the first."""
+    lake = fresh_folder(spark, "rollback")
+    lake_states.replace_all(trips(spark, folder), lake)
+    former, first = lake_states.current_state(spark, lake), lake_states.stored_layers(spark, lake)
+    lake_states.replace_all(next_trips(spark, folder), lake)
+    second = lake_states.stored_layers(spark, lake)
+    lake_states.go_back(spark, lake, former)
+    third = lake_states.stored_layers(spark, lake)
+    stages = [t.select(F.lit(n).alias("stage"), "*") for n, t in enumerate((first, second, third), start=1)]
+    return stages[0].unionByName(stages[1]).unionByName(stages[2])
+
+
+def zone_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand and revenue a day of each pickup zone in January 2023 and in the first week of February."""
+    return kpis.zone_change(
+        silver(spark, folder), ("2023-01-01", "2023-02-01"), cleaning.clean_trips(next_trips(spark, folder)), ("2023-02-01", "2023-02-08")
+    )

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-TABLES = ("taxi_trips", "taxi_zones", "landing_manifest", "kpi_csv_lines")
+TABLES = ("taxi_trips", "taxi_trips_next", "taxi_zones", "landing_manifest", "kpi_csv_lines")
 
 
 def duckdb_connection(folder: str):

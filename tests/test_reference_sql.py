@@ -81,6 +81,7 @@ REFERENCE_SQL = {
     "stream_zone_demand": streams.STREAM_ZONE_DEMAND_SQL,
     "stream_quality_counts": streams.STREAM_QUALITY_COUNTS_SQL,
     "stream_zone_bursts": fleet.ZONE_BURSTS_SQL,
+    "zone_month_change": kpis.ZONE_MONTH_CHANGE_SQL,
     "zone_turnaround": fleet.ZONE_TURNAROUND_SQL,
 }
 
