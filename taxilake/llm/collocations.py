@@ -6,8 +6,9 @@
 2. In the index, all places of a phrase are neighbours. Each phrase is extended by a word on both sides at
    once: a phrase of k + 1 words is an interval whose first k and last k words are intervals of k.
 3. A phrase can only be frequent if its parts are. So the counts of single words and pairs are
-   summed over all shards first, by hash. Every shard then gets back which of its own are frequent, extends only those
-   and reports them as text. The sums over all shards are exact.
+   summed over all shards first, by hash. Every shard then gets back which of its own are frequent, and the same is done for
+   the phrases of three words made of frequent pairs. Only what is left, and the four-word phrases made of it, is reported as
+   text. The sums over all shards are exact.
 
 Every step reads stored indexes, so a lost task is repeated with the same result.
 """
@@ -15,7 +16,7 @@ Every step reads stored indexes, so a lost task is repeated with the same result
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,10 @@ from taxilake.sources.shared_files import open_storage, qualified
 LONGEST = 4
 #: Text in a shard. A longer text is divided where a phrase ends anyway.
 SHARD_BYTES = 32 << 20
-#: Bits of the hashes by which words and pairs are counted first: few enough to send, and too many for chance to matter.
+#: Bits of the hashes by which words, pairs and triples are counted first: few enough to send, and too many for chance to matter.
 HASH_BITS = 40
 CATALOGUE = "shard bigint, file string, lang string, words bigint"
+COUNTED = "hash bigint, shard bigint, count bigint"
 
 # What a byte does: belongs to a word, divides words, or ends a phrase.
 _WORD, _BLANK, _STOP = 0, 1, 2
@@ -134,10 +136,12 @@ def _one(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of two words in this order, from their own."""
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return mixed >> np.uint64(64 - HASH_BITS)
+def _joined(hashes: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    """A hash of each phrase, given the hash of every word and the words by position."""
+    mixed = hashes[words[0]]
+    for following in words[1:]:
+        mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[following]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - HASH_BITS)
+    return mixed
 
 
 def _divided(text: bytes, size: int) -> Iterator[bytes]:
@@ -195,6 +199,15 @@ def _files(catalogue: DataFrame) -> DataFrame:
     return files.repartition(max(1, min(files.count(), 10_000)), "shard")
 
 
+def _counts(shard: int, found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.repeat(pa.scalar(shard, pa.int64()), len(counts)), pa.array(counts)], ["hash", "shard", "count"])
+
+
+def _frequent(counted: DataFrame, least: int) -> DataFrame:
+    """(shard, hash) of what occurs ``least`` times or more in all shards together."""
+    return counted.withColumn("total", F.sum("count").over(Window.partitionBy("hash"))).where(F.col("total") >= least).select("shard", "hash")
+
+
 def frequent_parts(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
     """(shard, hash) of the words and pairs in each shard that occur ``least`` times or more in all shards together."""
     source = qualified(catalogue.sparkSession, folder)
@@ -207,31 +220,28 @@ def frequent_parts(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
                 hashes, intervals = index.hashes(), index.single()
                 for size in (1, 2):
                     words, counts = index.phrases(intervals, size)
-                    found = hashes[words[0]] if size == 1 else _pair(hashes[words[0]], hashes[words[1]])
-                    numbers = pa.repeat(pa.scalar(shard, pa.int64()), len(counts))
-                    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), numbers, pa.array(counts)], ["hash", "shard", "count"])
+                    yield _counts(shard, _joined(hashes, words), counts)
                     intervals = index.extend(intervals)
 
-    counted = _files(catalogue).mapInArrow(run, "hash bigint, shard bigint, count bigint")
-    return counted.withColumn("total", F.sum("count").over(Window.partitionBy("hash"))).where(F.col("total") >= least).select("shard", "hash")
+    return _frequent(_files(catalogue).mapInArrow(run, COUNTED), least)
 
 
-def count_phrases(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
-    """(lang, phrase, size, count) of all phrases of up to LONGEST words that occur ``least`` times or more in their language."""
-    source = qualified(catalogue.sparkSession, folder)
+def _extended(index: WordIndex, frequent: np.ndarray, hashed: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """(size, hashes, words by position, counts) of the phrases of each size whose parts are ``frequent``.
 
-    def report(index: WordIndex, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-        hashes, intervals = index.hashes(), index.single()
-        for size in range(1, LONGEST + 1):
-            words, counts = index.phrases(intervals, size)
-            kept = np.ones(len(counts), bool)
-            if size <= 2:
-                kept = np.isin(hashes[words[0]] if size == 1 else _pair(hashes[words[0]], hashes[words[1]]), frequent)
-            columns = [index.words.take(pa.array(w[kept] - 1)) for w in words]
-            phrase = pc.binary_join_element_wise(*columns, b" ")
-            langs = index.langs.take(pa.array(words[0][kept] - 1))
-            yield pa.RecordBatch.from_arrays([langs, phrase, pa.repeat(pa.scalar(size, pa.int32()), len(phrase)), pa.array(counts[kept])], ["lang", "phrase", "size", "count"])
-            intervals = index.extend(intervals, np.append(False, kept))
+    Phrases of up to ``hashed`` words have to be ``frequent`` themselves.
+    """
+    hashes, intervals = index.hashes(), index.single()
+    for size in range(1, LONGEST + 1):
+        words, counts = index.phrases(intervals, size)
+        found = _joined(hashes, words)
+        kept = np.isin(found, frequent) if size <= hashed else np.ones(len(found), bool)
+        yield size, found[kept], [w[kept] for w in words], counts[kept]
+        intervals = index.extend(intervals, np.append(False, kept))
+
+
+def _from_shards(marks: DataFrame, source: str, schema: str, function: Callable[[int, WordIndex, np.ndarray], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What ``function`` makes of each shard's number, its index and its hashes in ``marks`` (shard, hash)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = open_storage(source)
@@ -243,15 +253,35 @@ def count_phrases(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
             cuts = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
             for start, end in zip(cuts, cuts[1:]):
                 if shards[start] != current and held:
-                    yield from report(WordIndex.load(storage, f"{root}/{files[current]}"), np.concatenate(held))
+                    yield from function(current, WordIndex.load(storage, f"{root}/{files[current]}"), np.concatenate(held))
                     held = []
                 current = int(shards[start])
                 held.append(hashes[start:end])
         if held:
-            yield from report(WordIndex.load(storage, f"{root}/{files[current]}"), np.concatenate(held))
+            yield from function(current, WordIndex.load(storage, f"{root}/{files[current]}"), np.concatenate(held))
+
+    return marks.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema)
+
+
+def count_phrases(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
+    """(lang, phrase, size, count) of all phrases of up to LONGEST words that occur ``least`` times or more in their language."""
+    source = qualified(catalogue.sparkSession, folder)
 
-    marks = frequent_parts(catalogue, folder, least).repartition("shard").sortWithinPartitions("shard")
-    found = marks.mapInArrow(run, "lang string, phrase binary, size int, count bigint")
+    def triples(shard: int, index: WordIndex, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for size, found, _, counts in _extended(index, frequent, 2):
+            if size == 3:
+                yield _counts(shard, found, counts)
+                return
+
+    def report(_: int, index: WordIndex, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for size, _, words, counts in _extended(index, frequent, 3):
+            phrase = pc.binary_join_element_wise(*(index.words.take(pa.array(w - 1)) for w in words), b" ")
+            langs = index.langs.take(pa.array(words[0] - 1))
+            yield pa.RecordBatch.from_arrays([langs, phrase, pa.repeat(pa.scalar(size, pa.int32()), len(phrase)), pa.array(counts)], ["lang", "phrase", "size", "count"])
+
+    parts = checkpointed(frequent_parts(catalogue, folder, least))
+    longer = _frequent(_from_shards(parts, source, COUNTED, triples), least)
+    found = _from_shards(parts.unionByName(longer), source, "lang string, phrase binary, size int, count bigint", report)
     sums = found.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return sums.withColumn("phrase", F.col("phrase").cast("string"))
 
