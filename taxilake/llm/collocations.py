@@ -17,12 +17,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +40,10 @@ SHARD_BYTES = 32 << 20
 #: Bits of the hashes by which words, pairs and triples are counted first: few enough to send, and too many for chance to matter.
 HASH_BITS = 40
 CATALOGUE = "shard bigint, file string, lang string, words bigint"
-COUNTED = "hash bigint, shard bigint, count bigint"
+#: Words of the corpus whose phrases one task adds up at a time.
+BUCKET_WORDS = 4_000_000
+COUNTED = "bucket int, shard bigint, hashes binary, counts binary"
+FREQUENT = "shard bigint, hashes binary"
 
 # What a byte does: belongs to a word, divides words, or ends a phrase.
 _WORD, _BLANK, _STOP = 0, 1, 2
@@ -58,7 +64,7 @@ def split_words(text: bytes) -> tuple[np.ndarray, pa.Array]:
     offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
     letters = pa.py_buffer(_LOWER[data[inside]])
     coded = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), letters]).dictionary_encode()
-    part = np.cumsum(role == _STOP, dtype=np.int32)[starts]
+    part = np.searchsorted(np.flatnonzero(role == _STOP), starts)
     before = np.cumsum(np.diff(part, prepend=part[:1]) > 0)
     numbers = np.zeros(len(starts) + (int(before[-1]) + 1 if len(starts) else 0), np.int32)
     numbers[np.arange(len(starts)) + before] = coded.indices.to_numpy() + 1
@@ -199,17 +205,52 @@ def _files(catalogue: DataFrame) -> DataFrame:
     return files.repartition(max(1, min(files.count(), 10_000)), "shard")
 
 
-def _counts(shard: int, found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.repeat(pa.scalar(shard, pa.int64()), len(counts)), pa.array(counts)], ["hash", "shard", "count"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes, if most are small: all lowest bytes first, then the next ones."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes())
 
 
-def _frequent(counted: DataFrame, least: int) -> DataFrame:
-    """(shard, hash) of what occurs ``least`` times or more in all shards together."""
-    return counted.withColumn("total", F.sum("count").over(Window.partitionBy("hash"))).where(F.col("total") >= least).select("shard", "hash")
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
-def frequent_parts(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
-    """(shard, hash) of the words and pairs in each shard that occur ``least`` times or more in all shards together."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """Sorted rows by their first column."""
+    return groupby((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))), itemgetter(0))
+
+
+def _counts(shard: int, found: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The hashes of a shard's phrases and their counts, a row for each bucket of neighbouring hashes."""
+    order = np.argsort(found)
+    found, counts = found[order].astype(np.int64), counts[order]
+    bucket = found * buckets >> HASH_BITS
+    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(found))
+    spans = list(zip(cuts, cuts[1:]))
+    columns = [
+        pa.array(bucket[cuts[:-1]], pa.int32()), pa.array([shard] * len(spans), pa.int64()),
+        pa.array([_packed(np.diff(found[a:b], prepend=0)) for a, b in spans], pa.binary()), pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "shard", "hashes", "counts"])
+
+
+def _frequent(counted: DataFrame, buckets: int, least: int) -> DataFrame:
+    """Of each shard's hashes those that occur ``least`` times or more in all shards together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _groups(batches):
+            shards, hashes, counts = zip(*((shard, np.cumsum(_unpacked(h)), _unpacked(c)) for _, shard, h, c in rows))
+            _, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            often = (np.bincount(places, np.concatenate(counts)) >= least)[places]
+            kept = [h[o] for h, o in zip(hashes, np.split(often, np.cumsum([len(h) for h in hashes])[:-1]))]
+            some = [(shard, _packed(np.diff(k, prepend=0))) for shard, k in zip(shards, kept) if len(k)]
+            yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in some], pa.int64()), pa.array([k for _, k in some], pa.binary())], ["shard", "hashes"])
+
+    return counted.repartition(min(buckets, 10_000), "bucket").sortWithinPartitions("bucket").mapInArrow(run, FREQUENT)
+
+
+def frequent_parts(catalogue: DataFrame, folder: str, buckets: int, least: int) -> DataFrame:
+    """Hashes of the words and pairs in each shard that occur ``least`` times or more in all shards together."""
     source = qualified(catalogue.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,10 +261,10 @@ def frequent_parts(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
                 hashes, intervals = index.hashes(), index.single()
                 for size in (1, 2):
                     words, counts = index.phrases(intervals, size)
-                    yield _counts(shard, _joined(hashes, words), counts)
+                    yield _counts(shard, _joined(hashes, words), counts, buckets)
                     intervals = index.extend(intervals)
 
-    return _frequent(_files(catalogue).mapInArrow(run, COUNTED), least)
+    return _frequent(_files(catalogue).mapInArrow(run, COUNTED), buckets, least)
 
 
 def _extended(index: WordIndex, frequent: np.ndarray, hashed: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
@@ -241,24 +282,15 @@ def _extended(index: WordIndex, frequent: np.ndarray, hashed: int) -> Iterator[t
 
 
 def _from_shards(marks: DataFrame, source: str, schema: str, function: Callable[[int, WordIndex, np.ndarray], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """What ``function`` makes of each shard's number, its index and its hashes in ``marks`` (shard, hash)."""
+    """What ``function`` makes of each shard's number, its index and its frequent hashes (shard, hashes)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = open_storage(source)
         listed = pq.read_table(f"{root}/catalogue", columns=["shard", "file"], filesystem=storage)
         files = dict(zip(listed["shard"].to_pylist(), listed["file"].to_pylist()))
-        current, held = None, []
-        for batch in batches:
-            shards, hashes = batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(np.uint64)
-            cuts = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
-            for start, end in zip(cuts, cuts[1:]):
-                if shards[start] != current and held:
-                    yield from function(current, WordIndex.load(storage, f"{root}/{files[current]}"), np.concatenate(held))
-                    held = []
-                current = int(shards[start])
-                held.append(hashes[start:end])
-        if held:
-            yield from function(current, WordIndex.load(storage, f"{root}/{files[current]}"), np.concatenate(held))
+        for shard, rows in _groups(batches):
+            frequent = np.concatenate([np.cumsum(_unpacked(hashes)) for _, hashes in rows]).astype(np.uint64)
+            yield from function(shard, WordIndex.load(storage, f"{root}/{files[shard]}"), frequent)
 
     return marks.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema)
 
@@ -266,11 +298,12 @@ def _from_shards(marks: DataFrame, source: str, schema: str, function: Callable[
 def count_phrases(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
     """(lang, phrase, size, count) of all phrases of up to LONGEST words that occur ``least`` times or more in their language."""
     source = qualified(catalogue.sparkSession, folder)
+    buckets = (catalogue.agg(F.sum("words")).first()[0] or 0) // BUCKET_WORDS + 1
 
     def triples(shard: int, index: WordIndex, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
         for size, found, _, counts in _extended(index, frequent, 2):
             if size == 3:
-                yield _counts(shard, found, counts)
+                yield _counts(shard, found, counts, buckets)
                 return
 
     def report(_: int, index: WordIndex, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -279,8 +312,8 @@ def count_phrases(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
             langs = index.langs.take(pa.array(words[0] - 1))
             yield pa.RecordBatch.from_arrays([langs, phrase, pa.repeat(pa.scalar(size, pa.int32()), len(phrase)), pa.array(counts)], ["lang", "phrase", "size", "count"])
 
-    parts = checkpointed(frequent_parts(catalogue, folder, least))
-    longer = _frequent(_from_shards(parts, source, COUNTED, triples), least)
+    parts = checkpointed(frequent_parts(catalogue, folder, buckets, least))
+    longer = _frequent(_from_shards(parts, source, COUNTED, triples), buckets, least)
     found = _from_shards(parts.unionByName(longer), source, "lang string, phrase binary, size int, count bigint", report)
     sums = found.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return sums.withColumn("phrase", F.col("phrase").cast("string"))

@@ -48,8 +48,9 @@ def corpus():
     return rows + [("en", "New York City Hall. " * 30_000)]
 
 
-@pytest.mark.parametrize("shard", [collocations.SHARD_BYTES, 9000])
-def test_phrases_match_counts_of_all_phrases(spark, scratch_dir, shard):
+@pytest.mark.parametrize("shard, bucket", [(collocations.SHARD_BYTES, collocations.BUCKET_WORDS), (9000, 5000)])
+def test_phrases_match_counts_of_all_phrases(spark, scratch_dir, monkeypatch, shard, bucket):
+    monkeypatch.setattr(collocations, "BUCKET_WORDS", bucket)
     rows = corpus()
     table = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, text string, size int, phrase string").repartition(5)
     found = mine_collocations(table, f"{scratch_dir}/index", least=30, most=40, shard_bytes=shard)
