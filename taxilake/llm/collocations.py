@@ -36,7 +36,7 @@ from taxilake.sources.shared_files import open_storage, qualified
 #: Most words of a phrase.
 LONGEST = 4
 #: Text in a shard. A longer text is divided where a phrase ends anyway.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 #: Bits of the hashes by which words, pairs and triples are counted first: few enough to send, and too many for chance to matter.
 HASH_BITS = 40
 CATALOGUE = "shard bigint, file string, lang string, words bigint"
