@@ -12,11 +12,13 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators import cleaning, demand_patterns, fleet, flow_rank, kpis, learning, quality, ranking, reports, sketches
-from taxilake.plans import lake_states, refresh
+from taxilake.plans import daily_forecast, lake_states, refresh
 from taxilake.schemas import DEMAND_KPI, SILVER_SCHEMA
 from taxilake.session import checkpoint_root, fresh_folder, use_utc
 from taxilake.sources import bronze as bronze_source
@@ -480,3 +482,9 @@ def zone_month_change(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.zone_change(
         silver(spark, folder), ("2023-01-01", "2023-02-01"), cleaning.clean_trips(next_trips(spark, folder)), ("2023-02-01", "2023-02-08")
     )
+
+
+def daily_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for each day of the first week of February 2023, made from the days before and scored afterwards."""
+    both = silver(spark, folder).unionByName(cleaning.clean_trips(next_trips(spark, folder)))
+    return daily_forecast.run_days(both, fresh_folder(spark, "daily"), dt.date(2023, 2, 1), dt.date(2023, 2, 7))
