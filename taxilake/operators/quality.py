@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilake.functions.numbers import fixed_text, percent
+from taxilake.operators import hash_marks
 from taxilake.operators.cleaning import (
     BRONZE_DURATION_SQL,
     TRIP_DURATION_SQL,
@@ -113,27 +114,39 @@ def duplicate_trip_report(bronze: DataFrame, broadcast_max_rows: int = 1_000_000
     return groups.where(F.col("copies") >= 2)
 
 
+def _comparable(trips: DataFrame) -> DataFrame:
+    """``trips`` with one form of NaN and of zero, so that equal rows have equal hashes."""
+    decimals = {f.name for f in trips.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    return trips.select(*[(F.when(F.isnan(c), float("nan")).otherwise(F.col(c) + 0.0)).alias(c) if c in decimals else F.col(c) for c in trips.columns])
+
+
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """Each distinct row once. Only rows that share their hash with another one are moved and compared."""
+    trips = _comparable(trips)
+    row_hash = F.xxhash64(*trips.columns)
+    repeated = trips.groupBy(row_hash.alias("_hash")).count().where("count > 1")
+    several, single = hash_marks.split(trips, row_hash, hash_marks.mark(repeated))
+    return single.unionByName(several.distinct())
+
+
 def delivery_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Trips that two deliveries don't hold equally often, and ``change``: how many more the later one has, negative if fewer.
 
     Rows are the same if all columns are: null equals null, NaN equals NaN, 0.0 equals -0.0. Both deliveries have the same columns.
 
-    Rows are first counted by a hash, which shuffles a few bytes a row. Full rows move only where these counts differ. A second
-    hash is summed up alongside, so that different rows with one hash can't hide each other.
+    Rows are first counted by a hash, which shuffles a few bytes a row. Full rows move only where these counts differ, however
+    many that are. A second hash is summed up alongside, so that different rows with one hash can't hide each other.
     """
     cols = list(earlier.columns)
 
     def signed(delivery: DataFrame, sign: int) -> DataFrame:
-        decimals = {f.name for f in delivery.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-        same = [(F.when(F.isnan(c), float("nan")).otherwise(F.col(c) + 0.0)).alias(c) if c in decimals else F.col(c) for c in cols]
-        return delivery.select(*same, F.lit(sign).alias("_sign"))
+        return _comparable(delivery.select(cols)).withColumn("_sign", F.lit(sign))
 
     rows = signed(earlier, -1).unionByName(signed(later, 1))
     row_hash, other_hash = F.xxhash64(*cols), F.hash(*reversed(cols))
     hashes = rows.groupBy(row_hash.alias("_hash")).agg(F.sum("_sign").alias("_change"), F.sum(F.col("_sign") * other_hash.cast("long")).alias("_check"))
-    differing = checkpointed(hashes.where("_change != 0 OR _check != 0").select("_hash"))
-    changed = rows.join(differing, row_hash == F.col("_hash"), "left_semi").groupBy(*cols).agg(F.sum("_sign").alias("change"))
-    return changed.where("change != 0")
+    differing, _ = hash_marks.split(rows, row_hash, hash_marks.mark(hashes.where("_change != 0 OR _check != 0")))
+    return differing.groupBy(*cols).agg(F.sum("_sign").alias("change")).where("change != 0")
 
 
 # Reference SQL (DuckDB) for the accounting queries.

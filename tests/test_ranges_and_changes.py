@@ -7,10 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from taxilake import queries
-from taxilake.operators import sketches
+from taxilake.operators import hash_marks, sketches
 from taxilake.operators.fleet import burst_parts, join_bursts, zone_turnaround
 from taxilake.operators.cleaning import clean_trips
-from taxilake.operators.quality import delivery_changes
+from taxilake.operators.quality import delivery_changes, distinct_trips
 from taxilake.streaming import trips as streams
 from trip_rows import bronze, trip
 
@@ -48,6 +48,28 @@ def test_changes_between_deliveries_equal_both_differences(spark, data_root):
     assert turned.exceptAll(found).count() == 0 and delivery_changes(later, later).count() == 0
 
 
+def test_rows_are_picked_by_hash_without_moving_the_others(spark, capsys):
+    rows = spark.range(-20_000, 20_000, numPartitions=4).withColumn("name", F.col("id").cast("string"))
+    value = F.xxhash64("id")
+    wanted = rows.where("id % 3 = 0")
+    found, others = hash_marks.split(rows, value, hash_marks.mark(wanted.select(value.alias("_hash"))))
+    assert wanted.exceptAll(found).count() == 0 and found.count() <= wanted.count() + 100
+    assert found.unionByName(others).exceptAll(rows).count() == 0 and found.count() + others.count() == rows.count()
+    none, every = hash_marks.split(rows, value, hash_marks.mark(wanted.where("id IS NULL").select(value.alias("_hash"))))
+    assert none.count() == 0 and every.count() == rows.count()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_distinct_trips_are_those_of_spark(spark, data_root):
+    trips = spark.read.parquet(f"{data_root}/odd/taxi_trips.parquet")
+    nan, zero, other = (trips.limit(40).withColumn("tip_amount", F.lit(value)) for value in (float("nan"), 0.0, -0.0))
+    trips = trips.union(nan).union(nan).union(zero).union(other)
+    found, expected = distinct_trips(trips), trips.distinct()
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+
+
 def test_bursts_grow_and_join_as_late_trips_arrive(spark, scratch_dir):
     # Made-up arrivals: the third closes the gap between two earlier runs, to the second.
     minutes = [[0, 5, 40], [15, 30], [25, 25, 100], [10]]
