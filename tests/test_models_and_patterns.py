@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from taxilake import queries
-from taxilake.operators.learning import TEST_END, TEST_START, TRAIN_START, load_model
+from taxilake.operators.learning import TEST_END, TEST_START, TRAIN_START, load_model, spread
 
 
 def _split_counts(rows, target):
@@ -44,6 +44,15 @@ def test_saved_model_scores_new_trips(spark, data_root, scratch_dir):
     assert scored.count() == silver.count()
 
 
+def test_training_rows_lie_in_partitions_of_bounded_size(spark):
+    rows = spark.range(10_000, numPartitions=2)
+    assert spread(rows, 5_000) is rows
+    sizes = [len(part) for part in spread(rows, 900).rdd.glom().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1_000
+    assert spread(rows, 900).distinct().count() == 10_000
+    assert spread(rows.where("id < 0"), 900).count() == 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_zone_clusters_cover_each_zone_once(spark, data_root, scale):
     folder = str(data_root / scale)
