@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,18 +121,24 @@ def compact(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES) -> in
     """
     before = latest_version(spark, _lists(table))
     files = _list(spark, before)
-    sizes = files.select("path", "bytes", ZONE).distinct().groupBy(ZONE).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
-    needed = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1))
-    scattered = sizes.where(F.col("files") > needed).select(F.col(ZONE).alias("_zone"), needed.alias("_files")).checkpoint()
-    zones = scattered.count()
+    stored = files.groupBy("path", "bytes", ZONE).agg(F.sum("rows").alias("rows"))
+    sizes = stored.groupBy(ZONE).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
+    # Small files are mostly footers, so a zone with few trips needs no more than its share of all bytes.
+    row_bytes = stored.agg(F.sum("bytes") / F.sum("rows")).first()[0] or 0.0
+    needed = F.greatest(F.ceil(F.least(F.col("bytes"), F.col("rows") * row_bytes) / file_bytes), F.lit(1))
+    scattered = sizes.where(F.col("files") > needed).select(F.col(ZONE).alias("_zone"), needed.alias("_files"))
+    # One row a zone: merged files are numbered through, zone by zone.
+    through = F.sum("_files").over(Window.orderBy("_zone"))
+    scattered = scattered.withColumn("_first", through - F.col("_files")).checkpoint()
+    zones, merged_files = scattered.agg(F.count("*"), F.sum("_files")).first()
     if not zones:
         return 0
     same = F.col(ZONE).eqNullSafe(F.col("_zone"))
     old = files.join(scattered, same, "left_semi")
     trips = _read(spark, table, old)
-    # All rows of a zone go to one task, or to as many as the zone needs files.
-    share = F.pmod(F.xxhash64(*trips.columns), F.col("_files"))
-    dealt = trips.join(scattered, same).withColumn("_share", share).repartition(ZONE, "_share").select(trips.columns)
+    # Each merged file has a task of its own, which never sorts more rows than one file holds.
+    number = F.col("_first") + F.pmod(F.xxhash64(*trips.columns), F.col("_files"))
+    dealt = trips.join(F.broadcast(scattered), same).repartitionById(merged_files, number.cast("int")).select(trips.columns)
     merged = _store(dealt, table)
     if _digest(_read(spark, table, merged)) != _digest(trips):
         raise RuntimeError("Silver not compacted: the merged files differ from the old ones")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,17 @@ def test_large_zones_keep_several_files_and_a_loss_stops_the_merging(spark, scra
     assert rows(silver_files.read_trips(spark, table)) == before
 
 
+def test_no_task_merges_more_than_one_file(spark, scratch_dir):
+    table = str(scratch_dir / "silver")
+    zones = [None, *range(1, 12)]
+    for day in (1, 2):
+        silver_files.load_file(bronze(spark, made_up(day, zones)), table, f"day {day}")
+    assert silver_files.compact(spark, table) == len(zones)
+    merged = [r.path for r in silver_files.listed_files(spark, table).select("path").distinct().collect()]
+    tasks = {re.search(r"part-(\d+)", path)[1] for path in merged}
+    assert len(merged) == len(tasks) == len(zones)
+
+
 def test_a_second_writer_fails(spark, scratch_dir, monkeypatch):
     table = str(scratch_dir / "silver")
     silver_files.load_file(bronze(spark, made_up(1, [4])), table, "a")
