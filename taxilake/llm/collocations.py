@@ -42,8 +42,10 @@ HASH_BITS = 40
 CATALOGUE = "shard bigint, file string, lang string, words bigint"
 #: Words of the corpus whose phrases one task adds up at a time.
 BUCKET_WORDS = 4_000_000
-COUNTED = "bucket int, shard bigint, hashes binary, counts binary"
-FREQUENT = "shard bigint, hashes binary"
+COUNTED = "bucket int, shard bigint, size int, hashes binary, counts binary"
+#: A bit for each hash that a shard had sent, set if it is frequent.
+FREQUENT = "shard bigint, size int, bucket int, marks binary"
+MARKED = pa.schema([("shard", pa.int64()), ("size", pa.int32()), ("bucket", pa.int32()), ("marks", pa.binary())])
 
 # What a byte does: belongs to a word, divides words, or ends a phrase.
 _WORD, _BLANK, _STOP = 0, 1, 2
@@ -220,37 +222,52 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[t
     return groupby((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))), itemgetter(0))
 
 
-def _counts(shard: int, found: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The hashes of a shard's phrases and their counts, a row for each bucket of neighbouring hashes."""
+def _dealt(found: np.ndarray, buckets: int) -> tuple[np.ndarray, dict[int, slice]]:
+    """The order of ``found`` hashes by value, and which part of it belongs to each bucket of neighbouring hashes."""
     order = np.argsort(found)
-    found, counts = found[order].astype(np.int64), counts[order]
-    bucket = found * buckets >> HASH_BITS
+    bucket = found[order].astype(np.int64) * buckets >> HASH_BITS
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(found))
-    spans = list(zip(cuts, cuts[1:]))
+    return order, {int(bucket[a]): slice(a, b) for a, b in zip(cuts, cuts[1:])}
+
+
+def _counts(shard: int, size: int, found: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The hashes of a shard's phrases of one size and their counts, a row for each bucket."""
+    order, parts = _dealt(found, buckets)
+    found, counts = found[order].astype(np.int64), counts[order]
     columns = [
-        pa.array(bucket[cuts[:-1]], pa.int32()), pa.array([shard] * len(spans), pa.int64()),
-        pa.array([_packed(np.diff(found[a:b], prepend=0)) for a, b in spans], pa.binary()), pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary()),
+        pa.array(list(parts), pa.int32()), pa.repeat(pa.scalar(shard, pa.int64()), len(parts)), pa.repeat(pa.scalar(size, pa.int32()), len(parts)),
+        pa.array([_packed(np.diff(found[p], prepend=0)) for p in parts.values()], pa.binary()), pa.array([_packed(counts[p]) for p in parts.values()], pa.binary()),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["bucket", "shard", "hashes", "counts"])
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "shard", "size", "hashes", "counts"])
 
 
 def _frequent(counted: DataFrame, buckets: int, least: int) -> DataFrame:
-    """Of each shard's hashes those that occur ``least`` times or more in all shards together."""
+    """Which of each shard's hashes occur ``least`` times or more in all shards together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _groups(batches):
-            shards, hashes, counts = zip(*((shard, np.cumsum(_unpacked(h)), _unpacked(c)) for _, shard, h, c in rows))
+        for bucket, rows in _groups(batches):
+            shards, sizes, hashes, counts = zip(*((shard, size, np.cumsum(_unpacked(h)), _unpacked(c)) for _, shard, size, h, c in rows))
             _, places = np.unique(np.concatenate(hashes), return_inverse=True)
             often = (np.bincount(places, np.concatenate(counts)) >= least)[places]
-            kept = [h[o] for h, o in zip(hashes, np.split(often, np.cumsum([len(h) for h in hashes])[:-1]))]
-            some = [(shard, _packed(np.diff(k, prepend=0))) for shard, k in zip(shards, kept) if len(k)]
-            yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in some], pa.int64()), pa.array([k for _, k in some], pa.binary())], ["shard", "hashes"])
+            parts = np.split(often, np.cumsum([len(h) for h in hashes])[:-1])
+            some = [(shard, size, bucket, zstandard.compress(np.packbits(part).tobytes())) for shard, size, part in zip(shards, sizes, parts) if part.any()]
+            yield pa.RecordBatch.from_pylist([dict(zip(MARKED.names, row)) for row in some], MARKED)
 
     return counted.repartition(min(buckets, 10_000), "bucket").sortWithinPartitions("bucket").mapInArrow(run, FREQUENT)
 
 
+def _marked(found: np.ndarray, marks: dict[int, bytes], buckets: int) -> np.ndarray:
+    """Whether each of the ``found`` hashes is frequent, by the marks of every bucket that has frequent ones."""
+    order, parts = _dealt(found, buckets)
+    kept = np.zeros(len(found), bool)
+    for bucket, packed in marks.items():
+        places = order[parts[bucket]]
+        kept[places] = np.unpackbits(np.frombuffer(zstandard.decompress(packed), np.uint8), count=len(places))
+    return kept
+
+
 def frequent_parts(catalogue: DataFrame, folder: str, buckets: int, least: int) -> DataFrame:
-    """Hashes of the words and pairs in each shard that occur ``least`` times or more in all shards together."""
+    """Which words and pairs in each shard occur ``least`` times or more in all shards together."""
     source = qualified(catalogue.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,36 +278,39 @@ def frequent_parts(catalogue: DataFrame, folder: str, buckets: int, least: int)
                 hashes, intervals = index.hashes(), index.single()
                 for size in (1, 2):
                     words, counts = index.phrases(intervals, size)
-                    yield _counts(shard, _joined(hashes, words), counts, buckets)
+                    yield _counts(shard, size, _joined(hashes, words), counts, buckets)
                     intervals = index.extend(intervals)
 
     return _frequent(_files(catalogue).mapInArrow(run, COUNTED), buckets, least)
 
 
-def _extended(index: WordIndex, frequent: np.ndarray, hashed: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
-    """(size, hashes, words by position, counts) of the phrases of each size whose parts are ``frequent``.
+def _extended(index: WordIndex, marks: dict[int, dict[int, bytes]], hashed: int, buckets: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """(size, hashes, words by position, counts) of the phrases of each size whose parts are frequent.
 
-    Phrases of up to ``hashed`` words have to be ``frequent`` themselves.
+    Phrases of up to ``hashed`` words have to be frequent themselves, by the marks of each size and bucket.
     """
     hashes, intervals = index.hashes(), index.single()
     for size in range(1, LONGEST + 1):
         words, counts = index.phrases(intervals, size)
         found = _joined(hashes, words)
-        kept = np.isin(found, frequent) if size <= hashed else np.ones(len(found), bool)
+        kept = _marked(found, marks.get(size, {}), buckets) if size <= hashed else np.ones(len(found), bool)
         yield size, found[kept], [w[kept] for w in words], counts[kept]
-        intervals = index.extend(intervals, np.append(False, kept))
+        # Marks are for all pairs, those of rare words included.
+        intervals = index.extend(intervals, np.append(False, kept) if size > 1 else None)
 
 
-def _from_shards(marks: DataFrame, source: str, schema: str, function: Callable[[int, WordIndex, np.ndarray], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """What ``function`` makes of each shard's number, its index and its frequent hashes (shard, hashes)."""
+def _from_shards(marks: DataFrame, source: str, schema: str, function: Callable[[int, WordIndex, dict], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What ``function`` makes of each shard's number, its index and its marks by size and bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = open_storage(source)
         listed = pq.read_table(f"{root}/catalogue", columns=["shard", "file"], filesystem=storage)
         files = dict(zip(listed["shard"].to_pylist(), listed["file"].to_pylist()))
         for shard, rows in _groups(batches):
-            frequent = np.concatenate([np.cumsum(_unpacked(hashes)) for _, hashes in rows]).astype(np.uint64)
-            yield from function(shard, WordIndex.load(storage, f"{root}/{files[shard]}"), frequent)
+            own: dict[int, dict[int, bytes]] = {}
+            for _, size, bucket, packed in rows:
+                own.setdefault(size, {})[bucket] = packed
+            yield from function(shard, WordIndex.load(storage, f"{root}/{files[shard]}"), own)
 
     return marks.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema)
 
@@ -300,14 +320,14 @@ def count_phrases(catalogue: DataFrame, folder: str, least: int) -> DataFrame:
     source = qualified(catalogue.sparkSession, folder)
     buckets = (catalogue.agg(F.sum("words")).first()[0] or 0) // BUCKET_WORDS + 1
 
-    def triples(shard: int, index: WordIndex, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for size, found, _, counts in _extended(index, frequent, 2):
+    def triples(shard: int, index: WordIndex, marks: dict) -> Iterator[pa.RecordBatch]:
+        for size, found, _, counts in _extended(index, marks, 2, buckets):
             if size == 3:
-                yield _counts(shard, found, counts, buckets)
+                yield _counts(shard, size, found, counts, buckets)
                 return
 
-    def report(_: int, index: WordIndex, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for size, _, words, counts in _extended(index, frequent, 3):
+    def report(_: int, index: WordIndex, marks: dict) -> Iterator[pa.RecordBatch]:
+        for size, _, words, counts in _extended(index, marks, 3, buckets):
             phrase = pc.binary_join_element_wise(*(index.words.take(pa.array(w - 1)) for w in words), b" ")
             langs = index.langs.take(pa.array(words[0] - 1))
             yield pa.RecordBatch.from_arrays([langs, phrase, pa.repeat(pa.scalar(size, pa.int32()), len(phrase)), pa.array(counts)], ["lang", "phrase", "size", "count"])
@@ -338,8 +358,9 @@ def mine_collocations(documents: DataFrame, folder: str, least: int = 30, most:
     candidates = counts.where("size > 1").select("lang", "phrase", "size", F.col("count").alias("a"))
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     cuts = cuts.withColumns({"left": part(F.lit(1), F.col("k")), "right": part(F.col("k") + 1, F.col("size") - F.col("k"))})
+    # Phrases are many, though Spark takes them for as few as the catalogue's rows: never send them all to every task.
     for side, name in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("count").alias(name)), ["lang", side])
+        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("count").alias(name)).hint("merge"), ["lang", side])
     score = F.expr(f"CAST(CAST(a AS {exact}) * {scale} AS {exact}) div (CAST(l AS {exact}) + r)").cast("long")
     weakest = cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
 
@@ -348,7 +369,7 @@ def mine_collocations(documents: DataFrame, folder: str, least: int = 30, most:
     inner = candidates.where("size > 2").withColumn("place", F.explode(places))
     around = inner.select("lang", part(F.col("place.s"), F.col("place.m")).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("around"))
     covered = F.col("around").cast(exact) * 100 >= F.col("a").cast(exact) * within
-    kept = weakest.join(around, ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False)))
+    kept = weakest.join(around.hint("merge"), ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False)))
 
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)

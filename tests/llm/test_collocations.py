@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import zstandard
 
 from taxilake.llm import collocations
 from taxilake.llm.collocations import mine_collocations
@@ -58,6 +60,22 @@ def test_phrases_match_counts_of_all_phrases(spark, scratch_dir, monkeypatch, sh
     assert sorted(tuple(r) for r in found.collect()) == slow_phrases(rows, 30, 40)
 
 
+def test_no_task_gets_all_phrases(spark, scratch_dir, capsys):
+    rows = spark.createDataFrame([("en", "oak elm fir ash. " * 40)], "lang string, text string")
+    mine_collocations(rows, f"{scratch_dir}/index").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert len(joins) == 4 and not [line for line in joins if "Broadcast" in line and ("phrase" in line or "left" in line or "right" in line)]
+
+
+def test_shards_learn_which_hashes_are_frequent_by_bits():
+    found = np.array([7, 1 << 39, 3, 7, (1 << 40) - 1], np.uint64)
+    order, parts = collocations._dealt(found, 4)
+    assert found[order].tolist() == sorted(found.tolist()) and list(parts) == [0, 2, 3]
+    bits = {0: [False, True, True], 3: [True]}
+    marks = {bucket: zstandard.compress(np.packbits(b).tobytes()) for bucket, b in bits.items()}
+    assert collocations._marked(found, marks, 4).tolist() == [True, False, False, True, True]
+
+
 def test_nothing_to_count(spark, scratch_dir):
     none = spark.createDataFrame([], "lang string, text string")
     assert mine_collocations(none, f"{scratch_dir}/none").count() == 0
