@@ -8,6 +8,7 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxilake import queries
 from taxilake.operators.learning import TEST_END, TEST_START, TRAIN_START, load_model, spread
@@ -53,6 +54,11 @@ def test_training_rows_lie_in_partitions_of_bounded_size(spark):
     assert spread(rows.where("id < 0"), 900).count() == 0
 
 
+def test_a_training_step_reads_at_most_half_a_million_rows_at_once(spark):
+    dealt = spread(spark.range(1_200_000, numPartitions=2)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 1_200_000 and max(r["count"] for r in dealt) <= 500_000
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_zone_clusters_cover_each_zone_once(spark, data_root, scale):
     folder = str(data_root / scale)
