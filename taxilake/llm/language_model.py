@@ -210,19 +210,19 @@ def _first_weights(counts: np.ndarray) -> tuple[Weights, Weights]:
 
 
 def _slices(layer: Weights, out: Weights, read: int) -> pa.RecordBatch:
-    """All weights in a row, each times the tokens ``read``, cut into numbered slices."""
-    flat = np.concatenate([w.ravel() for part in (layer, out) for w in part.values()]) * np.float64(read)
+    """All weights in a row, cut into numbered slices, with the tokens ``read`` as their weight in the mean."""
+    flat = np.concatenate([w.ravel() for part in (layer, out) for w in part.values()]).astype(np.float32, copy=False)
     cut = [flat[at : at + SLICE].tobytes() for at in range(0, len(flat), SLICE)]
     return pa.RecordBatch.from_arrays([pa.array(range(len(cut)), pa.int32()), pa.array([read] * len(cut), pa.int64()), pa.array(cut, pa.binary())], ["slice", "read", "weights"])
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of each slice over all copies."""
+    """The sum of each slice over all copies, each times the tokens it has read."""
     reads, sums = Counter(), {}
     for batch in batches:
         for number, read, weights in zip(*(c.to_pylist() for c in batch.columns)):
             reads[number] += read
-            sums[number] = sums.get(number, 0) + np.frombuffer(weights)
+            sums[number] = sums.get(number, 0) + np.frombuffer(weights, np.float32) * np.float64(read)
     columns = [pa.array(list(sums), pa.int32()), pa.array([reads[i] for i in sums], pa.int64()), pa.array([w.tobytes() for w in sums.values()], pa.binary())]
     yield pa.RecordBatch.from_arrays(columns, ["slice", "read", "weights"])
 

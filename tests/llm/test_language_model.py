@@ -66,6 +66,17 @@ def test_gradients_match_differences():
         weights[place] -= 1e-5
 
 
+def test_copies_are_averaged_by_the_tokens_they_read_and_sent_in_single_precision():
+    copies = [lm._first_weights(np.arange(1.0, SYMBOLS + n)) for n in (1, 0)]
+    sent = [lm._slices(layer, out, read) for (layer, out), read in zip(copies, (3, 5))]
+    flat = [np.concatenate([w.ravel() for part in copy for w in part.values()]) for copy in copies]
+    assert [sum(map(len, s["weights"].to_pylist())) for s in sent] == [4 * len(f) for f in flat]
+    (added,) = lm._added(iter(sent))
+    found = np.concatenate([np.frombuffer(w) for w in added["weights"].to_pylist()])
+    assert set(added["read"].to_pylist()) == {8}
+    assert np.array_equal(found, flat[0] * np.float64(3) + flat[1] * np.float64(5))
+
+
 def test_windows_carry_the_state():
     layer, out = lm._first_weights(np.ones(SYMBOLS))
     out["classes"] += np.random.default_rng(2).normal(0, 1, out["classes"].shape).astype(np.float32)
