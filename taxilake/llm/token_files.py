@@ -18,10 +18,11 @@ import hashlib
 import re
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -41,8 +42,48 @@ CATALOGUE = "part int, place int, file string, documents bigint, tokens bigint,
 KEPT_WORDS = 500_000
 #: Where a text may be cut without changing its ids: at blanks, and after letters that another ASCII sign ends.
 WORDS = re.compile(r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[\x00-@\[-`{-\x7f]|$)|[^ \n\t]+")
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+LETTERS_ONLY = re.compile(f"[{LETTERS}]+")
 #: Characters cut into words at once, and words whose ids are looked up together.
-STRETCH, WORDS_TOGETHER = 1 << 20, 200_000
+STRETCH, WORDS_TOGETHER = 1 << 20, 600_000
+
+
+class LetterWords:
+    """Encodes words of Latin letters alone by the tokenizer's vocabulary, without its rules for blanks and signs.
+
+    Works only for tokenizers that spell such words letter by letter and mark where words end; others are not ``usable``.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        suffix = getattr(model, "end_of_word_suffix", None)
+
+        def spelled(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return "\n".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+        spellings = {letter: spelled(letter) for letter in LETTERS}
+        made = set("".join(spellings.values()))
+        # Letters that others are spelled with come first, so that no spelling is changed again.
+        self.changes = sorted(((a, b) for a, b in spellings.items() if a != b), key=lambda change: change[0] not in made)
+        added = any(LETTERS_ONLY.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        self.usable = bool(suffix) and not added and self._spell(LETTERS * 2) == spelled(LETTERS * 2)
+        self.vocabulary = Tokenizer(model)
+        self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        if self.usable:
+            self.ends[[i for token, i in self.vocabulary.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _spell(self, words: str) -> str:
+        for letter, spelling in self.changes:
+            words = words.replace(letter, spelling)
+        return words
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids end."""
+        spelled = self._spell("\n".join(words)).split("\n")
+        (encoding,) = self.vocabulary.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int64)
+        return ids, np.flatnonzero(self.ends[ids]) + 1
 
 
 class WordEncoder:
@@ -51,14 +92,34 @@ class WordEncoder:
     def __init__(self, tokenizer: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.letter_words = LetterWords(self.tokenizer)
         self.kind = np.dtype("<u2" if max(end_id, self.tokenizer.get_vocab_size()) < 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, self.kind).tobytes()
-        cuts = (np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1)) * self.kind.itemsize).tolist()
+    def _learn(self, strings: list[str]) -> None:
+        """Keep the ids of ``strings`` without blanks, put together from those of their words."""
+        plain = set(filter(LETTERS_ONLY.fullmatch, strings))
+        cut = {string: WORDS.findall(string) for string in strings if string not in plain}
+        words = [word for word in set().union(*cut.values()) - plain if word not in self.known]
+        if self.letter_words.usable:
+            plain.update(filter(LETTERS_ONLY.fullmatch, words))
+            letters = list(plain)
+            ids, ends = self.letter_words.encode(letters) if letters else ([], [])
+            if len(ends) == len(letters):  # else the vocabulary lacks a letter
+                self._keep(letters, ids, [0, *ends])
+                plain.clear()
+        words = [word for word in {*words, *plain} if word not in self.known]
+        if words:
+            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            self._keep(words, encoding.ids, np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1)))
+        for string, words in cut.items():
+            if len(words) != 1:
+                self.known[string] = b"".join(map(self.known.__getitem__, words))
+
+    def _keep(self, words: list[str], ids: Sequence[int], cuts: Sequence[int]) -> None:
+        packed = np.asarray(ids).astype(self.kind).tobytes()
+        cuts = (np.array(cuts, np.int64) * self.kind.itemsize).tolist()
         self.known.update((word, packed[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -69,25 +130,35 @@ class WordEncoder:
             while end < len(text):
                 end = text.find(" ", at + STRETCH)
                 end = len(text) if end < 0 else end
-                words = WORDS.findall(text, at, end)
-                held.append((words, end == len(text)))
-                at, count = end, count + len(words)
+                stretch = text[at:end].replace("\n", " ").replace("\t", " ")
+                held.append((stretch, end == len(text)))
+                at, count = end, count + stretch.count(" ") + 1
                 if count >= WORDS_TOGETHER:
                     yield from self._packed(held, done)
                     held, count = [], 0
-        yield from self._packed(held, done)
-
-    def _packed(self, held: list[tuple[list[str], bool]], done: list[bytes]) -> Iterator[bytes]:
-        """The texts that end among the stretches of words in ``held``; ``done`` keeps what is known of the one that doesn't."""
-        distinct = set().union(*(words for words, _ in held))
-        new = [word for word in distinct if word not in self.known]
+        if held:
+            yield from self._packed(held, done)
+
+    def _packed(self, held: list[tuple[str, bool]], done: list[bytes]) -> Iterator[bytes]:
+        """The texts that end among the stretches in ``held``; ``done`` keeps what is known of the one that doesn't."""
+        split = pc.split_pattern(pa.array([stretch for stretch, _ in held], pa.large_string()), " ")
+        strings = split.values.dictionary_encode()
+        distinct = strings.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [string for string in distinct if string not in self.known]
         if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new = list(distinct)
+            self.known = {string: self.known[string] for string in distinct if string in self.known}
         if new:
             self._learn(new)
-        for words, last in held:
-            done.extend(map(self.known.__getitem__, words))
+        packed = [self.known[string] for string in distinct]
+        ids, sizes = np.frombuffer(b"".join(packed), self.kind), np.fromiter(map(len, packed), np.int64, len(packed)) // self.kind.itemsize
+        chosen = strings.indices.to_numpy()
+        lengths = sizes[chosen]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        # Where each id of the stretches stands among those of the distinct strings.
+        places = np.repeat((np.cumsum(sizes) - sizes)[chosen] - ends[:-1], lengths) + np.arange(ends[-1])
+        ids, cuts = ids[places], ends[split.offsets.to_numpy()].tolist()
+        for (_, last), start, end in zip(held, cuts, cuts[1:]):
+            done.append(ids[start:end].tobytes())
             if last:
                 yield b"".join([*done, self.end])
                 done.clear()

@@ -5,6 +5,7 @@ import random
 import struct
 
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from taxilake.llm import token_files
 from taxilake.llm.token_files import as_array, read_token_files, write_token_files
@@ -51,6 +52,16 @@ def test_missing_and_repeated_ids_and_no_documents(spark, scratch_dir):
     assert read_token_files(none, f"{scratch_dir}/none").count() == 0
 
 
+def test_words_of_latin_letters_take_the_short_way_to_the_same_ids():
+    rng = random.Random(2)
+    words = ["".join(rng.choice(token_files.LETTERS) for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    short = token_files.LetterWords(Tokenizer.from_file(VOCABULARY))
+    assert short.usable
+    ids, ends = short.encode(words)
+    assert [ids[a:b].tolist() + [1] for a, b in zip([0, *ends], ends)] == plain_ids(words)
+    assert not token_files.LetterWords(Tokenizer(BPE())).usable  # nothing marks where its words end
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(token_files, "KEPT_WORDS", 50)
     monkeypatch.setattr(token_files, "WORDS_TOGETHER", 90)
