@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.llm.batches import from_texts
-from taxilake.llm.recurrent import Adam, Weights, carry_state, layer_gradients, new_layer, run_layer
+from taxilake.llm.recurrent import Adam, Weights, carried_gradients, carry_state, new_layer
 from taxilake.llm.storage import checkpointed
 
 #: Stands for the end of a document in the counts; no word holds white space.
@@ -35,6 +35,8 @@ END = b"\n"
 OTHER = 0
 HIDDEN = 16
 WINDOW, ROWS, TRAINED_ROWS = 64, 1024, 128
+#: Tokens whose chances are worked out at once.
+PIECE = 512
 #: Weights that are added up together when copies of the network are averaged.
 SLICE = 1 << 16
 SLICES = "slice int, read bigint, weights binary"
@@ -84,61 +86,60 @@ def count_words(documents: DataFrame, training: str) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax_at(scores: np.ndarray, targets: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log of each row's softmax at its target, and one over the sum of the row's exponentials, as a column.
 
-
-def predict(out: Weights, states: np.ndarray, targets: np.ndarray, learn: bool = False):
-    """Natural log probability of each target after its state; with ``learn`` also gradients of their negative sum."""
-    classes_held, _, size = out["members"].shape
-    group, place = targets // size, targets % size
-    rows = np.arange(len(targets))
-    classes = _log_softmax(states @ out["classes"] + out["class_bias"])
-    logs = classes[rows, group]
+    With ``learn``, a row of ``scores`` times that number becomes the gradient of the negative log.
+    """
+    if max(scores.max(), -scores.min()) > 80:  # beyond that, exponentials leave single precision
+        scores -= scores.max(axis=1, keepdims=True)
+    at, flat = np.arange(0, scores.size, scores.shape[1]) + targets, scores.reshape(-1)
+    chosen = flat.take(at)
+    sums = np.exp(scores, out=scores) @ np.ones(scores.shape[1], scores.dtype)
     if learn:
-        grads = {name: np.zeros_like(w) for name, w in out.items()}
-        error = np.exp(classes)
-        error[rows, group] -= 1
-        grads["classes"], grads["class_bias"] = states.T @ error, error.sum(axis=0)
-        towards = error @ out["classes"].T
-    order = np.argsort(group.astype(np.uint16), kind="stable")
-    ends = np.cumsum(np.bincount(group, minlength=classes_held))
-    for number, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
-        if start == end:
-            continue
-        chosen = order[start:end]
-        members = _log_softmax(states[chosen] @ out["members"][number] + out["member_bias"][number])
-        logs[chosen] += members[np.arange(end - start), place[chosen]]
-        if learn:
-            error = np.exp(members)
-            error[np.arange(end - start), place[chosen]] -= 1
-            grads["members"][number], grads["member_bias"][number] = states[chosen].T @ error, error.sum(axis=0)
-            towards[chosen] += error @ out["members"][number].T
-    return (logs, grads, towards) if learn else logs
-
+        flat[at] -= sums
+    return chosen - np.log(sums), 1 / sums[:, None]
 
-def _target_logs(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Log of each column's softmax at its target; ``scores`` is overwritten."""
-    scores -= scores.max(axis=0)
-    chosen = scores[targets, np.arange(len(targets))]
-    return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
 
+def predict(out: Weights, states: np.ndarray, targets: np.ndarray, learn: bool = False):
+    """Natural log probability of each target after its state; with ``learn`` also gradients of their negative sum.
 
-def chances(out: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """What :func:`predict` returns, for states that are columns."""
-    classes_held, _, size = out["members"].shape
+    Targets are taken by class, in pieces whose scores stay in a processor's cache.
+    """
+    classes_held, hidden, size = out["members"].shape
     order = np.argsort((targets // size).astype(np.uint16), kind="stable")
-    states, group, place = states.take(order, axis=1), targets[order] // size, targets[order] % size
-    logs = _target_logs(out["classes"].T @ states + out["class_bias"][:, None], group)
-    ends = np.cumsum(np.bincount(group, minlength=classes_held))
-    for number, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
-        if start < end:
-            members = out["members"][number].T @ states[:, start:end] + out["member_bias"][number][:, None]
-            logs[start:end] += _target_logs(members, place[start:end])
-    result = np.empty_like(logs)
-    result[order] = logs
-    return result
+    group, place = np.divmod(targets[order], size)
+    # A last one in each state takes up the biases.
+    states = np.concatenate([states[order], np.ones((len(order), 1), states.dtype)], axis=1)
+    classes = np.concatenate([out["classes"], out["class_bias"][None]])
+    members = np.concatenate([out["members"], out["member_bias"][:, None]], axis=1)
+    logs = np.empty(len(order), np.result_type(states, members))
+    if learn:
+        towards, class_sums, member_sums = np.empty((len(order), hidden), logs.dtype), np.zeros_like(classes), np.zeros_like(members)
+    for at in range(0, len(order), PIECE):
+        piece = slice(at, at + PIECE)
+        here, groups = states[piece], group[piece]
+        cuts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(here)]
+        spans = [(number, slice(start, end)) for number, start, end in zip(groups[cuts[:-1]].tolist(), cuts, cuts[1:])]
+        by_class, within = here @ classes, np.empty((len(here), size), logs.dtype)
+        for number, span in spans:
+            np.matmul(here[span], members[number], out=within[span])
+        (class_logs, class_share), (member_logs, member_share) = _softmax_at(by_class, groups, learn), _softmax_at(within, place[piece], learn)
+        logs[piece] = class_logs + member_logs
+        if learn:
+            class_sums += (here * class_share).T @ by_class
+            shared, back = here * member_share, np.empty((len(here), hidden), logs.dtype)
+            for number, span in spans:
+                member_sums[number] += shared[span].T @ within[span]
+                np.matmul(within[span], out["members"][number].T, out=back[span])
+            towards[piece] = by_class @ out["classes"].T * class_share + back * member_share
+    placed = np.empty_like(logs)
+    placed[order] = logs
+    if not learn:
+        return placed
+    flow = np.empty_like(towards)
+    flow[order] = towards
+    return placed, {"classes": class_sums[:-1], "class_bias": class_sums[-1], "members": member_sums[:, :-1], "member_bias": member_sums[:, -1]}, flow
 
 
 def _windows(sequences: list[np.ndarray], start: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -168,10 +169,10 @@ def score_sequences(layer: Weights, out: Weights, sequences: list[np.ndarray], s
         state = np.zeros((HIDDEN, len(chosen)), np.float32)
         for read, wanted, mask in _windows([sequences[i] for i in chosen], start):
             live = read.shape[1]
-            states = carry_state(layer, read, state[:, :live])
+            states, _ = carry_state(layer, read, state[:, :live])
             state, places = states[-1], np.flatnonzero(mask)
-            after = states[1:].swapaxes(0, 1).reshape(HIDDEN, -1).take(places, axis=1)
-            scores[chosen[:live]] += np.bincount(places % live, chances(out, after, wanted.ravel()[places]), live)
+            after, wanted = states[1:].swapaxes(1, 2).reshape(-1, HIDDEN)[places], wanted.ravel()[places]
+            scores[chosen[:live]] += np.bincount(places % live, predict(out, after, wanted), live)
     return scores
 
 
@@ -180,18 +181,20 @@ def train_sequences(layer: Weights, out: Weights, sequences: list[np.ndarray], s
     steps, order = (Adam(rate), Adam(rate)), sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
     for at in range(0, len(order), TRAINED_ROWS):
         chosen = order[at : at + TRAINED_ROWS]
-        state = np.zeros((len(chosen), HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, len(chosen)), np.float32)
         for read, wanted, mask in _windows([sequences[i] for i in chosen], start):
             # Only the symbols that are read have gradients.
-            there, places = np.unique(read, return_inverse=True)
-            part, read = {**layer, "inputs": layer["inputs"][there]}, places.reshape(read.shape)
-            states, kept = run_layer(part, read, state[: read.shape[1]])
+            there, numbers = np.unique(read, return_inverse=True)
+            part, read = {**layer, "inputs": layer["inputs"][there]}, numbers.reshape(read.shape)
+            states, kept = carry_state(part, read, state[:, : read.shape[1]], learn=True)
             state = states[-1]
-            _, grads, towards = predict(out, states[1:][mask], wanted[mask], learn=True)
-            flow = np.zeros((*mask.shape, HIDDEN), np.float32)
-            flow[mask] = towards / len(towards)
-            steps[0].step(layer, layer_gradients(part, read, states, kept, flow), {"inputs": there})
-            steps[1].step(out, {name: (g / len(towards)).astype(np.float32) for name, g in grads.items()})
+            places = np.flatnonzero(mask)
+            _, grads, towards = predict(out, states[1:].swapaxes(1, 2).reshape(-1, HIDDEN)[places], wanted.ravel()[places], learn=True)
+            flow = np.zeros((mask.size, HIDDEN), np.float32)
+            flow[places] = towards / len(towards)
+            flow = np.ascontiguousarray(flow.reshape(*mask.shape, HIDDEN).swapaxes(1, 2))
+            steps[0].step(layer, carried_gradients(part, read, states, kept, flow), {"inputs": there})
+            steps[1].step(out, {name: g / np.float32(len(towards)) for name, g in grads.items()})
 
 
 def _first_weights(counts: np.ndarray) -> tuple[Weights, Weights]:
@@ -233,7 +236,7 @@ def _unrolled(flat: np.ndarray, like: Weights) -> Weights:
 
 
 def _sequence(words: list[bytes], symbols: dict[bytes, int]) -> np.ndarray:
-    return np.array([symbols.get(w, OTHER) for w in words], np.int64)
+    return np.fromiter(map(symbols.get, words, repeat(OTHER)), np.int64, len(words))
 
 
 def train_network(documents: DataFrame, symbols: dict[bytes, int], counts: np.ndarray, rounds: int = 3, rate: float = 0.01, task_rows: int = 2000, most_tasks: int = 512):

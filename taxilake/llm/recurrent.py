@@ -41,8 +41,25 @@ def run_layer(layer: Weights, symbols: np.ndarray, state: np.ndarray) -> tuple[n
     return states, kept
 
 
-def carry_state(layer: Weights, symbols: np.ndarray, state: np.ndarray) -> np.ndarray:
-    """States (time + 1, hidden, rows), as those of :func:`run_layer`, for scoring only.
+def layer_gradients(layer: Weights, symbols: np.ndarray, states: np.ndarray, kept: list, towards: np.ndarray) -> Weights:
+    """Gradients of the layer's weights, ``towards`` being those of its states after each step."""
+    grads = {name: np.zeros_like(w) for name, w in layer.items()}
+    flow = np.zeros_like(states[0])
+    for t in range(len(symbols) - 1, -1, -1):
+        update, reset, new, own = kept[t]
+        flow = flow + towards[t]
+        d_new = flow * (1 - update) * (1 - new * new)
+        d_update = flow * (states[t] - new) * update * (1 - update)
+        d_reset = d_new * own * reset * (1 - reset)
+        through = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
+        np.add.at(grads["inputs"], symbols[t], np.concatenate([d_update, d_reset, d_new], axis=1))
+        grads["steps"] += states[t].T @ through
+        flow = flow * update + through @ layer["steps"].T
+    return grads
+
+
+def carry_state(layer: Weights, symbols: np.ndarray, state: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """States (time + 1, hidden, rows), as those of :func:`run_layer`; and, with ``learn``, what :func:`carried_gradients` needs.
 
     Rows lie along the last axis, so that each step works on long unbroken runs of memory.
     """
@@ -52,35 +69,56 @@ def carry_state(layer: Weights, symbols: np.ndarray, state: np.ndarray) -> np.nd
     inputs, steps = layer["inputs"] * halves, np.ascontiguousarray((layer["steps"] * halves).T)
     states = np.empty((len(symbols) + 1, *state.shape), np.float32)
     states[0] = state
+    # Update and reset gates, the state's share in the new one, the new state.
+    kept = np.empty((len(symbols) if learn else 1, 4 * size, state.shape[1]), np.float32)
     for t, now in enumerate(symbols):
-        given, own = np.ascontiguousarray(inputs.take(now, axis=0).T), steps @ states[t]
-        gates, new = given[: 2 * size], own[2 * size :]
-        gates += own[: 2 * size]
+        given, here = np.ascontiguousarray(inputs.take(now, axis=0).T), kept[t if learn else 0]
+        gates, new = here[: 2 * size], here[3 * size :]
+        np.matmul(steps, states[t], out=here[: 3 * size])
+        gates += given[: 2 * size]
         np.tanh(gates, out=gates)
         gates *= 0.5
         gates += 0.5
-        new *= gates[size:]
+        np.multiply(here[2 * size : 3 * size], gates[size:], out=new)
         new += given[2 * size :]
         np.tanh(new, out=new)
         states[t + 1] = new + gates[:size] * (states[t] - new)
-    return states
+    return states, kept
 
 
-def layer_gradients(layer: Weights, symbols: np.ndarray, states: np.ndarray, kept: list, towards: np.ndarray) -> Weights:
-    """Gradients of the layer's weights, ``towards`` being those of its states after each step."""
-    grads = {name: np.zeros_like(w) for name, w in layer.items()}
-    flow = np.zeros_like(states[0])
+def carried_gradients(layer: Weights, symbols: np.ndarray, states: np.ndarray, kept: np.ndarray, towards: np.ndarray) -> Weights:
+    """What :func:`layer_gradients` returns, for states of :func:`carry_state`."""
+    size, rows = states.shape[1:]
+    steps, flow = np.roll(layer["steps"], size, axis=1), np.zeros((size, rows), np.float32)
+    # The gradients of what goes into: the new state by way of the state, both gates, the new state.
+    parts = np.empty((len(symbols), 4, size, rows), np.float32)
+    sums = np.zeros((size, 3 * size), np.float32)
     for t in range(len(symbols) - 1, -1, -1):
-        update, reset, new, own = kept[t]
-        flow = flow + towards[t]
-        d_new = flow * (1 - update) * (1 - new * new)
-        d_update = flow * (states[t] - new) * update * (1 - update)
-        d_reset = d_new * own * reset * (1 - reset)
-        through = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
-        np.add.at(grads["inputs"], symbols[t], np.concatenate([d_update, d_reset, d_new], axis=1))
-        grads["steps"] += states[t].T @ through
-        flow = flow * update + through @ layer["steps"].T
-    return grads
+        update, reset, own, new = kept[t].reshape(4, size, rows)
+        part, through = parts[t], parts[t, :3].reshape(3 * size, rows)
+        flow += towards[t]
+        kept_on = flow * update
+        flow -= kept_on
+        np.multiply(new, new, out=part[3])
+        np.subtract(1, part[3], out=part[3])
+        part[3] *= flow
+        np.multiply(part[3], reset, out=part[0])
+        np.subtract(states[t], new, out=part[1])
+        part[1] *= update
+        part[1] *= flow
+        np.subtract(1, reset, out=part[2])
+        part[2] *= own
+        part[2] *= part[0]
+        sums += states[t] @ through.T
+        flow = steps @ through
+        flow += kept_on
+    # All that a symbol adds is summed at once.
+    columns = np.ascontiguousarray(parts[:, 1:].transpose(1, 2, 0, 3)).reshape(3 * size, -1)
+    places, held = symbols.ravel(), len(layer["inputs"])
+    return {
+        "inputs": np.ascontiguousarray(np.array([np.bincount(places, column, held) for column in columns], np.float32).T),
+        "steps": np.roll(sums, -size, axis=1),
+    }
 
 
 class Adam:

@@ -9,6 +9,7 @@ import pytest
 
 from taxilake.llm import language_model as lm
 from taxilake.llm.language_model import HIDDEN, predict, score_documents, score_sequences
+from taxilake.llm.recurrent import run_layer
 
 SYMBOLS = 256
 
@@ -66,6 +67,23 @@ def test_gradients_match_differences():
         weights[place] -= 1e-5
 
 
+def test_pieces_and_far_scores_change_nothing(monkeypatch):
+    rng = np.random.default_rng(6)
+    out = {name: rng.normal(0, 30, w.shape) for name, w in lm._first_weights(np.ones(SYMBOLS))[1].items()}
+    states, targets = rng.uniform(-1, 1, (50, HIDDEN)), rng.integers(0, SYMBOLS, 50)
+    side = out["members"].shape[2]
+    scores = np.stack([states @ out["classes"] + out["class_bias"], [s @ out["members"][g] + out["member_bias"][g] for s, g in zip(states, targets // side)]])
+    assert abs(scores).max() > 100  # single exponentials of these leave single precision
+    wanted = sum(s[np.arange(50), at] - np.logaddexp.reduce(s, axis=1) for s, at in zip(scores, (targets // side, targets % side)))
+    whole = predict(out, states, targets, learn=True)
+    monkeypatch.setattr(lm, "PIECE", 7)
+    logs, grads, towards = predict(out, states, targets, learn=True)
+    assert logs == pytest.approx(wanted) and whole[0] == pytest.approx(wanted)
+    assert predict({name: w.astype(np.float32) for name, w in out.items()}, states.astype(np.float32), targets) == pytest.approx(wanted, rel=1e-3, abs=1e-3)
+    assert np.allclose(towards, whole[2])
+    assert all(np.allclose(grads[name], whole[1][name]) for name in out)
+
+
 def test_copies_are_averaged_by_the_tokens_they_read_and_sent_in_single_precision():
     copies = [lm._first_weights(np.arange(1.0, SYMBOLS + n)) for n in (1, 0)]
     sent = [lm._slices(layer, out, read) for (layer, out), read in zip(copies, (3, 5))]
@@ -84,7 +102,7 @@ def test_windows_carry_the_state():
     sequences = [rng.integers(0, 250, n) for n in (1, 64, 65, 300, 129)]
     state_by_state = []
     for sequence in sequences:
-        states, _ = lm.run_layer(layer, np.array([5, *sequence[:-1]])[:, None], np.zeros((1, HIDDEN), np.float32))
+        states, _ = run_layer(layer, np.array([5, *sequence[:-1]])[:, None], np.zeros((1, HIDDEN), np.float32))
         state_by_state.append(predict(out, states[1:, 0], sequence).sum())
     assert score_sequences(layer, out, sequences, 5) == pytest.approx(state_by_state, rel=1e-4)
 
